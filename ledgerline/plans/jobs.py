@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import kpis
+from ledgerline.plans import accounts, deals, kpis, sales
 from ledgerline.session import work_dir
 from ledgerline.sources.tables import read_table
 
@@ -64,3 +64,113 @@ def kpi_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "products"),
         work_dir(spark, "dashboard"),
     )
+
+
+def _read(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, folder, n) for n in names]
+
+
+def deals_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    return deals.enrich_deals(*_read(spark, folder, "deals", "sales_teams", "products"))
+
+
+def deals_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return deals.dedup_deals(_deals(spark, folder))
+
+
+def deals_load_validated(spark: SparkSession, folder: str) -> DataFrame:
+    return deals.load_validated(
+        *_read(spark, folder, "deals", "sales_teams", "products"), work_dir(spark, "deals-load")
+    )
+
+
+def deal_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return deals.quality_report(*_read(spark, folder, "deals", "sales_teams", "products"))
+
+
+def agent_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.agent_win_rate(_deals(spark, folder))
+
+
+def manager_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.manager_scorecard(*_read(spark, folder, "deals", "sales_teams"))
+
+
+def region_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.region_monthly_revenue(*_read(spark, folder, "deals", "sales_teams"))
+
+
+def region_monthly_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.region_monthly_win_rate(*_read(spark, folder, "deals", "sales_teams"))
+
+
+def won_revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.won_revenue_by_region(*_read(spark, folder, "deals", "sales_teams"))
+
+
+def top_agents_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.top_agents_by_revenue(*_read(spark, folder, "deals", "sales_teams"))
+
+
+def agent_monthly_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.agent_monthly_rank(_deals(spark, folder))
+
+
+def stage_volume_by_agent(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.stage_volume_by_agent(_deals(spark, folder))
+
+
+def distinct_accounts_per_agent(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.distinct_accounts_per_agent(_deals(spark, folder))
+
+
+def engage_cohort_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.engage_cohort_win_rate(_deals(spark, folder))
+
+
+def open_deal_aging(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.open_deal_aging(_deals(spark, folder))
+
+
+def open_deal_value(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.open_deal_value(*_read(spark, folder, "deals", "sales_teams", "products"))
+
+
+def price_realization(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.price_realization(*_read(spark, folder, "deals", "products"))
+
+
+def price_cycle_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.price_cycle_correlation(*_read(spark, folder, "deals", "products"))
+
+
+def product_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.product_monthly_volume(*_read(spark, folder, "deals", "products"))
+
+
+def series_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.series_win_rate(*_read(spark, folder, "deals", "products"))
+
+
+def unknown_agents(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.unknown_agents(*_read(spark, folder, "deals", "sales_teams"))
+
+
+def unmatched_product_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.unmatched_product_spellings(*_read(spark, folder, "deals", "products"))
+
+
+def account_won_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.account_won_revenue(*_read(spark, folder, "deals", "accounts"))
+
+
+def sector_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.sector_win_rate(*_read(spark, folder, "deals", "accounts"))
+
+
+def account_parent_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.parent_rollup(read_table(spark, folder, "accounts"))
+
+
+def account_group_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.group_revenue(*_read(spark, folder, "deals", "accounts"))
