@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import accounts, deals, kpis, sales
+from ledgerline.plans import accounts, deals, intake, kpis, replies, sales
 from ledgerline.session import work_dir
 from ledgerline.sources.tables import read_table
 
@@ -174,3 +174,111 @@ def account_parent_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_group_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.group_revenue(*_read(spark, folder, "deals", "accounts"))
+
+
+def _intake(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "intake_raw")
+
+
+def _replies(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "model_replies")
+
+
+def intake_clean(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.clean_intake(_intake(spark, folder))
+
+
+def intake_clean_truthy(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.clean_intake(_intake(spark, folder), mode="truthy")
+
+
+def intake_triage_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.triage_batch(_intake(spark, folder))
+
+
+def intake_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.catch_up(_intake(spark, folder))
+
+
+def intake_edit_history(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.edit_history(_intake(spark, folder))
+
+
+def intake_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.quality_report(_intake(spark, folder))
+
+
+def profile_json(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.profile_versions_json(_intake(spark, folder))
+
+
+def triage_prompt_build(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.prompts(intake.profile_versions_json(_intake(spark, folder)))
+
+
+def triage_results_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerline.plans.results import upsert_results
+
+    return upsert_results(intake.current_results(_intake(spark, folder)), work_dir(spark, "results"))
+
+
+def urgency_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.urgency_distribution(intake.current_results(_intake(spark, folder)))
+
+
+def instrument_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.instrument_demand(intake.current_results(_intake(spark, folder)))
+
+
+def triage_json_export(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerline.plans.results import export_json_lines
+
+    return export_json_lines(
+        intake.triage_batch(_intake(spark, folder)), work_dir(spark, "triage-json")
+    )
+
+
+def reply_contract_check(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.contract_check(_replies(spark, folder))
+
+
+def reply_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.parse_valid(_replies(spark, folder))
+
+
+def reply_vocabulary_check(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.vocabulary_check(_replies(spark, folder))
+
+
+def reply_repair_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.repair_resolution(_replies(spark, folder), work_dir(spark, "resolution"))
+
+
+def reply_failure_report(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.failure_report(_replies(spark, folder))
+
+
+def reply_latency_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.latency_stats(_replies(spark, folder))
+
+
+def triage_evidence_log(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.append_evidence(
+        _intake(spark, folder), _replies(spark, folder), work_dir(spark, "evidence") + "/log"
+    )
+
+
+def triage_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.agreement(_intake(spark, folder), _replies(spark, folder))
+
+
+def triage_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.turnaround(_intake(spark, folder), _replies(spark, folder))
+
+
+def unscored_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.unscored_versions(_intake(spark, folder), _replies(spark, folder))
+
+
+def repeat_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.repeat_scoring(_intake(spark, folder), _replies(spark, folder))

@@ -27,7 +27,8 @@ from ledgerline.operators.lookups import broadcast_if_small
 from ledgerline.plans.kpis import is_closed, is_won
 from ledgerline.schemas import STAGES
 
-_DAYS = days_between("engage_date", "close_date")
+def _days() -> Column:
+    return days_between("engage_date", "close_date")
 
 
 def _money_sum(c: Column) -> Column:
@@ -76,8 +77,8 @@ def manager_scorecard(deals: DataFrame, teams: DataFrame) -> DataFrame:
         F.count_if(is_closed()).alias("closed"),
         F.count_if(won).alias("wins"),
         F.sum(F.when(won, F.col("close_value"))).alias("won_value"),
-        F.sum(F.when(won, _DAYS)).alias("days_sum"),
-        F.count(F.when(won, _DAYS)).alias("timed"),
+        F.sum(F.when(won, _days())).alias("days_sum"),
+        F.count(F.when(won, _days())).alias("timed"),
     )
     roster = teams.select("manager", "sales_agent")
     matched = roster.join(per_agent, "sales_agent", "left")
@@ -221,7 +222,7 @@ def engage_cohort_win_rate(deals: DataFrame) -> DataFrame:
         .agg(
             F.count_if(is_closed()).alias("closed"),
             F.count_if(won).alias("wins"),
-            F.avg(F.when(won, _DAYS)).alias("_days"),
+            F.avg(F.when(won, _days())).alias("_days"),
         )
         .where(F.col("closed") > 0)
         .select(
@@ -293,7 +294,7 @@ def _won_timed_by_key(deals: DataFrame) -> DataFrame:
     return (
         deals.where(is_won() & F.col("engage_date").isNotNull() & F.col("close_date").isNotNull())
         .groupBy(product_key("product").alias("product_key"))
-        .agg(F.sum(_DAYS).alias("days_sum"), F.count("*").alias("n"))
+        .agg(F.sum(_days()).alias("days_sum"), F.count("*").alias("n"))
     )
 
 
