@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import to_flag, to_int_prefix, trim_space
 from ledgerline.functions.json import profile_json
+from ledgerline.operators.lookups import null_safe_anti_join
 from ledgerline.schemas import INSTRUMENTS, PROFILE_FIELDS, URGENCY_LEVELS, VERSION_KEY
 
 FLAGS = ["has_children", "owns_property", "has_business"]
@@ -185,15 +186,6 @@ def triage_batch(raw: DataFrame) -> DataFrame:
     return checked(triage(distinct_versions)).select(*VERSION_KEY, *TRIAGE_COLUMNS)
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, "left_anti")
-
-
 def catch_up(raw: DataFrame, triaged: DataFrame | None = None) -> DataFrame:
     """Versions only the periodic re-read delivered, triaged; ``triaged`` versions are skipped.
 
@@ -213,7 +205,7 @@ def catch_up(raw: DataFrame, triaged: DataFrame | None = None) -> DataFrame:
         .drop("_polled", "_scheduled")
     )
     if triaged is not None:
-        pending = _null_safe_anti(pending, triaged, VERSION_KEY)
+        pending = null_safe_anti_join(pending, triaged, VERSION_KEY)
     return checked(triage(pending)).select(*VERSION_KEY, "first_delivered_at", *TRIAGE_COLUMNS)
 
 

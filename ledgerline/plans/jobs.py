@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import accounts, deals, intake, kpis, replies, sales
 from ledgerline.session import work_dir
+from ledgerline.schemas import INTAKE_RAW
 from ledgerline.sources.tables import read_table
 
 
@@ -57,6 +58,14 @@ def kpi_chart_labels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def revenue_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.revenue_month_over_month(kpis.monthly_revenue(kpis.deal_facts(_deals(spark, folder))))
+
+
+def revenue_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.revenue_running_total(kpis.monthly_revenue(kpis.deal_facts(_deals(spark, folder))))
+
+
 def kpi_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.refresh_dashboard(
         _deals(spark, folder),
@@ -136,6 +145,10 @@ def open_deal_value(spark: SparkSession, folder: str) -> DataFrame:
     return sales.open_deal_value(*_read(spark, folder, "deals", "sales_teams", "products"))
 
 
+def days_to_close_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.days_to_close_quantiles(*_read(spark, folder, "deals", "products"))
+
+
 def price_realization(spark: SparkSession, folder: str) -> DataFrame:
     return sales.price_realization(*_read(spark, folder, "deals", "products"))
 
@@ -282,3 +295,86 @@ def unscored_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return replies.repeat_scoring(_intake(spark, folder), _replies(spark, folder))
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = work_dir(spark, name)
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def deals_stream_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerline.streaming import deals as deal_streams
+
+    table, checkpoint = _stream_dirs(spark, "deal-win-rate")
+    query = deal_streams.start_win_rate_stream(
+        deal_streams.read_deal_stream(spark, folder, file_glob="deals.parquet"),
+        table,
+        checkpoint,
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    return spark.read.parquet(table)
+
+
+def intake_new_rows_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerline.streaming import intake as streams
+
+    sink, checkpoint = _stream_dirs(spark, "intake-new-rows")
+    query = streams.start_new_rows(
+        streams.read_intake_stream(spark, folder, file_glob="intake_raw.parquet"),
+        sink,
+        checkpoint,
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    return spark.read.schema(INTAKE_RAW).parquet(sink)
+
+
+def intake_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerline.streaming import intake as streams
+
+    changelog, checkpoint = _stream_dirs(spark, "intake-versions")
+    query = streams.start_version_dedup(
+        streams.read_intake_stream(spark, folder, file_glob="intake_raw.parquet"),
+        changelog,
+        checkpoint,
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    return streams.read_versions(spark, changelog)
+
+
+def intake_hourly_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerline.streaming import intake as streams
+
+    partials, checkpoint = _stream_dirs(spark, "intake-hourly")
+    query = streams.start_hourly_arrivals(
+        streams.read_intake_stream(spark, folder, file_glob="intake_raw.parquet"),
+        partials,
+        checkpoint,
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    return streams.read_hourly_arrivals(spark, partials)
+
+
+def intake_triage_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerline.streaming import intake as streams
+
+    results, checkpoint = _stream_dirs(spark, "intake-triage")
+    query = streams.start_triage_stream(
+        streams.read_intake_stream(spark, folder, file_glob="intake_raw.parquet"),
+        results,
+        checkpoint,
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    return streams.read_triage_results(spark, results)
+
+
+def intake_triage_scored(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerline.plans import scoring
+
+    return scoring.triage_with_model(
+        _intake(spark, folder), scoring.offline_scorer, work_dir(spark, "scored")
+    )

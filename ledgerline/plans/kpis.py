@@ -288,6 +288,55 @@ def refresh_dashboard(
     return spark.read.parquet(f"{out_dir}/metrics")
 
 
+
+def _month_start(month: Column) -> Column:
+    return F.to_date(F.concat(month, F.lit("-01")))
+
+
+def revenue_month_over_month(revenue: DataFrame) -> DataFrame:
+    """Monthly revenue beside the previous calendar month's, with the change in percent.
+
+    The previous month is found by joining the (small) monthly table to itself
+    shifted by one calendar month, so a month after a gap has no previous value.
+    """
+    current = revenue.select("close_month", F.col("close_value").alias("revenue"))
+    previous = revenue.select(
+        month_bucket(F.add_months(_month_start(F.col("close_month")), 1)).alias("close_month"),
+        F.col("close_value").alias("prev_revenue"),
+    )
+    change = F.when(
+        F.col("prev_revenue") != 0,
+        round1(
+            (F.col("revenue").cast("double") - F.col("prev_revenue").cast("double"))
+            / F.col("prev_revenue").cast("double")
+            * 100
+        ),
+    )
+    return current.join(previous, "close_month", "left").select(
+        "close_month", "revenue", "prev_revenue", change.alias("change_pct")
+    )
+
+
+def revenue_running_total(revenue: DataFrame) -> DataFrame:
+    """Cumulative revenue by close month, overall and within each calendar year.
+
+    The windows run over the monthly table, one row per month, never over deals.
+    """
+    upto = Window.orderBy("close_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_year = (
+        Window.partitionBy(F.substring("close_month", 1, 4))
+        .orderBy("close_month")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    value = F.col("close_value")
+    return revenue.select(
+        "close_month",
+        value.alias("revenue"),
+        F.sum(value).over(upto).cast("decimal(38,2)").alias("running_total"),
+        F.sum(value).over(in_year).cast("decimal(38,2)").alias("year_to_date"),
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what each KPI returns, over views
 # named after the tables.  Tests compare the Spark jobs with these.
 STAGE_VOLUME_SQL = """
@@ -341,3 +390,30 @@ SELECT count(*)::BIGINT AS total_deals,
        count(*) FILTER (WHERE deal_stage = 'Won')::BIGINT AS won_deals
 FROM deals
 """
+
+REVENUE_MONTH_OVER_MONTH_SQL = """
+WITH m AS (
+  SELECT strftime(close_date, '%Y-%m') AS close_month, sum(close_value)::DECIMAL(28,2) AS revenue
+  FROM deals
+  WHERE deal_stage = 'Won' AND close_date IS NOT NULL AND close_value IS NOT NULL
+  GROUP BY 1)
+SELECT m.close_month, m.revenue, p.revenue AS prev_revenue,
+       CASE WHEN p.revenue <> 0 THEN
+         round_even((m.revenue::DOUBLE - p.revenue::DOUBLE) / p.revenue::DOUBLE * 1000, 0) / 10 END
+         AS change_pct
+FROM m LEFT JOIN m p
+  ON p.close_month = strftime(CAST(m.close_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
+"""
+
+REVENUE_RUNNING_TOTAL_SQL = """
+WITH m AS (
+  SELECT strftime(close_date, '%Y-%m') AS close_month, sum(close_value)::DECIMAL(28,2) AS revenue
+  FROM deals
+  WHERE deal_stage = 'Won' AND close_date IS NOT NULL AND close_value IS NOT NULL
+  GROUP BY 1)
+SELECT close_month, revenue,
+       sum(revenue) OVER (ORDER BY close_month)::DECIMAL(38,2) AS running_total,
+       sum(revenue) OVER (PARTITION BY substr(close_month, 1, 4) ORDER BY close_month)::DECIMAL(38,2)
+         AS year_to_date
+FROM m
+"""

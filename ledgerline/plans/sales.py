@@ -427,6 +427,39 @@ def unmatched_product_spellings(deals: DataFrame, products: DataFrame) -> DataFr
     )
 
 
+
+def days_to_close_quantiles(
+    deals: DataFrame, products: DataFrame, accuracy: int = 10_000
+) -> DataFrame:
+    """Per catalogue product: won deals, exact min and max, approximate median and p90 days.
+
+    ``percentile_approx`` merges fixed-size sketches across partitions, so a
+    product with most of the deals never gathers its rows in one task; the
+    rank error is at most won_deals / ``accuracy``.
+    """
+    won = deals.where(
+        is_won() & F.col("engage_date").isNotNull() & F.col("close_date").isNotNull()
+    ).select(product_key("product").alias("product_key"), _days().alias("days"))
+    return (
+        won.join(_catalogue(products), "product_key")
+        .groupBy("product_name")
+        .agg(
+            F.count("*").alias("won_deals"),
+            F.min("days").alias("min_days"),
+            F.max("days").alias("max_days"),
+            F.percentile_approx("days", [0.5, 0.9], accuracy).alias("_p"),
+        )
+        .select(
+            "product_name",
+            "won_deals",
+            "min_days",
+            "max_days",
+            F.col("_p")[0].cast("int").alias("p50_days"),
+            F.col("_p")[1].cast("int").alias("p90_days"),
+        )
+    )
+
+
 _PKEY = "lower(replace({c}, ' ', ''))"
 
 AGENT_WIN_RATE_SQL = """
