@@ -143,3 +143,16 @@ FROM last l JOIN accounts c ON c.account = l.cur
 LEFT JOIN (SELECT DISTINCT l2.account FROM last l2 JOIN accounts c2 ON c2.account = l2.cur
            WHERE c2.subsidiary_of IN (SELECT account FROM accounts)) cyc ON cyc.account = l.account
 """
+
+GROUP_REVENUE_SQL = (
+    "WITH r AS (" + PARENT_ROLLUP_SQL + """),
+g AS (SELECT ultimate_parent, count(*) AS members FROM r WHERE ultimate_parent IS NOT NULL GROUP BY 1),
+w AS (
+  SELECT r.ultimate_parent, count(*) AS won_deals, sum(d.close_value) AS revenue
+  FROM deals d JOIN r ON d.account = r.account
+  WHERE d.deal_stage = 'Won' AND r.ultimate_parent IS NOT NULL GROUP BY 1)
+SELECT g.ultimate_parent, g.members::BIGINT AS members, coalesce(w.won_deals, 0)::BIGINT AS won_deals,
+       coalesce(w.revenue, 0)::DECIMAL(28,2) AS revenue
+FROM g LEFT JOIN w ON g.ultimate_parent = w.ultimate_parent
+"""
+)
