@@ -116,7 +116,7 @@ def triage_with_model(raw: DataFrame, scorer_factory: ScorerFactory, out_dir: st
 def offline_scorer() -> Scorer:
     """A stand-in model for dry runs: answers each prompt by the triage rules.
 
-    It reads the profile JSON at the end of the user message and returns a
+    It reads the profile JSON in the user message and returns a
     reply in the output format, so the whole scoring path can run without a
     model service.
     """
@@ -145,8 +145,10 @@ def offline_scorer() -> Scorer:
             }
         )
 
+    decoder = json.JSONDecoder()
+
     def score(prompts: pd.DataFrame) -> pd.Series:
-        profiles = prompts["user_message"].map(lambda m: json.loads(m[m.index("{"):]))
+        profiles = prompts["user_message"].map(lambda m: decoder.raw_decode(m, m.index("{"))[0])
         return profiles.map(answer)
 
     return score

@@ -32,9 +32,10 @@ def sf0001(data_dir: Path) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Python workers import the package from the checkout.
+    # Python workers import the package, and stub scorers defined in tests, from the checkout.
     os.environ["PYTHONPATH"] = os.pathsep.join(
-        [str(REPO), *[p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]]
+        [str(REPO), str(REPO / "tests"),
+         *[p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]]
     )
     if str(REPO) not in sys.path:
         sys.path.insert(0, str(REPO))
