@@ -112,15 +112,15 @@ def load_validated(
 ) -> DataFrame:
     """Validate the export and split it: clean deals and a quarantine with their codes.
 
-    The validated rows are checkpointed once, so both outputs come from the
-    same pass over the export.
+    One pass writes both tables, as the two partitions ``table=clean`` and
+    ``table=quarantine`` of ``out_dir``; the result is read back from them.
     """
-    validated = validate_deals(deals, teams, products).checkpoint()
-    clean = validated.where(F.size("issues") == 0).drop("issues")
-    quarantine = validated.where(F.size("issues") > 0)
-    clean.write.mode("overwrite").parquet(f"{out_dir}/clean_deals")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine_deals")
-    return validated
+    validated = validate_deals(deals, teams, products)
+    target = F.when(F.size("issues") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+    validated.withColumn("table", target).write.mode("overwrite").partitionBy("table").parquet(
+        out_dir
+    )
+    return deals.sparkSession.read.parquet(out_dir).select(*DEAL_COLUMNS, "issues")
 
 
 def quality_report(deals: DataFrame, teams: DataFrame, products: DataFrame) -> DataFrame:

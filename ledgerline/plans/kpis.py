@@ -50,25 +50,50 @@ def deal_facts(deals: DataFrame) -> DataFrame:
     )
 
 
+# Grouping sets of the dashboard summary, by position: the KPIs each read one.
+SUMMARY_SETS = [
+    ["deal_stage"],
+    ["deal_stage", "close_month"],
+    ["deal_stage", "sales_agent"],
+    ["deal_stage", "product_key"],
+]
+STAGE_SET, MONTH_SET, AGENT_SET, PRODUCT_SET = range(len(SUMMARY_SETS))
+
+
 def summarize_deals(deals: DataFrame) -> DataFrame:
-    """Pre-aggregate the export to one row per (stage, close month, agent, product key).
+    """Pre-aggregate the export once into the grouping sets the KPIs need.
 
-    The summary is bounded by the product of those small domains rather than
-    by the number of deals, and carries every measure the KPIs need.
+    One scan feeds four grouping sets (stage; stage and close month; stage and
+    agent; stage and product key), tagged by ``summary_set``.  Its size is the
+    sum of those small domains, not the number of deals, and every measure is
+    additive, so each KPI reads its set exactly as it would read raw facts.
     """
-    return (
-        deal_facts(deals)
-        .groupBy(*FACT_DIMS)
-        .agg(
-            F.sum("rows").alias("rows"),
-            F.sum("valued_rows").alias("valued_rows"),
-            F.sum("value_sum").alias("value_sum"),
-            F.sum("timed_rows").alias("timed_rows"),
-            F.sum("days_sum").alias("days_sum"),
-        )
+    facts = deal_facts(deals)
+    gid = F.grouping_id(*FACT_DIMS)
+    ids = {}
+    for i, dims in enumerate(SUMMARY_SETS):
+        # grouping_id sets bit (n-1-k) for every FACT_DIMS column k not in the set.
+        ids[sum(1 << (len(FACT_DIMS) - 1 - k) for k, d in enumerate(FACT_DIMS) if d not in dims)] = i
+    tag = None
+    for value, i in ids.items():
+        tag = F.when(gid == value, F.lit(i)) if tag is None else tag.when(gid == value, F.lit(i))
+    return facts.groupingSets(
+        [[F.col(d) for d in dims] for dims in SUMMARY_SETS], *FACT_DIMS
+    ).agg(
+        F.sum("rows").alias("rows"),
+        F.sum("valued_rows").alias("valued_rows"),
+        F.sum("value_sum").alias("value_sum"),
+        F.sum("timed_rows").alias("timed_rows"),
+        F.sum("days_sum").alias("days_sum"),
+        tag.alias("summary_set"),
     )
 
 
+def summary_part(summary: DataFrame, which: int) -> DataFrame:
+    """The rows of one grouping set of :func:`summarize_deals`."""
+    return summary.where(F.col("summary_set") == which)
+
+
 def _money(c: Column) -> Column:
     return c.cast("decimal(28,2)")
 
@@ -255,9 +280,10 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Compute the five KPIs and the totals from one snapshot and publish them together.
 
-    The deals are scanned once into the summary, which is checkpointed to the
-    shared checkpoint folder: every KPI reads that same snapshot, and a lost
-    executor does not force a re-read of an export that may have moved on.
+    The deals are scanned once into the grouping-sets summary, which is
+    checkpointed to the shared checkpoint folder with the two lookups: every
+    KPI reads that same snapshot, and a lost executor does not force a re-read
+    of an export that may have moved on.
     Each KPI is written as its own table (replacing the previous run), then
     the long table of all headline numbers.
     """
@@ -265,12 +291,12 @@ def refresh_dashboard(
     team_rows = teams.select("sales_agent", "regional_office").checkpoint()
     catalogue = products.select("product").checkpoint()
     kpis = {
-        "stage_volume": stage_volume(summary),
-        "monthly_win_rate": monthly_win_rate(summary),
-        "won_by_region": won_by_region(summary, team_rows),
-        "monthly_revenue": monthly_revenue(summary),
-        "days_to_close": days_to_close(summary, catalogue),
-        "deal_totals": deal_totals(summary),
+        "stage_volume": stage_volume(summary_part(summary, STAGE_SET)),
+        "monthly_win_rate": monthly_win_rate(summary_part(summary, MONTH_SET)),
+        "won_by_region": won_by_region(summary_part(summary, AGENT_SET), team_rows),
+        "monthly_revenue": monthly_revenue(summary_part(summary, MONTH_SET)),
+        "days_to_close": days_to_close(summary_part(summary, PRODUCT_SET), catalogue),
+        "deal_totals": deal_totals(summary_part(summary, STAGE_SET)),
     }
     for name, df in kpis.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")

@@ -101,6 +101,11 @@ def test_chart_labels(deal_frames):
 def test_summary_gives_the_same_kpis_as_raw_deals(deal_frames):
     deals, teams, products = deal_frames
     facts, summary = kpis.deal_facts(deals), kpis.summarize_deals(deals)
+    part = {
+        kpis.stage_volume: kpis.STAGE_SET, kpis.monthly_win_rate: kpis.MONTH_SET,
+        kpis.won_by_region: kpis.AGENT_SET, kpis.monthly_revenue: kpis.MONTH_SET,
+        kpis.days_to_close: kpis.PRODUCT_SET, kpis.deal_totals: kpis.STAGE_SET,
+    }
     for fn, args in [
         (kpis.stage_volume, ()),
         (kpis.monthly_win_rate, ()),
@@ -109,7 +114,7 @@ def test_summary_gives_the_same_kpis_as_raw_deals(deal_frames):
         (kpis.days_to_close, (products,)),
         (kpis.deal_totals, ()),
     ]:
-        assert fn(facts, *args).collect() == fn(summary, *args).collect()
+        assert fn(facts, *args).collect() == fn(kpis.summary_part(summary, part[fn]), *args).collect()
 
 
 def test_dashboard_refresh_matches_each_kpi(spark, sf0001, scratch):
