@@ -25,13 +25,18 @@ FACT_DIMS = ["deal_stage", "close_month", "sales_agent", "product_key"]
 
 
 def is_won(stage: Column | str = "deal_stage") -> Column:
+    """Exactly ``Won``; null for a null stage, which filters, counts and ``when`` treat as false.
+
+    Kept as a plain comparison so Parquet scans receive it as a pushed filter.
+    """
     c = F.col(stage) if isinstance(stage, str) else stage
-    return F.coalesce(c == F.lit(WON), F.lit(False))
+    return c == F.lit(WON)
 
 
 def is_closed(stage: Column | str = "deal_stage") -> Column:
+    """Exactly ``Won`` or ``Lost``; null for a null stage, as :func:`is_won`."""
     c = F.col(stage) if isinstance(stage, str) else stage
-    return F.coalesce(c.isin(WON, LOST), F.lit(False))
+    return c.isin(WON, LOST)
 
 
 def deal_facts(deals: DataFrame) -> DataFrame:
