@@ -14,6 +14,8 @@ deal ``Won`` or ``Lost``; other spellings count only in the totals.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -290,11 +292,17 @@ def refresh_dashboard(
     KPI reads that same snapshot, and a lost executor does not force a re-read
     of an export that may have moved on.
     Each KPI is written as its own table (replacing the previous run), then
-    the long table of all headline numbers.
+    the long table of all headline numbers is written from those tables.
     """
-    summary = summarize_deals(deals).checkpoint()
-    team_rows = teams.select("sales_agent", "regional_office").checkpoint()
-    catalogue = products.select("product").checkpoint()
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        summary, team_rows, catalogue = pool.map(
+            lambda df: df.checkpoint(),
+            [
+                summarize_deals(deals),
+                teams.select("sales_agent", "regional_office"),
+                products.select("product"),
+            ],
+        )
     kpis = {
         "stage_volume": stage_volume(summary_part(summary, STAGE_SET)),
         "monthly_win_rate": monthly_win_rate(summary_part(summary, MONTH_SET)),
@@ -303,8 +311,14 @@ def refresh_dashboard(
         "days_to_close": days_to_close(summary_part(summary, PRODUCT_SET), catalogue),
         "deal_totals": deal_totals(summary_part(summary, STAGE_SET)),
     }
-    for name, df in kpis.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    # The tables are independent, so they are written as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(kpis)) as pool:
+        list(
+            pool.map(
+                lambda item: item[1].write.mode("overwrite").parquet(f"{out_dir}/{item[0]}"),
+                kpis.items(),
+            )
+        )
     spark = deals.sparkSession
     written = {name: spark.read.parquet(f"{out_dir}/{name}") for name in kpis}
     metrics = published_metrics(
@@ -319,7 +333,6 @@ def refresh_dashboard(
     return spark.read.parquet(f"{out_dir}/metrics")
 
 
-
 def _month_start(month: Column) -> Column:
     return F.to_date(F.concat(month, F.lit("-01")))
 
