@@ -156,3 +156,58 @@ SELECT g.ultimate_parent, g.members::BIGINT AS members, coalesce(w.won_deals, 0)
 FROM g LEFT JOIN w ON g.ultimate_parent = w.ultimate_parent
 """
 )
+
+
+def sector_days_to_close(deals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Won deals and their days from engagement to close per customer sector.
+
+    Days are summed per account first, so a large customer costs one row in
+    the join; sector names are trimmed and lower-cased as in the win-rate report.
+    """
+    days = F.datediff("close_date", "engage_date")
+    per_account = (
+        deals.where(
+            is_won() & F.col("engage_date").isNotNull() & F.col("close_date").isNotNull()
+        )
+        .groupBy("account")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(days).alias("days_sum"),
+            F.min(days).alias("min_days"),
+            F.max(days).alias("max_days"),
+        )
+    )
+    sectors = broadcast_if_small(
+        accounts.select("account", fold_key("sector").alias("sector_key")).where(
+            F.col("sector_key").isNotNull()
+        )
+    )
+    return (
+        per_account.join(sectors, "account")
+        .groupBy("sector_key")
+        .agg(
+            F.sum("n").cast("long").alias("won_deals"),
+            F.sum("days_sum").alias("_days"),
+            F.min("min_days").alias("min_days"),
+            F.max("max_days").alias("max_days"),
+        )
+        .select(
+            "sector_key",
+            "won_deals",
+            round1(F.col("_days").cast("double") / F.col("won_deals").cast("double")).alias("avg_days"),
+            "min_days",
+            "max_days",
+        )
+    )
+
+
+SECTOR_DAYS_TO_CLOSE_SQL = """
+SELECT lower(trim(a.sector)) AS sector_key, count(*)::BIGINT AS won_deals,
+       round_even(avg(date_diff('day', d.engage_date, d.close_date)) * 10, 0) / 10 AS avg_days,
+       min(date_diff('day', d.engage_date, d.close_date))::INTEGER AS min_days,
+       max(date_diff('day', d.engage_date, d.close_date))::INTEGER AS max_days
+FROM deals d JOIN accounts a ON d.account = a.account
+WHERE d.deal_stage = 'Won' AND d.engage_date IS NOT NULL AND d.close_date IS NOT NULL
+  AND a.sector IS NOT NULL
+GROUP BY 1
+"""

@@ -203,3 +203,87 @@ c AS (
 SELECT code, deals, round_even(deals::DOUBLE / n * 100 * 10, 0) / 10 AS share_pct FROM c, n
 """
 )
+
+
+def roster_conflicts(deals: DataFrame, teams: DataFrame) -> DataFrame:
+    """Agents listed more than once in the team table, with the deals each listing would claim.
+
+    Exact-name joins count an agent's deals once per listing, so every such
+    agent inflates team and regional totals.  ``kind`` is ``repeat`` when the
+    listings agree on manager and office, else ``conflict``.
+    """
+    listed = teams.groupBy("sales_agent").agg(
+        F.count("*").alias("listings"),
+        F.array_sort(F.collect_set("manager")).alias("managers"),
+        F.array_sort(F.collect_set(F.coalesce("regional_office", F.lit("")))).alias("offices"),
+        F.count_distinct(F.struct("manager", "regional_office")).alias("_variants"),
+    ).where(F.col("listings") > 1)
+    per_agent = deals.groupBy("sales_agent").agg(
+        F.count("*").alias("deals"), F.count_if(F.col("deal_stage") == WON).alias("won_deals")
+    )
+    return listed.join(per_agent, "sales_agent", "left").select(
+        "sales_agent",
+        F.when(F.col("_variants") > 1, F.lit("conflict")).otherwise(F.lit("repeat")).alias("kind"),
+        F.col("listings").cast("long").alias("listings"),
+        "managers",
+        "offices",
+        F.coalesce("deals", F.lit(0)).cast("long").alias("deals"),
+        F.coalesce("won_deals", F.lit(0)).cast("long").alias("won_deals"),
+    )
+
+
+def value_outliers(deals: DataFrame, products: DataFrame, factor: float = 100.0) -> DataFrame:
+    """Distinct won deals whose value exceeds ``factor`` times their catalogue list price.
+
+    Such values were most likely entered in the wrong unit; they pass into
+    revenue totals unchanged, so this report lists them for review.
+    """
+    catalogue = broadcast_if_small(
+        products.select(
+            product_key("product").alias("_pkey"),
+            F.col("product").alias("product_name"),
+            F.col("sales_price").alias("list_price"),
+        )
+    )
+    won = dedup_deals(deals).where(
+        (F.col("deal_stage") == WON) & F.col("close_value").isNotNull()
+    )
+    ratio = F.col("close_value").cast("double") / F.col("list_price").cast("double")
+    return (
+        won.withColumn("_pkey", product_key("product"))
+        .join(catalogue, "_pkey")
+        .where(F.col("list_price") > 0)
+        .select(
+            "opportunity_id",
+            "sales_agent",
+            "product_name",
+            "close_date",
+            "close_value",
+            "list_price",
+            ratio.alias("ratio"),
+        )
+        .where(F.col("ratio") > factor)
+    )
+
+
+ROSTER_CONFLICTS_SQL = """
+WITH l AS (
+  SELECT sales_agent, count(*)::BIGINT AS listings, list_sort(list_distinct(list(manager))) AS managers,
+         list_sort(list_distinct(list(coalesce(regional_office, '')))) AS offices,
+         count(DISTINCT (manager, regional_office)) AS variants
+  FROM sales_teams GROUP BY 1 HAVING count(*) > 1),
+d AS (
+  SELECT sales_agent, count(*) AS deals, count(*) FILTER (WHERE deal_stage = 'Won') AS won_deals
+  FROM deals GROUP BY 1)
+SELECT l.sales_agent, CASE WHEN variants > 1 THEN 'conflict' ELSE 'repeat' END AS kind, listings,
+       managers, offices, coalesce(d.deals, 0)::BIGINT AS deals, coalesce(d.won_deals, 0)::BIGINT AS won_deals
+FROM l LEFT JOIN d ON l.sales_agent = d.sales_agent
+"""
+
+VALUE_OUTLIERS_SQL = """
+WITH w AS (SELECT DISTINCT * FROM deals WHERE deal_stage = 'Won' AND close_value IS NOT NULL)
+SELECT w.opportunity_id, w.sales_agent, p.product AS product_name, w.close_date, w.close_value,
+       p.sales_price AS list_price, w.close_value::DOUBLE / p.sales_price::DOUBLE AS ratio
+FROM w JOIN products p ON lower(replace(w.product, ' ', '')) = lower(replace(p.product, ' ', ''))
+WHERE p.sales_price > 0 AND w.close_value::DOUBLE / p.sales_price::DOUBLE > 100
+"""

@@ -97,6 +97,14 @@ def deal_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return deals.quality_report(*_read(spark, folder, "deals", "sales_teams", "products"))
 
 
+def team_roster_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return deals.roster_conflicts(*_read(spark, folder, "deals", "sales_teams"))
+
+
+def deal_value_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return deals.value_outliers(*_read(spark, folder, "deals", "products"))
+
+
 def agent_win_rate(spark: SparkSession, folder: str) -> DataFrame:
     return sales.agent_win_rate(_deals(spark, folder))
 
@@ -181,6 +189,10 @@ def sector_win_rate(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.sector_win_rate(*_read(spark, folder, "deals", "accounts"))
 
 
+def sector_days_to_close(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.sector_days_to_close(*_read(spark, folder, "deals", "accounts"))
+
+
 def account_parent_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.parent_rollup(read_table(spark, folder, "accounts"))
 

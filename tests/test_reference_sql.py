@@ -29,6 +29,8 @@ CASES = {
     "deals_dedup": deals.DEDUP_SQL,
     "deals_load_validated": deals.VALIDATED_SQL,
     "deal_quality_report": deals.QUALITY_REPORT_SQL,
+    "team_roster_conflicts": deals.ROSTER_CONFLICTS_SQL,
+    "deal_value_outliers": deals.VALUE_OUTLIERS_SQL,
     "agent_win_rate": sales.AGENT_WIN_RATE_SQL,
     "manager_scorecard": sales.MANAGER_SCORECARD_SQL,
     "region_monthly_revenue": sales.REGION_MONTHLY_REVENUE_SQL,
@@ -48,6 +50,7 @@ CASES = {
     "unmatched_product_spellings": sales.UNMATCHED_PRODUCT_SPELLINGS_SQL,
     "account_won_revenue": accounts.ACCOUNT_WON_REVENUE_SQL,
     "sector_win_rate": accounts.SECTOR_WIN_RATE_SQL,
+    "sector_days_to_close": accounts.SECTOR_DAYS_TO_CLOSE_SQL,
     "account_parent_rollup": accounts.PARENT_ROLLUP_SQL,
     "account_group_revenue": accounts.GROUP_REVENUE_SQL,
 }
