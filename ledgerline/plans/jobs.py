@@ -384,6 +384,15 @@ def intake_triage_stream(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_triage_results(spark, results)
 
 
+def model_repair_retry(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every version, then repair each failing reply once; one row per version."""
+    from ledgerline.plans import scoring
+
+    return scoring.triage_with_model(
+        _intake(spark, folder), scoring.offline_scorer, work_dir(spark, "repair")
+    ).select("row_number", "profile_json", "status", "attempts")
+
+
 def intake_triage_scored(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerline.plans import scoring
 

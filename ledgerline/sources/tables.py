@@ -73,3 +73,28 @@ def read_csv(
     if schema is None and date_cols:
         df = df.withColumns({c: F.to_date(F.col(c)) for c in date_cols})
     return df
+
+
+def read_sheet_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read exported sheet files (headed CSV) as text, numbering rows as the sheet does.
+
+    Every column is read as text, so cleaning decides the types.  The header
+    is sheet row 1, so the first data row is 2.  A multi-line CSV file is read
+    by one task in file order, so the position within the file is the row.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    rows = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .schema(schema)
+        .csv(path)
+        .select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos"))
+    )
+    in_file = Window.partitionBy("_file").orderBy("_pos")
+    return rows.select(
+        (F.row_number().over(in_file) + 1).cast("long").alias("row_number"), *columns
+    )

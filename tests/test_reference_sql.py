@@ -12,10 +12,29 @@ import math
 import duckdb
 import pytest
 
-from ledgerline.plans import accounts, deals, jobs, kpis, sales
+from ledgerline.plans import accounts, blocks, deals, jobs, kpis, sales
 
 TABLES = ["deals", "sales_teams", "products", "accounts", "intake_raw", "model_replies"]
 
+BLOCK_CASES = {
+    "project_rename": blocks.PROJECT_RENAME_SQL,
+    "derive_columns": blocks.DERIVE_COLUMNS_SQL,
+    "filter_won": blocks.FILTER_WON_SQL,
+    "filter_closed": blocks.FILTER_CLOSED_SQL,
+    "drop_missing": blocks.DROP_MISSING_SQL,
+    "join_lookup_left": blocks.JOIN_LOOKUP_LEFT_SQL,
+    "join_normalized_key": blocks.JOIN_NORMALIZED_KEY_SQL,
+    "join_canonical_name": blocks.JOIN_CANONICAL_NAME_SQL,
+    "agg_value_counts": blocks.AGG_VALUE_COUNTS_SQL,
+    "agg_conditional_count": blocks.AGG_CONDITIONAL_COUNT_SQL,
+    "agg_mean_of_rates": blocks.AGG_MEAN_OF_RATES_SQL,
+    "sort_by_month": blocks.SORT_BY_MONTH_SQL,
+    "fn_normalize_key": blocks.FN_NORMALIZE_KEY_SQL,
+    "fn_days_between": blocks.FN_DAYS_BETWEEN_SQL,
+    "fn_month_bucket": blocks.FN_MONTH_BUCKET_SQL,
+    "fn_round_half_even": blocks.FN_ROUND_HALF_EVEN_SQL,
+}
+
 CASES = {
     "kpi_stage_volume": kpis.STAGE_VOLUME_SQL,
     "kpi_monthly_win_rate": kpis.MONTHLY_WIN_RATE_SQL,
@@ -84,10 +103,18 @@ def duck(folder):
     con.close()
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, duck, name):
-    df = getattr(jobs, name)(spark, folder)
+def _compare(df, duck, sql):
     got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
-    want = sorted((tuple(_norm(x) for x in r) for r in duck.execute(CASES[name]).fetchall()), key=_key)
+    want = sorted((tuple(_norm(x) for x in r) for r in duck.execute(sql).fetchall()), key=_key)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, folder, duck, name):
+    _compare(getattr(jobs, name)(spark, folder), duck, CASES[name])
+
+
+@pytest.mark.parametrize("name", sorted(BLOCK_CASES))
+def test_block_matches_reference_sql(spark, folder, duck, name):
+    _compare(getattr(blocks, name)(spark, folder), duck, BLOCK_CASES[name])
