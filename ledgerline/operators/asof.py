@@ -1,9 +1,17 @@
 """As-of matching: for each event, the latest row of another table at or before it.
 
 Spark has no as-of join.  Joining on the key and filtering on time would emit
-every (event, candidate) pair of a key; instead both sides are unioned, sorted
-by time within the key, and a running ``last(..., ignorenulls)`` carries the
-latest candidate forward to each event.  Work is linear in the rows of a key.
+every (event, candidate) pair of a key; instead both sides are unioned and
+sorted by time within the key, and a running ``last(..., ignorenulls)``
+carries the latest candidate forward to each event.
+
+A single key may hold a large share of all rows, so the sorted union is
+range-partitioned on (key, time): a hot key's timeline is cut into slices
+handled by different tasks.  Each slice computes its running match locally;
+events at the start of a slice that found no candidate in it take the last
+candidate of the key's earlier slices.  That carry-in table has at most one
+row per slice boundary, so its broadcast size is bounded by the number of
+slices, not by the data.
 """
 
 from __future__ import annotations
@@ -21,15 +29,19 @@ def latest_at_or_before(
     candidate_cols: list[str],
     prefer: list[Column] | None = None,
     prefix: str = "match_",
+    slices: int | None = None,
 ) -> DataFrame:
     """Attach to every event the candidate with the same ``key`` and the greatest
     ``candidate_time`` not after ``event_time``.
 
     ``prefer`` orders candidates that share a time: the last one in that order
     wins.  The chosen candidate's ``candidate_cols`` and time are added with
-    ``prefix``; they are null when no candidate qualifies.
+    ``prefix``; they are null when no candidate qualifies.  ``slices`` is the
+    number of range partitions (default: the session's shuffle partitions).
     """
     prefer = prefer or []
+    spark = events.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cand_struct = F.struct(
         F.col(candidate_time).alias(f"{prefix}{candidate_time}"),
         *[F.col(c).alias(f"{prefix}{c}") for c in candidate_cols],
@@ -42,7 +54,7 @@ def latest_at_or_before(
         F.col(key).alias("_key"),
         F.col(candidate_time).alias("_t"),
         F.lit(0).alias("_side"),
-        *[p.alias(n) for p, n in zip(prefer, tie_names)],
+        *[p.alias(n_) for p, n_ in zip(prefer, tie_names)],
         F.lit(None).cast(event_type).alias("_event"),
         cand_struct.alias("_cand"),
     )
@@ -50,20 +62,42 @@ def latest_at_or_before(
         F.col(key).alias("_key"),
         F.col(event_time).alias("_t"),
         F.lit(1).alias("_side"),
-        *[F.lit(None).cast(cand_side.schema[n].dataType).alias(n) for n in tie_names],
+        *[F.lit(None).cast(cand_side.schema[n_].dataType).alias(n_) for n_ in tie_names],
         F.struct(*events.columns).alias("_event"),
         F.lit(None).cast(cand_type).alias("_cand"),
     )
     # Candidates sort before events of the same instant ("not after"), and
     # among candidates of one instant the preferred one comes last.
+    order = ["_t", "_side", *tie_names]
+    sliced = (
+        cand_side.unionByName(event_side)
+        .repartitionByRange(n, "_key", *order)
+        .withColumn("_slice", F.spark_partition_id())
+    )
     running = (
-        Window.partitionBy("_key")
-        .orderBy("_t", "_side", *tie_names)
+        Window.partitionBy("_key", "_slice")
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    local = sliced.withColumn("_local", F.last("_cand", ignorenulls=True).over(running))
+
+    # The last candidate of every (key, slice), then, per key, the last one of
+    # the slices before each slice.  Only keys cut by a slice boundary have
+    # such a carry-in, so at most n - 1 rows survive the filter.
+    last_in_slice = sliced.groupBy("_key", "_slice").agg(
+        F.max(F.when(F.col("_side") == 0, F.struct(*order, "_cand"))).alias("_last")
+    )
+    earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carry = (
+        last_in_slice.withColumn("_carry", F.last("_last._cand", ignorenulls=True).over(earlier))
+        .where(F.col("_carry").isNotNull())
+        .select("_key", "_slice", "_carry")
+    )
     matched = (
-        cand_side.unionByName(event_side)
-        .withColumn("_match", F.last("_cand", ignorenulls=True).over(running))
-        .where(F.col("_side") == 1)
+        local.where(F.col("_side") == 1)
+        .join(F.broadcast(carry), ["_key", "_slice"], "left")
+        .withColumn("_match", F.coalesce("_local", "_carry"))
     )
     return matched.select("_event.*", "_match.*")

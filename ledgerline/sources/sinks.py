@@ -7,7 +7,7 @@ mode: a replayed batch rewrites its own folder instead of appending twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,15 +32,21 @@ def read_changelog_latest(
 ) -> DataFrame:
     """Read a per-batch changelog and keep the newest row of every key.
 
-    Keys compare null-safely, as grouping does.
+    Keys compare null-safely, as grouping does.  The newest row is taken with
+    ``max`` over (batch_id, values), which aggregates partially before the
+    shuffle, so a key updated in every micro-batch costs no single task more
+    than its share.
     """
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    log = spark.read.schema(full).parquet(path)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    values = [f.name for f in schema.fields if f.name not in keys]
+    newest = F.max(F.struct("batch_id", *values)).alias("_newest")
     return (
-        log.withColumn("_newest", F.row_number().over(newest))
-        .where(F.col("_newest") == 1)
-        .drop("_newest", "batch_id")
+        spark.read.schema(full)
+        .parquet(path)
+        .groupBy(*keys)
+        .agg(newest)
+        .select(*keys, *[F.col(f"_newest.{v}").alias(v) for v in values])
+        .select(*schema.fieldNames())
     )
 
 

@@ -191,3 +191,35 @@ def test_distributions_cover_every_level_and_instrument(spark, sf001):
     demand = jobs.instrument_demand(spark, sf001).collect()
     assert [r.instrument for r in demand] == INSTRUMENTS
     assert demand[2].clients == 0
+
+
+def _py_quality(values, nonstandard):
+    nulls = blanks = padded = odd = 0
+    for v in values:
+        if v is None:
+            nulls += 1
+            continue
+        t = v.strip()
+        if t == "":
+            blanks += 1
+            continue
+        padded += v != t
+        odd += nonstandard(t)
+    return nulls, blanks, padded, odd
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_quality_report_matches_plain_python(spark, data_dir, folder_name):
+    folder = str(data_dir / folder_name)
+    raw = spark.read.parquet(f"{folder}/intake_raw.parquet").toPandas()
+    raw = raw.astype(object).where(raw.notna(), None)
+    rules = {
+        "name": lambda t: any(not (c.isalpha() or c in " '-.") for c in t),
+        "age": lambda t: re.fullmatch(r"[0-9]{1,3}", t) is None,
+        "marital_status": lambda t: t not in intake.MARITAL_STATUSES,
+        **{f: (lambda t: t.lower() not in ("true", "false")) for f in intake.FLAGS},
+    }
+    got = {r.field: (r.rows, r.null_rows, r.blank_rows, r.padded_rows, r.nonstandard_rows)
+           for r in jobs.intake_quality_report(spark, folder).collect()}
+    want = {f: (len(raw), *_py_quality(list(raw[f]), rule)) for f, rule in rules.items()}
+    assert got == want
