@@ -5,19 +5,23 @@ every (event, candidate) pair of a key; instead both sides are unioned and
 sorted by time within the key, and a running ``last(..., ignorenulls)``
 carries the latest candidate forward to each event.
 
-A single key may hold a large share of all rows, so the sorted union is
-range-partitioned on (key, time): a hot key's timeline is cut into slices
-handled by different tasks.  Each slice computes its running match locally;
-events at the start of a slice that found no candidate in it take the last
-candidate of the key's earlier slices.  That carry-in table has at most one
-row per slice boundary, so its broadcast size is bounded by the number of
-slices, not by the data.
+A single key may hold a large share of all rows, so each key's timeline is
+cut into fixed-width time slices (a day by default), each handled by its own
+task: a hot key spreads over as many tasks as it has slices.  Each slice
+computes its running match locally; events that found no candidate in their
+own slice take the last candidate of the key's earlier slices, found from a
+per-slice summary with one row per (key, slice).  The sliced input feeds
+both the per-slice running match and that summary, so it is checkpointed once
+to the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerline.session import checkpoint_root
 
 
 def latest_at_or_before(
@@ -29,19 +33,18 @@ def latest_at_or_before(
     candidate_cols: list[str],
     prefer: list[Column] | None = None,
     prefix: str = "match_",
-    slices: int | None = None,
+    slice_width: int | None = None,
 ) -> DataFrame:
     """Attach to every event the candidate with the same ``key`` and the greatest
     ``candidate_time`` not after ``event_time``.
 
     ``prefer`` orders candidates that share a time: the last one in that order
     wins.  The chosen candidate's ``candidate_cols`` and time are added with
-    ``prefix``; they are null when no candidate qualifies.  ``slices`` is the
-    number of range partitions (default: the session's shuffle partitions).
+    ``prefix``; they are null when no candidate qualifies.  ``slice_width`` is
+    the slice length in the time's own unit: microseconds for timestamps
+    (default one day), the value itself for numeric times (default 1000).
     """
     prefer = prefer or []
-    spark = events.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cand_struct = F.struct(
         F.col(candidate_time).alias(f"{prefix}{candidate_time}"),
         *[F.col(c).alias(f"{prefix}{c}") for c in candidate_cols],
@@ -50,6 +53,13 @@ def latest_at_or_before(
     event_type = events.select(F.struct(*events.columns).alias("s")).schema["s"].dataType
     tie_names = [f"_tie{i}" for i in range(len(prefer))]
 
+    # Rows without a key or a time can never match; they are set aside so the
+    # two branches below see the same null-free input and share its shuffle.
+    has_event = F.col(key).isNotNull() & F.col(event_time).isNotNull()
+    keyless = events.where(~has_event)
+    events = events.where(has_event)
+    candidates = candidates.where(F.col(key).isNotNull() & F.col(candidate_time).isNotNull())
+
     cand_side = candidates.select(
         F.col(key).alias("_key"),
         F.col(candidate_time).alias("_t"),
@@ -66,38 +76,53 @@ def latest_at_or_before(
         F.struct(*events.columns).alias("_event"),
         F.lit(None).cast(cand_type).alias("_cand"),
     )
+    is_timestamp = isinstance(cand_side.schema["_t"].dataType, T.TimestampType)
+    width = slice_width or (_DAY_MICROS if is_timestamp else 1000)
+    position = F.unix_micros("_t") if is_timestamp else F.col("_t").cast("long")
+    # Both branches below read the sliced union; it is checkpointed so its
+    # inputs are computed once and a lost executor costs no recomputation.
+    checkpoint_root(events.sparkSession)
+    unioned = (
+        cand_side.unionByName(event_side)
+        .withColumn("_slice", F.floor(position / F.lit(width)))
+        .checkpoint()
+    )
+
     # Candidates sort before events of the same instant ("not after"), and
     # among candidates of one instant the preferred one comes last.
     order = ["_t", "_side", *tie_names]
-    sliced = (
-        cand_side.unionByName(event_side)
-        .repartitionByRange(n, "_key", *order)
-        .withColumn("_slice", F.spark_partition_id())
-    )
     running = (
         Window.partitionBy("_key", "_slice")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = sliced.withColumn("_local", F.last("_cand", ignorenulls=True).over(running))
+    local = unioned.withColumn("_local", F.last("_cand", ignorenulls=True).over(running))
 
-    # The last candidate of every (key, slice), then, per key, the last one of
-    # the slices before each slice.  Only keys cut by a slice boundary have
-    # such a carry-in, so at most n - 1 rows survive the filter.
-    last_in_slice = sliced.groupBy("_key", "_slice").agg(
-        F.max(F.when(F.col("_side") == 0, F.struct(*order, "_cand"))).alias("_last")
-    )
-    earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(
-        Window.unboundedPreceding, -1
+    # Per (key, slice) present on either side: its last candidate, if any; then
+    # for each slice the last candidate of the key's earlier slices.  The
+    # summary is aggregated from the windowed rows, which are already
+    # partitioned by (key, slice), so the costly input is shuffled once; it
+    # has one row per (key, slice), and its window runs over a key's slices.
+    # A slice's last candidate is the running match of its last row; reading
+    # it from the window's output keeps both branches on one shuffle.
+    per_slice = local.groupBy("_key", "_slice").agg(
+        F.max_by("_local", F.struct(*order)).alias("_last")
     )
-    carry = (
-        last_in_slice.withColumn("_carry", F.last("_last._cand", ignorenulls=True).over(earlier))
-        .where(F.col("_carry").isNotNull())
-        .select("_key", "_slice", "_carry")
+    earlier = (
+        Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
+    carry = per_slice.select(
+        "_key", "_slice", F.last("_last", ignorenulls=True).over(earlier).alias("_carry")
+    ).where(F.col("_carry").isNotNull())
     matched = (
         local.where(F.col("_side") == 1)
-        .join(F.broadcast(carry), ["_key", "_slice"], "left")
-        .withColumn("_match", F.coalesce("_local", "_carry"))
+        .join(carry, ["_key", "_slice"], "left")
+        .select("_event.*", F.coalesce("_local", "_carry").alias("_match"))
+        .select(*events.columns, "_match.*")
     )
-    return matched.select("_event.*", "_match.*")
+    unmatched = keyless.select(
+        *events.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in cand_type.fields]
+    )
+    return matched.unionByName(unmatched)
+
+_DAY_MICROS = 86_400_000_000

@@ -31,7 +31,7 @@ def test_hot_key_split_across_slices_matches_pairwise(spark):
     cd = spark.createDataFrame(cands, "cand_id long, k long, t long, pref int")
     got = latest_at_or_before(
         ev, cd, key="k", event_time="t", candidate_time="t", candidate_cols=["cand_id"],
-        prefer=[F.col("pref"), F.col("cand_id")], slices=16,
+        prefer=[F.col("pref"), F.col("cand_id")], slice_width=25,
     )
     result = {r.event_id: r.match_cand_id for r in got.collect()}
     assert len(result) == len(events)
