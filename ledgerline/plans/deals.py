@@ -52,13 +52,12 @@ def enrich_deals(deals: DataFrame, teams: DataFrame, products: DataFrame) -> Dat
 def dedup_deals(deals: DataFrame) -> DataFrame:
     """One row per opportunity, with how many identical copies the export held.
 
-    Copies are identical, so any copy's values stand for all; the partial
-    aggregation collapses copies before the shuffle, however many there are.
+    Rows sharing an opportunity_id are identical copies, so grouping on all
+    eight columns yields one row per opportunity.  Fixed-width hash
+    aggregation collapses copies map-side before the shuffle, however many
+    copies one opportunity has.
     """
-    return deals.groupBy("opportunity_id").agg(
-        *[F.any_value(c).alias(c) for c in DEAL_COLUMNS if c != "opportunity_id"],
-        F.count("*").alias("copies"),
-    ).select(*DEAL_COLUMNS, "copies")
+    return deals.groupBy(*DEAL_COLUMNS).agg(F.count("*").alias("copies"))
 
 
 def _issue(code: str, condition: Column) -> Column:
