@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 
 from ledgerline.plans import accounts
 from ledgerline.schemas import ACCOUNTS

@@ -105,3 +105,20 @@ def test_deal_win_rate_stream_equals_batch(spark, landing, sf001, scratch):
     got = spark.read.parquet(table)
     want = jobs.kpi_monthly_win_rate(spark, sf001).drop("avg_win_rate")
     assert _rows(got) == _rows(want)
+
+
+def test_files_landing_after_a_run_are_picked_up_on_restart(spark, sf001, scratch):
+    raw = spark.read.schema(INTAKE_RAW).parquet(f"{sf001}/intake_raw.parquet")
+    land = f"{scratch}/land"
+    results, ck = f"{scratch}/results", f"{scratch}/ck"
+    parts = [raw.where(F.pmod("row_number", F.lit(3)) == i) for i in range(3)]
+    for i in range(2):
+        parts[i].coalesce(1).write.parquet(f"{land}/part{i}")
+    _run(streams.start_triage_stream, streams.read_intake_stream(spark, f"{land}/*"), results, ck)
+    first = streams.read_triage_results(spark, results).count()
+    parts[2].coalesce(1).write.parquet(f"{land}/part2")
+    _run(streams.start_triage_stream, streams.read_intake_stream(spark, f"{land}/*"), results, ck)
+    got = streams.read_triage_results(spark, results)
+    want = jobs.intake_triage_batch(spark, sf001)
+    assert 0 < first < got.count()
+    assert _rows(got.drop("rationale")) == _rows(want.drop("rationale"))
