@@ -67,12 +67,7 @@ def revenue_running_total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.refresh_dashboard(
-        _deals(spark, folder),
-        read_table(spark, folder, "sales_teams"),
-        read_table(spark, folder, "products"),
-        work_dir(spark, "dashboard"),
-    )
+    return kpis.run_dashboard_refresh(spark, folder, work_dir(spark, "dashboard"))
 
 
 def _read(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

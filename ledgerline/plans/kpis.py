@@ -333,6 +333,19 @@ def refresh_dashboard(
     return spark.read.parquet(f"{out_dir}/metrics")
 
 
+def run_dashboard_refresh(spark, folder: str, out_dir: str) -> DataFrame:
+    """Read the deal export and its two lookups from ``folder`` with their declared
+    types, and publish the dashboard under ``out_dir``."""
+    from ledgerline.sources.tables import read_table
+
+    return refresh_dashboard(
+        read_table(spark, folder, "deals"),
+        read_table(spark, folder, "sales_teams"),
+        read_table(spark, folder, "products"),
+        out_dir,
+    )
+
+
 def _month_start(month: Column) -> Column:
     return F.to_date(F.concat(month, F.lit("-01")))
 

@@ -20,10 +20,12 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     # Stream state lives in RocksDB so large dedup state spills to local disk
-    # and is snapshotted to the checkpoint folder instead of the JVM heap.
+    # and is snapshotted to the checkpoint folder instead of the JVM heap;
+    # changelog checkpointing uploads only each batch's changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
