@@ -204,13 +204,19 @@ def _existing_results(spark: SparkSession, results: str, batch_id: int) -> DataF
 
 
 def start_triage_stream(
-    stream: DataFrame, results: str, checkpoint: str, trigger: dict | None = None
+    stream: DataFrame,
+    results: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    json_dir: str | None = None,
 ) -> StreamingQuery:
     """Triage each new profile version once, skipping versions already in ``results``.
 
     Each micro-batch cleans its deliveries, keeps its distinct versions, drops
     those already stored (looking only at stored rows of the batch's sheet
-    rows) and writes the triage to its own folder of ``results``.
+    rows) and writes the triage to its own folder of ``results``.  With
+    ``json_dir`` the batch's results are also exported as JSON Lines records
+    of (row_number, output), one folder per micro-batch.
     """
 
     def triage_batch(batch: DataFrame, batch_id: int) -> None:
@@ -223,6 +229,11 @@ def start_triage_stream(
             fresh = null_safe_anti_join(fresh, seen, VERSION_KEY)
         triaged = intake.checked(intake.triage(fresh)).select(*TRIAGE_SCHEMA.fieldNames())
         write_batch_partition(triaged, batch_id, results)
+        if json_dir is not None:
+            stored_batch = spark.read.parquet(f"{results.rstrip('/')}/batch_id={batch_id}")
+            intake.export_rows(stored_batch).write.mode("overwrite").option(
+                "ignoreNullFields", "false"
+            ).json(f"{json_dir.rstrip('/')}/batch_id={batch_id}")
 
     return (
         stream.writeStream.foreachBatch(triage_batch)

@@ -80,3 +80,30 @@ def test_dashboard_refresh_replaces_previous_run(spark, sf0001, scratch):
     first = _rows(kpis.refresh_dashboard(*args, scratch))
     second = _rows(kpis.refresh_dashboard(*args, scratch))
     assert first == second
+
+
+def test_product_key_is_idempotent(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions import product_key
+
+    df = read_table(spark, sf001, "deals").select(product_key("product").alias("k"))
+    assert df.where(~F.col("k").eqNullSafe(product_key("k"))).count() == 0
+
+
+def test_rule_results_pass_the_reply_contract(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions.json import contract_errors
+    from ledgerline.schemas import INSTRUMENTS
+
+    results = jobs.intake_triage_batch(spark, sf001).where(F.col("client_name").isNotNull())
+    as_reply = results.select(
+        F.to_json(F.struct("client_name", "recommended_instruments", "rationale", "urgency_flag")).alias("reply"),
+        "recommended_instruments",
+    )
+    checked = as_reply.select(
+        F.size(contract_errors("reply")).alias("n_errors"),
+        F.forall("recommended_instruments", lambda x: x.isin(*INSTRUMENTS)).alias("known"),
+    )
+    assert checked.where((F.col("n_errors") > 0) | ~F.col("known")).count() == 0

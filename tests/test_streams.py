@@ -56,9 +56,11 @@ def _run(start, *args):
 def test_triage_stream_equals_batch_and_survives_restart(spark, landing, sf001, scratch):
     src = streams.read_intake_stream(spark, f"{landing}/intake/*", max_files_per_trigger=1)
     results, ck = f"{scratch}/results", f"{scratch}/ck"
-    _run(streams.start_triage_stream, src, results, ck)
+    q = streams.start_triage_stream(src, results, ck, trigger=ONCE, json_dir=f"{scratch}/json")
+    q.awaitTermination()
     _run(streams.start_triage_stream, src, results, ck)
     got = streams.read_triage_results(spark, results)
+    assert spark.read.json(f"{scratch}/json").count() == got.count()
     want = jobs.intake_triage_batch(spark, sf001)
     assert _rows(got.drop("rationale")) == _rows(want.drop("rationale"))
 
