@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions import to_flag, to_int_prefix, trim_space
 from ledgerline.functions.json import profile_json
@@ -28,14 +29,25 @@ TRIAGE_COLUMNS = ["client_name", "recommended_instruments", "rationale", "urgenc
 def clean_intake(raw: DataFrame, mode: str = "parse") -> DataFrame:
     """Type the three flags and the age; every row is kept and other fields pass unchanged.
 
-    ``mode`` selects the flag rule of :func:`ledgerline.functions.to_flag`.
-    A flag column absent from the input is false.  Cleaning a clean row
-    changes nothing: booleans re-read as text give the same flags.
+    ``mode`` selects the flag rule of :func:`ledgerline.functions.to_flag` for
+    text columns; a boolean column keeps its value and a numeric one is true
+    when non-zero, in either mode.  A flag column absent from the input is
+    false.  Cleaning a clean row changes nothing.
     """
     present = set(raw.columns)
-    flags = {
-        f: to_flag(F.col(f).cast("string"), mode) if f in present else F.lit(False) for f in FLAGS
-    }
+    types = {f.name: f.dataType for f in raw.schema.fields}
+
+    def flag(name: str) -> Column:
+        if name not in present:
+            return F.lit(False)
+        kind = types[name]
+        if isinstance(kind, T.BooleanType):
+            return F.coalesce(F.col(name), F.lit(False))
+        if isinstance(kind, T.NumericType):
+            return F.coalesce(F.col(name) != 0, F.lit(False))
+        return to_flag(F.col(name).cast("string"), mode)
+
+    flags = {f: flag(f) for f in FLAGS}
     return raw.select(
         F.col("row_number").cast("long").alias("row_number"),
         "name",

@@ -223,3 +223,16 @@ def test_quality_report_matches_plain_python(spark, data_dir, folder_name):
            for r in jobs.intake_quality_report(spark, folder).collect()}
     want = {f: (len(raw), *_py_quality(list(raw[f]), rule)) for f, rule in rules.items()}
     assert got == want
+
+
+def test_typed_flags_keep_their_meaning_in_both_modes(spark):
+    df = spark.createDataFrame(
+        [(1, "a", 30, "Single", True, False, None), (2, "b", 40, "Single", False, True, True)],
+        "row_number long, name string, age int, marital_status string, "
+        "has_children boolean, owns_property boolean, has_business boolean",
+    )
+    for mode in ("parse", "truthy"):
+        got = [tuple(r) for r in intake.clean_intake(df, mode).select(*intake.FLAGS).collect()]
+        assert got == [(True, False, False), (False, True, True)]
+        once = intake.clean_intake(df, mode)
+        assert intake.clean_intake(once, mode).collect() == once.collect()
