@@ -26,7 +26,7 @@ def to_flag(c: Column | str, mode: str = "parse") -> Column:
 
     ``parse``: false for null, blank, or (trimmed, any case) false/f/no/n/0;
     every other text is true, so ``maybe`` and ``yes`` are true.
-    ``truthy``: the original workflow's rule, false only for null or the empty
+    ``truthy``: the permissive rule, false only for null or the empty
     string, so ``false``, ``0`` and a single space are true.
     """
     value = _col(c)

@@ -24,8 +24,8 @@ def _raw(spark, rows):
     return spark.createDataFrame(full, INTAKE_RAW)
 
 
-# The four profiles of the original workflow's sample run (names made up for the test),
-# with the urgency and instrument numbers (1-based, vocabulary order) recorded for them.
+# Four sample profiles (names made up for the test) with their expected urgency and
+# instrument numbers (1-based, vocabulary order).
 GOLDEN = [
     ((2, "Client A", "68", "Married", "true", "true", "true"), "High", {1, 2, 4, 5, 6, 7, 8, 9}),
     ((3, "Client B", "32", "Single", "false", "false", "false"), "Low", {1, 5, 6, 7, 8}),
