@@ -48,3 +48,11 @@ def test_json_lines_export(spark, sf0001, scratch):
     assert all(set(o) == {"row_number", "output"} for o in lines)
     assert all(set(o["output"]) == {"client_name", "recommended_instruments", "rationale", "urgency_flag"}
                for o in lines)
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch):
+    from ledgerline.cli import job_names, main
+
+    assert "kpi_monthly_win_rate" in job_names()
+    assert main(["kpi_monthly_win_rate", sf0001, f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() > 0
