@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 500_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bounded_by: DataFrame | None = None
+) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so its cost is bounded
-    whatever the table's size.
+    whatever the table's size.  ``bounded_by`` is a frame known to have at
+    least as many rows as ``df`` (the input of a ``distinct`` or grouping),
+    counted instead so the check needs no shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if bounded_by is None else bounded_by
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 

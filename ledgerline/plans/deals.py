@@ -67,12 +67,14 @@ def _issue(code: str, condition: Column) -> Column:
 def flag_deals(deduped: DataFrame, teams: DataFrame, products: DataFrame) -> DataFrame:
     """Attach ``issues``: the rule codes each deal breaks, in :data:`ISSUE_CODES` order."""
     agents = broadcast_if_small(
-        teams.select("sales_agent").distinct().withColumn("_agent_known", F.lit(True))
+        teams.select("sales_agent").distinct().withColumn("_agent_known", F.lit(True)),
+        bounded_by=teams,
     )
     keys = broadcast_if_small(
         products.select(product_key("product").alias("_pkey"))
         .distinct()
-        .withColumn("_product_known", F.lit(True))
+        .withColumn("_product_known", F.lit(True)),
+        bounded_by=products,
     )
     stage = F.col("deal_stage")
     dated = F.col("engage_date").isNotNull() & F.col("close_date").isNotNull()

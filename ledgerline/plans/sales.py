@@ -394,11 +394,12 @@ def unknown_agents(deals: DataFrame, teams: DataFrame) -> DataFrame:
         .groupBy("sales_agent")
         .agg(F.count("*").alias("deals"), F.count_if(F.col("deal_stage") == "Won").alias("won_deals"))
     )
-    listed = broadcast_if_small(teams.select("sales_agent").distinct())
+    listed = broadcast_if_small(teams.select("sales_agent").distinct(), bounded_by=teams)
     near = broadcast_if_small(
         teams.groupBy(fold_key("sales_agent").alias("_fold")).agg(
             F.min("sales_agent").alias("near_match")
-        )
+        ),
+        bounded_by=teams,
     )
     return (
         per_agent.join(listed, "sales_agent", "left_anti")
@@ -413,11 +414,12 @@ def unmatched_product_spellings(deals: DataFrame, products: DataFrame) -> DataFr
     per_spelling = (
         deals.where(F.col("product").isNotNull()).groupBy("product").agg(F.count("*").alias("deals"))
     )
-    names = broadcast_if_small(products.select("product").distinct())
+    names = broadcast_if_small(products.select("product").distinct(), bounded_by=products)
     by_key = broadcast_if_small(
         products.groupBy(product_key("product").alias("_pkey")).agg(
             F.min("product").alias("matched_product")
-        )
+        ),
+        bounded_by=products,
     )
     return (
         per_spelling.join(names, "product", "left_anti")

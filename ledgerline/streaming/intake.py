@@ -224,7 +224,7 @@ def start_triage_stream(
         fresh = intake.clean_intake(batch).select(*VERSION_KEY).distinct()
         stored = _existing_results(spark, results, batch_id)
         if stored is not None:
-            rows = broadcast_if_small(fresh.select("row_number").distinct())
+            rows = broadcast_if_small(fresh.select("row_number").distinct(), bounded_by=batch)
             seen = stored.join(rows, "row_number", "left_semi").select(*VERSION_KEY)
             fresh = null_safe_anti_join(fresh, seen, VERSION_KEY)
         triaged = intake.checked(intake.triage(fresh)).select(*TRIAGE_SCHEMA.fieldNames())

@@ -107,3 +107,40 @@ def test_rule_results_pass_the_reply_contract(spark, sf001):
         F.forall("recommended_instruments", lambda x: x.isin(*INSTRUMENTS)).alias("known"),
     )
     assert checked.where((F.col("n_errors") > 0) | ~F.col("known")).count() == 0
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "sf0.1", "odd"])
+def test_approximate_distinct_accounts_within_error(spark, data_dir, folder_name):
+    from pyspark.sql import functions as F
+
+    folder = str(data_dir / folder_name)
+    approx = jobs.distinct_accounts_per_agent(spark, folder)
+    exact = (read_table(spark, folder, "deals").where(F.col("sales_agent").isNotNull())
+             .groupBy("sales_agent").agg(F.countDistinct("account").alias("exact")))
+    joined = approx.join(exact, "sales_agent", "full")
+    worst = joined.select(
+        F.max(F.abs(F.col("accounts") - F.col("exact")) - F.greatest(F.lit(2.0), F.col("exact") * 0.05))
+    ).first()[0]
+    assert joined.where(F.col("accounts").isNull() | F.col("exact").isNull()).count() == 0
+    assert worst <= 0
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_percentiles_within_rank_error(spark, data_dir, folder_name):
+    import math
+
+    folder = str(data_dir / folder_name)
+    got = {r.model + str(r.reply_day): r for r in jobs.reply_latency_stats(spark, folder).collect()}
+    pdf = read_table(spark, folder, "model_replies").dropDuplicates(["reply_id"]).toPandas()
+    pdf["ms"] = (pdf.replied_at - pdf.requested_at).dt.total_seconds() * 1000
+    pdf["day"] = pdf.replied_at.dt.tz_convert("UTC").dt.date if pdf.replied_at.dt.tz is not None else pdf.replied_at.dt.date
+    for (model, day), g in pdf.groupby(["model", "day"]):
+        values = sorted(g.ms)
+        n = len(values)
+        r = got[model + str(day)]
+        assert r.replies == n
+        assert r.max_ms == pytest.approx(values[-1], abs=1e-3)
+        for p, v in ((0.5, r.p50_ms), (0.95, r.p95_ms)):
+            target = math.ceil(p * n)
+            ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-6]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
