@@ -21,8 +21,3 @@ def round1(x: Column | str) -> Column:
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part / whole * 100`` in double, dividing first; null when ``whole`` is 0 or null."""
     return F.try_divide(_col(part).cast("double"), _col(whole).cast("double")) * 100
-
-
-def round_whole(x: Column | str) -> Column:
-    """Round to a whole number, ties to even."""
-    return F.bround(_col(x), 0)

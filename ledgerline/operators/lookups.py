@@ -53,11 +53,6 @@ def reindex_domain(
     )
 
 
-def exact_or_null(c: Column, allowed: list[str]) -> Column:
-    """``c`` when it is exactly one of ``allowed``, else null."""
-    return F.when(c.isin(*allowed), c)
-
-
 def null_safe_anti_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``left`` whose ``keys`` match no row of ``right``, nulls comparing equal."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])

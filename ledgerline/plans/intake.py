@@ -22,7 +22,6 @@ MARITAL_STATUSES = ["Married", "Single", "Divorced", "Widowed"]
 FEED_POLL = "poll"
 FEED_SCHEDULE = "schedule"
 
-CLEAN_COLUMNS = [*VERSION_KEY, "feed", "delivered_at"]
 TRIAGE_COLUMNS = ["client_name", "recommended_instruments", "rationale", "urgency_flag"]
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import days_between, month_bucket, percent, product_key, round1
 from ledgerline.operators.lookups import broadcast_if_small, reindex_domain
 from ledgerline.schemas import LOST, STAGES, WON
+from ledgerline.sources.sinks import write_table
 
 FACT_DIMS = ["deal_stage", "close_month", "sales_agent", "product_key"]
 
@@ -315,7 +316,7 @@ def refresh_dashboard(
     with ThreadPoolExecutor(max_workers=len(kpis)) as pool:
         list(
             pool.map(
-                lambda item: item[1].write.mode("overwrite").parquet(f"{out_dir}/{item[0]}"),
+                lambda item: write_table(item[1], f"{out_dir}/{item[0]}"),
                 kpis.items(),
             )
         )
@@ -329,7 +330,7 @@ def refresh_dashboard(
         written["days_to_close"],
         written["deal_totals"],
     )
-    metrics.write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    write_table(metrics, f"{out_dir}/metrics")
     return spark.read.parquet(f"{out_dir}/metrics")
 
 

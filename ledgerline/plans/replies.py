@@ -195,17 +195,6 @@ def scored_deliveries(requests: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def request_heads(replies: DataFrame) -> DataFrame:
-    """Per request: the row_number, model and requested_at of its earliest-requested reply."""
-    head = F.min(F.struct("requested_at", "reply_id", "row_number", "model"))
-    return (
-        distinct_replies(replies)
-        .groupBy("request_id")
-        .agg(head.alias("_h"))
-        .select("request_id", "_h.row_number", "_h.model", "_h.requested_at")
-    )
-
-
 def evidence_log(raw: DataFrame, replies: DataFrame) -> DataFrame:
     """Per reply: the profile it scored, the raw answer and whether it met the contract."""
     checked = check_replies(replies)

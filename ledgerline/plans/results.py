@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from ledgerline.plans import intake
 from ledgerline.schemas import TRIAGE_RESULT
+from ledgerline.sources.sinks import write_json_lines, write_table
 
 _GEN = "generation="
 
@@ -53,7 +54,7 @@ def upsert_results(incoming: DataFrame, table: str) -> DataFrame:
     existing = read_results(spark, table)
     merged = intake.merge_results(existing, incoming)
     target = f"{table}/{_GEN}{(gens[-1] + 1 if gens else 1):06d}"
-    merged.write.mode("overwrite").parquet(target)
+    write_table(merged, target)
     return spark.read.parquet(target).select(*intake.RESULT_COLUMNS)
 
 
@@ -64,7 +65,5 @@ EXPORT_SCHEMA = T.StructType(
 
 def export_json_lines(results: DataFrame, folder: str) -> DataFrame:
     """Write one ``{"row_number": .., "output": {..}}`` object per line, replacing the folder."""
-    intake.export_rows(results).write.mode("overwrite").option("ignoreNullFields", "false").json(
-        folder
-    )
+    write_json_lines(intake.export_rows(results), folder)
     return results.sparkSession.read.schema(EXPORT_SCHEMA).json(folder)

@@ -1,8 +1,7 @@
 """Readers with declared schemas, and the sinks the jobs publish to."""
 
-from ledgerline.sources.tables import read_csv, read_table, read_tables
+from ledgerline.sources.tables import read_csv, read_sheet_export, read_table
 from ledgerline.sources.sinks import (
-    append_new,
     read_changelog_latest,
     write_batch_partition,
     write_json_lines,
@@ -12,8 +11,7 @@ from ledgerline.sources.sinks import (
 __all__ = [
     "read_csv",
     "read_table",
-    "read_tables",
-    "append_new",
+    "read_sheet_export",
     "read_changelog_latest",
     "write_batch_partition",
     "write_json_lines",

@@ -48,13 +48,3 @@ def read_changelog_latest(
         .select(*keys, *[F.col(f"_newest.{v}").alias(v) for v in values])
         .select(*schema.fieldNames())
     )
-
-
-def append_new(df: DataFrame, path: str, keys: list[str], existing: DataFrame | None) -> DataFrame:
-    """Append the rows of ``df`` whose keys are not yet in ``existing`` and return them.
-
-    Earlier files are never rewritten, so an audit table only grows.
-    """
-    fresh = df if existing is None else df.join(existing.select(*keys), keys, "left_anti")
-    fresh.write.mode("append").parquet(path)
-    return fresh

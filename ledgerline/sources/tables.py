@@ -29,11 +29,6 @@ def read_table(
     return reader.parquet(table_path(folder, name))
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Read several tables of one folder, in the order named."""
-    return [read_table(spark, folder, n) for n in names]
-
-
 def read_csv(
     spark: SparkSession,
     path: str,

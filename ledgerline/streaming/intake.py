@@ -17,7 +17,11 @@ from ledgerline.functions import utc_hour
 from ledgerline.operators.lookups import broadcast_if_small, null_safe_anti_join
 from ledgerline.plans import intake
 from ledgerline.schemas import INTAKE_RAW, VERSION_KEY
-from ledgerline.sources.sinks import read_changelog_latest, write_batch_partition
+from ledgerline.sources.sinks import (
+    read_changelog_latest,
+    write_batch_partition,
+    write_json_lines,
+)
 
 EVERY_MINUTE = {"processingTime": "1 minute"}
 RAW_COLUMNS = [f.name for f in INTAKE_RAW.fields]
@@ -231,9 +235,9 @@ def start_triage_stream(
         write_batch_partition(triaged, batch_id, results)
         if json_dir is not None:
             stored_batch = spark.read.parquet(f"{results.rstrip('/')}/batch_id={batch_id}")
-            intake.export_rows(stored_batch).write.mode("overwrite").option(
-                "ignoreNullFields", "false"
-            ).json(f"{json_dir.rstrip('/')}/batch_id={batch_id}")
+            write_json_lines(
+                intake.export_rows(stored_batch), f"{json_dir.rstrip('/')}/batch_id={batch_id}"
+            )
 
     return (
         stream.writeStream.foreachBatch(triage_batch)
