@@ -38,8 +38,15 @@ REPAIR_NOTE = (
 )
 
 
-def score_prompts(prompts: DataFrame, scorer_factory: ScorerFactory, attempt: int) -> DataFrame:
-    """Add ``raw_response`` and ``attempt`` by calling the scorer on Arrow batches."""
+def score_prompts(
+    prompts: DataFrame, scorer_factory: ScorerFactory, attempt: int, batch_size: int | None = None
+) -> DataFrame:
+    """Add ``raw_response`` and ``attempt`` by calling the scorer on Arrow batches.
+
+    The factory runs once per task.  ``batch_size`` caps the prompts per
+    scorer call (a model service's request limit); by default each Arrow
+    batch is one call.
+    """
     schema = T.StructType(
         [
             *prompts.schema.fields,
@@ -51,8 +58,11 @@ def score_prompts(prompts: DataFrame, scorer_factory: ScorerFactory, attempt: in
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = scorer_factory()
         for pdf in batches:
-            replies = scorer(pdf[["system_message", "user_message"]])
-            yield pdf.assign(raw_response=list(replies), attempt=attempt)
+            step = batch_size or max(len(pdf), 1)
+            for start in range(0, len(pdf), step):
+                chunk = pdf.iloc[start : start + step]
+                replies = scorer(chunk[["system_message", "user_message"]].reset_index(drop=True))
+                yield chunk.assign(raw_response=list(replies), attempt=attempt)
 
     return prompts.mapInPandas(run, schema)
 
@@ -77,18 +87,25 @@ def _write_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def triage_with_model(raw: DataFrame, scorer_factory: ScorerFactory, out_dir: str) -> DataFrame:
+def triage_with_model(
+    raw: DataFrame, scorer_factory: ScorerFactory, out_dir: str, batch_size: int | None = None
+) -> DataFrame:
     """Score every profile version, repair failing replies once and check vocabulary.
 
     Returns one row per version: row_number, profile_json, status, attempts,
     the accepted fields, and ``unknown_terms`` (names outside the ten allowed).
+    The prompts and raw replies of each attempt stay under ``out_dir`` as the
+    evidence of what the model was asked and answered.
     """
     prompts = intake.prompts(intake.profile_versions_json(raw))
-    first = _write_read(score_prompts(prompts, scorer_factory, 1), f"{out_dir}/attempt=1")
+    first = _write_read(
+        score_prompts(prompts, scorer_factory, 1, batch_size), f"{out_dir}/attempt=1"
+    )
     checked_first = with_contract_check(first, "raw_response")
     failed = checked_first.where(F.size("errors") > 0)
     second = _write_read(
-        score_prompts(repair_prompts(failed), scorer_factory, 2), f"{out_dir}/attempt=2"
+        score_prompts(repair_prompts(failed), scorer_factory, 2, batch_size),
+        f"{out_dir}/attempt=2",
     )
     checked = checked_first.unionByName(with_contract_check(second, "raw_response"))
 

@@ -62,3 +62,19 @@ def test_offline_scorer_agrees_with_rules(spark, sf0001, scratch):
     for (_, pj), value in scored.items():
         p = json.loads(pj)
         assert ruled[tuple(p[k] for k in VERSION_KEY)] == value
+
+
+def test_batch_size_caps_prompts_per_call(spark, sf0001):
+    from ledgerline.plans import intake
+    from ledgerline.sources.tables import read_table
+
+    def factory():
+        def score(prompts):
+            assert len(prompts) <= 7
+            return pd.Series(["{}"] * len(prompts))
+
+        return score
+
+    prompts = intake.prompts(intake.profile_versions_json(read_table(spark, sf0001, "intake_raw")))
+    scored = scoring.score_prompts(prompts, factory, 1, batch_size=7)
+    assert scored.count() == prompts.count()
