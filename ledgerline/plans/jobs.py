@@ -140,6 +140,10 @@ def engage_cohort_win_rate(spark: SparkSession, folder: str) -> DataFrame:
     return sales.engage_cohort_win_rate(_deals(spark, folder))
 
 
+def engage_cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.engage_cohort_funnel(_deals(spark, folder))
+
+
 def open_deal_aging(spark: SparkSession, folder: str) -> DataFrame:
     return sales.open_deal_aging(_deals(spark, folder))
 
@@ -292,6 +296,10 @@ def triage_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return replies.agreement(_intake(spark, folder), _replies(spark, folder))
 
 
+def model_urgency_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.urgency_drift(_intake(spark, folder), _replies(spark, folder))
+
+
 def triage_turnaround(spark: SparkSession, folder: str) -> DataFrame:
     return replies.turnaround(_intake(spark, folder), _replies(spark, folder))
 

@@ -268,19 +268,20 @@ def _accepted_with_delivery(raw: DataFrame, replies: DataFrame) -> DataFrame:
     return scored_deliveries(resolved, raw).where(F.col("match_delivered_at").isNotNull())
 
 
-def agreement(raw: DataFrame, replies: DataFrame) -> DataFrame:
-    """Accepted model answers against the rule triage of the same profile."""
+def _ruled_answers(raw: DataFrame, replies: DataFrame) -> DataFrame:
+    """Accepted answers beside the rule triage of the profile each one scored."""
     matched = _accepted_with_delivery(raw, replies)
     profile = matched.select(
         "*",
         *[F.col(f"match_{c}").alias(f"_p_{c}") for c in VERSION_KEY[1:]],
     )
-    ruled = intake.triage(
+    return intake.triage(
         profile.select(
             "model",
             "urgency_flag",
             "recommended_instruments",
             "client_name",
+            "accepted_replied_at",
             *[F.col(f"_p_{c}").alias(c) for c in VERSION_KEY[1:]],
         )
         .withColumnRenamed("urgency_flag", "model_urgency")
@@ -288,6 +289,11 @@ def agreement(raw: DataFrame, replies: DataFrame) -> DataFrame:
         .withColumnRenamed("client_name", "model_client_name")
     )
 
+
+def agreement(raw: DataFrame, replies: DataFrame) -> DataFrame:
+    """Accepted model answers against the rule triage of the same profile."""
+    ruled = _ruled_answers(raw, replies)
+
     def as_set(c: str):
         return F.array_sort(F.array_distinct(F.col(c)))
 
@@ -374,3 +380,19 @@ def repeat_scoring(raw: DataFrame, replies: DataFrame) -> DataFrame:
         )
         .where(F.col("requests") >= 2)
     )
+
+
+def urgency_drift(raw: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per model and week (Monday, UTC) of the accepted answer: answers whose urgency
+    differs from the rule triage of the same profile, and their share."""
+    ruled = _ruled_answers(raw, replies)
+    day = utc_day("accepted_replied_at")
+    week = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+    return (
+        ruled.groupBy("model", week.alias("week_start"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(F.col("model_urgency") != F.col("urgency_flag")).alias("disagreements"),
+        )
+        .withColumn("share", F.col("disagreements") / F.col("requests"))
+    )

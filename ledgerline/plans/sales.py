@@ -462,6 +462,30 @@ def days_to_close_quantiles(
     )
 
 
+
+# Days after engagement at which the cohort funnel counts closed deals.
+FUNNEL_DAYS = [30, 90, 180]
+
+
+def engage_cohort_funnel(deals: DataFrame, days: list[int] = FUNNEL_DAYS) -> DataFrame:
+    """Per engage month: deals, and how many were won or lost within each horizon.
+
+    A deal counts at horizon d when its stage is exactly Won (or Lost) and it
+    closed at most d days after engagement; one aggregation covers all horizons.
+    """
+    age = _days()
+    aggs = [F.count("*").alias("deals")]
+    for d in days:
+        within = F.col("close_date").isNotNull() & (age <= d)
+        aggs.append(F.count_if(is_won() & within).alias(f"won_{d}d"))
+        aggs.append(F.count_if((F.col("deal_stage") == "Lost") & within).alias(f"lost_{d}d"))
+    return (
+        deals.where(F.col("engage_date").isNotNull())
+        .groupBy(month_bucket("engage_date").alias("cohort"))
+        .agg(*aggs)
+    )
+
+
 _PKEY = "lower(replace({c}, ' ', ''))"
 
 AGENT_WIN_RATE_SQL = """
@@ -647,3 +671,15 @@ FROM deals d
 WHERE d.product IS NOT NULL AND d.product NOT IN (SELECT product FROM products)
 GROUP BY d.product
 """
+
+ENGAGE_COHORT_FUNNEL_SQL = """
+SELECT strftime(engage_date, '%Y-%m') AS cohort, count(*)::BIGINT AS deals,
+""" + ",\n".join(
+    f"""  count(*) FILTER (WHERE deal_stage = 'Won' AND close_date IS NOT NULL
+      AND date_diff('day', engage_date, close_date) <= {d})::BIGINT AS won_{d}d,
+  count(*) FILTER (WHERE deal_stage = 'Lost' AND close_date IS NOT NULL
+      AND date_diff('day', engage_date, close_date) <= {d})::BIGINT AS lost_{d}d"""
+    for d in FUNNEL_DAYS
+) + """
+FROM deals WHERE engage_date IS NOT NULL GROUP BY 1
+"""

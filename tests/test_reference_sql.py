@@ -59,6 +59,7 @@ CASES = {
     "agent_monthly_rank": sales.AGENT_MONTHLY_RANK_SQL,
     "stage_volume_by_agent": sales.STAGE_VOLUME_BY_AGENT_SQL,
     "engage_cohort_win_rate": sales.ENGAGE_COHORT_WIN_RATE_SQL,
+    "engage_cohort_funnel": sales.ENGAGE_COHORT_FUNNEL_SQL,
     "open_deal_aging": sales.OPEN_DEAL_AGING_SQL,
     "open_deal_value": sales.OPEN_DEAL_VALUE_SQL,
     "price_realization": sales.PRICE_REALIZATION_SQL,

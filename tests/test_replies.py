@@ -167,3 +167,18 @@ def test_scored_delivery_prefers_poll_and_is_not_after_request(spark):
         for r in replies.scored_deliveries(reqs, spark.createDataFrame(intake_rows, INTAKE_RAW)).collect()
     }
     assert out == {"a": "poll", "b": None, "c": "poll"}
+
+
+def test_urgency_drift_adds_up_to_agreement(spark, sf001):
+    from ledgerline.plans import jobs
+
+    agree = jobs.triage_agreement(spark, sf001).collect()
+    drift = jobs.model_urgency_drift(spark, sf001).collect()
+    for model in {r.model for r in agree}:
+        assert sum(r.requests for r in drift if r.model == model) == sum(
+            r.requests for r in agree if r.model == model
+        )
+        assert sum(r.disagreements for r in drift if r.model == model) == sum(
+            r.requests for r in agree if r.model == model and r.rule_urgency != r.model_urgency
+        )
+    assert all(r.week_start.weekday() == 0 for r in drift)
