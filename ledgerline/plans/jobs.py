@@ -104,6 +104,10 @@ def agent_win_rate(spark: SparkSession, folder: str) -> DataFrame:
     return sales.agent_win_rate(_deals(spark, folder))
 
 
+def agent_tenure_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.agent_tenure_win_rate(_deals(spark, folder))
+
+
 def manager_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return sales.manager_scorecard(*_read(spark, folder, "deals", "sales_teams"))
 

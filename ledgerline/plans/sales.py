@@ -486,6 +486,32 @@ def engage_cohort_funnel(deals: DataFrame, days: list[int] = FUNNEL_DAYS) -> Dat
     )
 
 
+
+def agent_tenure_win_rate(deals: DataFrame) -> DataFrame:
+    """Win rate by agent tenure: calendar months from an agent's first engaged deal.
+
+    Each agent's first engage month is found with one aggregation and joined
+    back (one row per agent, size-checked for broadcast); closed deals are then
+    counted per tenure month across all agents.
+    """
+    engaged = deals.where(F.col("sales_agent").isNotNull() & F.col("engage_date").isNotNull())
+    first = engaged.groupBy("sales_agent").agg(
+        F.trunc(F.min("engage_date"), "month").alias("_first_month")
+    )
+    tenure = F.months_between(F.trunc("engage_date", "month"), F.col("_first_month")).cast("int")
+    return (
+        engaged.where(is_closed())
+        .join(broadcast_if_small(first), "sales_agent")
+        .groupBy(tenure.alias("tenure_month"))
+        .agg(
+            F.countDistinct("sales_agent").alias("agents"),
+            F.count("*").alias("closed"),
+            F.count_if(is_won()).alias("wins"),
+        )
+        .withColumn("win_rate", round1(percent("wins", "closed")))
+    )
+
+
 _PKEY = "lower(replace({c}, ' ', ''))"
 
 AGENT_WIN_RATE_SQL = """
@@ -683,3 +709,15 @@ SELECT strftime(engage_date, '%Y-%m') AS cohort, count(*)::BIGINT AS deals,
 ) + """
 FROM deals WHERE engage_date IS NOT NULL GROUP BY 1
 """
+
+AGENT_TENURE_WIN_RATE_SQL = """
+WITH e AS (SELECT * FROM deals WHERE sales_agent IS NOT NULL AND engage_date IS NOT NULL),
+f AS (SELECT sales_agent, date_trunc('month', min(engage_date)) AS first_month FROM e GROUP BY 1)
+SELECT date_diff('month', f.first_month, date_trunc('month', e.engage_date))::INTEGER AS tenure_month,
+       count(DISTINCT e.sales_agent)::BIGINT AS agents, count(*)::BIGINT AS closed,
+       count(*) FILTER (WHERE e.deal_stage = 'Won')::BIGINT AS wins,
+       round_even(count(*) FILTER (WHERE e.deal_stage = 'Won')::DOUBLE / count(*) * 1000, 0) / 10 AS win_rate
+FROM e JOIN f ON e.sales_agent = f.sales_agent
+WHERE e.deal_stage IN ('Won', 'Lost')
+GROUP BY 1
+"""

@@ -51,6 +51,7 @@ CASES = {
     "team_roster_conflicts": deals.ROSTER_CONFLICTS_SQL,
     "deal_value_outliers": deals.VALUE_OUTLIERS_SQL,
     "agent_win_rate": sales.AGENT_WIN_RATE_SQL,
+    "agent_tenure_win_rate": sales.AGENT_TENURE_WIN_RATE_SQL,
     "manager_scorecard": sales.MANAGER_SCORECARD_SQL,
     "region_monthly_revenue": sales.REGION_MONTHLY_REVENUE_SQL,
     "region_monthly_win_rate": sales.REGION_MONTHLY_WIN_RATE_SQL,
