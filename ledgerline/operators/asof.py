@@ -10,9 +10,10 @@ cut into fixed-width time slices (a day by default), each handled by its own
 task: a hot key spreads over as many tasks as it has slices.  Each slice
 computes its running match locally; events that found no candidate in their
 own slice take the last candidate of the key's earlier slices, found from a
-per-slice summary with one row per (key, slice).  The sliced input feeds
-both the per-slice running match and that summary, so it is checkpointed once
-to the shared checkpoint folder.
+per-slice summary with one row per (key, slice).  A slice that still holds
+too many rows (a burst within one day) is cut again into narrower slices.
+The input feeds the slice counts, the per-slice running match and the
+summary, so it is checkpointed once to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ def latest_at_or_before(
     prefer: list[Column] | None = None,
     prefix: str = "match_",
     slice_width: int | None = None,
+    hot_slice_rows: int = 1_000_000,
 ) -> DataFrame:
     """Attach to every event the candidate with the same ``key`` and the greatest
     ``candidate_time`` not after ``event_time``.
@@ -43,6 +45,8 @@ def latest_at_or_before(
     ``prefix``; they are null when no candidate qualifies.  ``slice_width`` is
     the slice length in the time's own unit: microseconds for timestamps
     (default one day), the value itself for numeric times (default 1000).
+    A (key, slice) holding more than ``hot_slice_rows`` rows is cut again into
+    slices :data:`HOT_SPLIT` times narrower.
     """
     prefer = prefer or []
     cand_struct = F.struct(
@@ -82,10 +86,29 @@ def latest_at_or_before(
     # Both branches below read the sliced union; it is checkpointed so its
     # inputs are computed once and a lost executor costs no recomputation.
     checkpoint_root(events.sparkSession)
+    fine = max(width // HOT_SPLIT, 1)
+    coarse = cand_side.unionByName(event_side).withColumn(
+        "_pos", position
+    ).withColumn("_coarse", F.floor(F.col("_pos") / F.lit(width))).checkpoint()
+    # Slices are numbered in fine units so that a hot slice can be cut finer
+    # while every slice id still grows with time.  Hot slices number at most
+    # rows / hot_slice_rows, which bounds their broadcast.
+    hot = (
+        coarse.groupBy("_key", "_coarse")
+        .count()
+        .where(F.col("count") > hot_slice_rows)
+        .select("_key", "_coarse", F.lit(True).alias("_hot"))
+    )
+    ratio = width // fine
     unioned = (
-        cand_side.unionByName(event_side)
-        .withColumn("_slice", F.floor(position / F.lit(width)))
-        .checkpoint()
+        coarse.join(F.broadcast(hot), ["_key", "_coarse"], "left")
+        .withColumn(
+            "_slice",
+            F.when(F.col("_hot"), F.floor(F.col("_pos") / F.lit(fine))).otherwise(
+                F.col("_coarse") * F.lit(ratio)
+            ),
+        )
+        .drop("_hot", "_pos", "_coarse")
     )
 
     # Candidates sort before events of the same instant ("not after"), and
@@ -126,3 +149,5 @@ def latest_at_or_before(
     return matched.unionByName(unmatched)
 
 _DAY_MICROS = 86_400_000_000
+# How many times narrower the slices of an over-full (key, slice) are cut.
+HOT_SPLIT = 1024

@@ -36,3 +36,19 @@ def test_hot_key_split_across_slices_matches_pairwise(spark):
     result = {r.event_id: r.match_cand_id for r in got.collect()}
     assert len(result) == len(events)
     assert result == _brute(events, cands)
+
+
+def test_burst_within_one_slice_is_cut_finer(spark):
+    rng = random.Random(11)
+    # Key 0 bursts inside one wide slice; the low threshold forces the finer cut.
+    cands = [(i, 0 if rng.random() < 0.8 else rng.randrange(1, 5), rng.randrange(0, 5000), rng.randrange(0, 2))
+             for i in range(800)]
+    events = [(i, 0 if rng.random() < 0.8 else rng.randrange(1, 6), rng.randrange(0, 5000)) for i in range(800)]
+    ev = spark.createDataFrame(events, "event_id long, k long, t long")
+    cd = spark.createDataFrame(cands, "cand_id long, k long, t long, pref int")
+    got = latest_at_or_before(
+        ev, cd, key="k", event_time="t", candidate_time="t", candidate_cols=["cand_id"],
+        prefer=[F.col("pref"), F.col("cand_id")], slice_width=1_000_000, hot_slice_rows=100,
+    )
+    result = {r.event_id: r.match_cand_id for r in got.collect()}
+    assert result == _brute(events, cands)
