@@ -6,6 +6,8 @@ import datetime as dt
 import json
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from ledgerline.plans import replies
 from ledgerline.schemas import INSTRUMENTS, MODEL_REPLIES
@@ -182,3 +184,48 @@ def test_urgency_drift_adds_up_to_agreement(spark, sf001):
             r.requests for r in agree if r.model == model and r.rule_urgency != r.model_urgency
         )
     assert all(r.week_start.weekday() == 0 for r in drift)
+
+
+# Generated replies (made up for the test): each field is absent or takes a
+# random JSON value, and the text may be indented, escaped, cut off, given a
+# duplicate key or followed by junk.
+_JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers(-10**6, 10**6) | st.floats(allow_nan=False, allow_infinity=False)
+    | st.text(max_size=8) | st.sampled_from(["High", "Medium", "Low", "high", ""] + INSTRUMENTS[:3]),
+    lambda inner: st.lists(inner, max_size=4) | st.dictionaries(st.text(max_size=4), inner, max_size=3),
+    max_leaves=6,
+)
+_MISSING = object()
+_REPLY = st.fixed_dictionaries(
+    {f: st.one_of(st.just(_MISSING), _JSON_VALUES) for f in FIELDS},
+    optional={"extra": _JSON_VALUES},
+)
+
+
+@st.composite
+def _reply_text(draw):
+    obj = {k: v for k, v in draw(_REPLY).items() if v is not _MISSING}
+    text = json.dumps(obj, indent=draw(st.sampled_from([None, 2])), ensure_ascii=draw(st.booleans()))
+    twist = draw(st.sampled_from(["none", "none", "none", "cut", "dup", "junk", "space"]))
+    if twist == "cut" and len(text) > 2:
+        text = text[: draw(st.integers(1, len(text) - 1))]
+    elif twist == "dup" and obj:
+        key = next(iter(obj))
+        text = text[:-1] + ("," if len(obj) else "") + json.dumps(key) + ":1}"
+    elif twist == "junk":
+        text = text + draw(st.sampled_from([" x", "]", ",0", "}", "\n```"]))
+    elif twist == "space":
+        text = "\n  " + text + " \t\n"
+    return text
+
+
+@settings(
+    max_examples=15,
+    deadline=None,
+    suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow],
+)
+@given(texts=st.lists(_reply_text(), min_size=10, max_size=25))
+def test_generated_replies_match_plain_contract(spark, texts):
+    out = replies.contract_check(_replies(spark, texts)).orderBy("reply_id").collect()
+    for r in out:
+        assert list(r.errors) == py_errors(texts[r.reply_id]), texts[r.reply_id]
