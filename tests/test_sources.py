@@ -56,3 +56,14 @@ def test_command_line_runs_a_job(spark, sf0001, scratch):
     assert "kpi_monthly_win_rate" in job_names()
     assert main(["kpi_monthly_win_rate", sf0001, f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").count() > 0
+
+
+def test_sheet_export_numbers_rows_per_file(spark, scratch):
+    from ledgerline.sources.tables import read_sheet_export
+
+    # Two exported sheets with invented client rows.
+    for name, rows in {"a.csv": ["Ann,45", "Bo,\"3,2\"", "Cy,70"], "b.csv": ["Di,30"]}.items():
+        with open(f"{scratch}/{name}", "w") as fh:
+            fh.write("name,age\n" + "\n".join(rows) + "\n")
+    got = sorted((r.name, r.row_number, r.age) for r in read_sheet_export(spark, scratch, ["name", "age"]).collect())
+    assert got == [("Ann", 2, "45"), ("Bo", 3, "3,2"), ("Cy", 4, "70"), ("Di", 2, "30")]

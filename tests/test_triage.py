@@ -236,3 +236,18 @@ def test_typed_flags_keep_their_meaning_in_both_modes(spark):
         assert got == [(True, False, False), (False, True, True)]
         once = intake.clean_intake(df, mode)
         assert intake.clean_intake(once, mode).collect() == once.collect()
+
+
+def test_merge_prefers_poll_version_at_the_same_instant_across_runs(spark, scratch):
+    from ledgerline.plans.results import upsert_results
+
+    table = f"{scratch}/results"
+    polled = _raw(spark, [(1, "a", "70", "Single", "", "", "", "poll", T0)])
+    scheduled = _raw(spark, [(1, "a", "30", "Single", "", "", "", "schedule", T0)])
+    upsert_results(intake.current_results(polled), table)
+    after = upsert_results(intake.current_results(scheduled), table).collect()
+    assert after[0].urgency_flag == "High"
+    table2 = f"{scratch}/results2"
+    upsert_results(intake.current_results(scheduled), table2)
+    after2 = upsert_results(intake.current_results(polled), table2).collect()
+    assert after2[0].urgency_flag == "High"
