@@ -8,6 +8,8 @@ so a replayed batch replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -194,17 +196,42 @@ TRIAGE_SCHEMA = T.StructType(
 )
 
 
-def _existing_results(spark: SparkSession, results: str, batch_id: int) -> DataFrame | None:
-    full = T.StructType([*TRIAGE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+def _run_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the stream run owning ``checkpoint``, kept as a text table inside it.
+
+    A restart from the same checkpoint finds the same id; a fresh checkpoint
+    gets a new one, so its micro-batch folders never overwrite an older run's.
+    """
+    path = f"{checkpoint.rstrip('/')}/run-id"
     try:
-        stored = spark.read.schema(full).parquet(results)
+        return spark.read.text(path).first()[0]
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+    run = uuid.uuid4().hex
+    spark.createDataFrame([(run,)], "value string").coalesce(1).write.text(path)
+    return run
+
+
+_STORED = T.StructType(
+    [
+        *TRIAGE_SCHEMA.fields,
+        T.StructField("run", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+def _existing_results(spark: SparkSession, results: str, run: str, batch_id: int) -> DataFrame | None:
+    try:
+        stored = spark.read.schema(_STORED).parquet(results)
         stored.limit(1).count()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
     # A replayed batch must not find its own earlier output.
-    return stored.where(F.col("batch_id") != batch_id)
+    return stored.where(~((F.col("run") == run) & (F.col("batch_id") == batch_id)))
 
 
 def start_triage_stream(
@@ -218,23 +245,27 @@ def start_triage_stream(
 
     Each micro-batch cleans its deliveries, keeps its distinct versions, drops
     those already stored (looking only at stored rows of the batch's sheet
-    rows) and writes the triage to its own folder of ``results``.  With
+    rows) and writes the triage to its own folder ``run=R/batch_id=N`` of
+    ``results``, R being the id of the checkpoint's run.  With
     ``json_dir`` the batch's results are also exported as JSON Lines records
     of (row_number, output), one folder per micro-batch.
     """
 
+    run = _run_id(stream.sparkSession, checkpoint)
+    run_dir = f"{results.rstrip('/')}/run={run}"
+
     def triage_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = intake.clean_intake(batch).select(*VERSION_KEY).distinct()
-        stored = _existing_results(spark, results, batch_id)
+        stored = _existing_results(spark, results, run, batch_id)
         if stored is not None:
             rows = broadcast_if_small(fresh.select("row_number").distinct(), bounded_by=batch)
             seen = stored.join(rows, "row_number", "left_semi").select(*VERSION_KEY)
             fresh = null_safe_anti_join(fresh, seen, VERSION_KEY)
         triaged = intake.checked(intake.triage(fresh)).select(*TRIAGE_SCHEMA.fieldNames())
-        write_batch_partition(triaged, batch_id, results)
+        write_batch_partition(triaged, batch_id, run_dir)
         if json_dir is not None:
-            stored_batch = spark.read.parquet(f"{results.rstrip('/')}/batch_id={batch_id}")
+            stored_batch = spark.read.parquet(f"{run_dir}/batch_id={batch_id}")
             write_json_lines(
                 intake.export_rows(stored_batch), f"{json_dir.rstrip('/')}/batch_id={batch_id}"
             )
@@ -248,6 +279,5 @@ def start_triage_stream(
 
 
 def read_triage_results(spark: SparkSession, results: str) -> DataFrame:
-    """Every triage the stream has written."""
-    full = T.StructType([*TRIAGE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(full).parquet(results).drop("batch_id")
+    """Every triage the stream has written, over all its runs."""
+    return spark.read.schema(_STORED).parquet(results).drop("run", "batch_id")

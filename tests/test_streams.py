@@ -126,3 +126,18 @@ def test_files_landing_after_a_run_are_picked_up_on_restart(spark, sf001, scratc
     want = jobs.intake_triage_batch(spark, sf001)
     assert 0 < first < got.count()
     assert _rows(got.drop("rationale")) == _rows(want.drop("rationale"))
+
+
+def test_fresh_checkpoint_keeps_earlier_results(spark, sf001, scratch):
+    raw = spark.read.schema(INTAKE_RAW).parquet(f"{sf001}/intake_raw.parquet")
+    land = f"{scratch}/land"
+    for i in range(2):
+        raw.where(F.pmod("row_number", F.lit(2)) == i).coalesce(1).write.parquet(f"{land}/part{i}")
+    results = f"{scratch}/results"
+    src = streams.read_intake_stream(spark, f"{land}/*", max_files_per_trigger=1)
+    _run(streams.start_triage_stream, src, results, f"{scratch}/ck1")
+    # The same files again under a new checkpoint, in one batch: nothing is lost or repeated.
+    _run(streams.start_triage_stream, streams.read_intake_stream(spark, f"{land}/*"), results, f"{scratch}/ck2")
+    got = streams.read_triage_results(spark, results)
+    want = jobs.intake_triage_batch(spark, sf001)
+    assert _rows(got.drop("rationale")) == _rows(want.drop("rationale"))
