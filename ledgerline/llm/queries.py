@@ -8,7 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, decontaminate, secret_scan, simhash, token_counts
+from ledgerline.llm import (
+    byte_bpe,
+    decontaminate,
+    html_extract,
+    license_scan,
+    quality_rules,
+    secret_scan,
+    simhash,
+    token_counts,
+    url_filter,
+)
 from ledgerline.llm.storage import written
 from ledgerline.sources.tables import table_path
 
@@ -81,3 +91,30 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(places(F.filter("secrets", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
         places(F.col("secrets")).alias("spans"),
     )
+
+
+def license_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices and texts in all documents, with coverage and place."""
+    return license_scan.license_matches(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document and whether the learned quality rules keep it."""
+    judged = quality_rules.judge(
+        _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels")
+    )
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
+    )
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path and verdict of every page's URL."""
+    judged = url_filter.judge(_table(spark, folder, "pages").select("page_id", "url"))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", html_extract.extract(F.col("html")).alias("text"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
