@@ -25,7 +25,7 @@ GRAM = 5
 # Fingerprints broadcast at once, 8 bytes each.
 BROADCAST_FINGERPRINTS = 1_000_000
 
-WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"  # the commonest letters first: they are tried in this order
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -47,7 +47,9 @@ def _with_fingerprints(df: DataFrame, lengths: list[int]) -> DataFrame:
     """
     df = df.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(F.lower(w))))
     df = df.withColumn("grams", _over_next("hashes", GRAM, F.xxhash64))
-    whole = _over_next("grams", WINDOW - GRAM + 1, F.least)
+    # The least of six neighbours, by way of pairs.
+    df = df.withColumn("pairs", _over_next("grams", 2, F.least))
+    whole = F.transform("pairs", lambda v, i: F.least(v, F.get("pairs", i + 2), F.get("pairs", i + 4)))
     prints = [
         F.struct(F.lit(n).alias("n"), (whole if n == WINDOW else _over_next("hashes", n, F.xxhash64)).alias("hashes"))
         for n in lengths
