@@ -39,6 +39,8 @@ SHINGLES_AT_ONCE = 1 << 17
 BUCKET_LIMIT = 1 << 19
 PAIRS_AT_ONCE = 1 << 20
 FAN_OUT = 8
+# How often crowded buckets are divided: after three times, members agree on 43 of 64 bits.
+DIVISIONS = 3
 
 
 def simhash(text: str, shingle_words: int) -> int:
@@ -194,13 +196,12 @@ def fingerprint_links(fingerprints: DataFrame, distance: int, bucket_limit: int
         "fingerprint", F.explode(F.array(*[F.lit(_signed(m)).cast("long") for m in masks])).alias("mask")
     )
     found = []
-    while True:
+    for division in range(DIVISIONS + 1):
         bucket = [F.col("mask"), F.expr("fingerprint & mask").alias("value")]
         crowded = written(
             rows.groupBy(*bucket).count().where(F.col("count") > bucket_limit).select("mask", "value"), "crowded"
         )
-        deeper = {m: [m | b for b in _blocks(everything & ~m, distance + 1) if b] for m in masks}
-        last = crowded.isEmpty() or all(len(parts) <= distance for parts in deeper.values())
+        last = division == DIVISIONS or crowded.isEmpty()
         keyed = rows.select("fingerprint", *bucket)
         small = keyed if last else keyed.join(crowded, ["mask", "value"], "left_anti")
         found.append(
@@ -211,6 +212,7 @@ def fingerprint_links(fingerprints: DataFrame, distance: int, bucket_limit: int
         )
         if last:
             break
+        deeper = {m: [m | b for b in _blocks(everything & ~m, distance + 1)] for m in masks}
         finer = F.create_map(
             *[x for m, parts in deeper.items() for x in (
                 F.lit(_signed(m)).cast("long"), F.array(*[F.lit(_signed(p)).cast("long") for p in parts]))]
