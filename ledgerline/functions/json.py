@@ -28,22 +28,26 @@ def parse_object(text: Column | str) -> Column:
 
     Null for empty or cut-off text, a code fence, a duplicate key, any other
     JSON value, or anything after the object.  The parser reads one value and
-    ignores what follows it, so the text is wrapped as ``[text,0]``: only a
+    ignores what follows it, so the text is wrapped as ``[text,mark]``: only a
     single value followed by nothing but white space yields a two-element
-    array ending in the sentinel 0.
+    array ending in the mark.  The mark is a hash of the text, so no text can
+    close the array with it itself.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(",0]")))
-    return _object_of(wrapped)
+    return _object_of(_wrapped(_col(text)), _col(text))
 
 
-def _object_of(wrapped: Column) -> Column:
+def _wrapped(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _object_of(wrapped: Column, text: Column) -> Column:
     items = F.try_variant_get(wrapped, "$", "array<variant>")
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    sentinel = F.try_variant_get(wrapped, "$[1]", "variant")
+    mark = F.try_variant_get(wrapped, "$[1]", "variant")
     whole = (
         (F.size(items) == 2)
-        & (F.schema_of_variant(sentinel) == "BIGINT")
-        & (F.try_variant_get(sentinel, "$", "bigint") == 0)
+        & (F.schema_of_variant(mark) == "BIGINT")
+        & (F.try_variant_get(mark, "$", "bigint") == F.xxhash64(text))
         & F.schema_of_variant(first).startswith("OBJECT")
     )
     return F.when(F.coalesce(whole, F.lit(False)), first)
@@ -116,10 +120,8 @@ def with_contract_check(df: DataFrame, text: str, errors: str = "errors") -> Dat
     each field is extracted once; Catalyst keeps expensive expressions from
     being inlined into every use.
     """
-    staged = df.withColumn(
-        "_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(",0]")))
-    )
-    staged = staged.withColumn("_reply", _object_of(F.col("_wrapped"))).drop("_wrapped")
+    staged = df.withColumn("_wrapped", _wrapped(F.col(text)))
+    staged = staged.withColumn("_reply", _object_of(F.col("_wrapped"), F.col(text))).drop("_wrapped")
     staged = staged.withColumns({f"_f_{f}": _field(F.col("_reply"), f) for f in REPLY_FIELDS})
     fields = {f: F.col(f"_f_{f}") for f in REPLY_FIELDS}
     return staged.withColumn(errors, _errors_of(F.col("_reply"), fields)).drop(

@@ -257,9 +257,9 @@ def fn_build_prompt(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fn_parse_result(spark: SparkSession, folder: str) -> DataFrame:
-    """Every reply parsed into the four typed fields, null where a reply lacks one."""
+    """Every reply parsed into the four typed fields; null unless it meets the reply contract."""
     checked = with_contract_check(replies.distinct_replies(read_table(spark, folder, "model_replies")), "raw_response")
-    return checked.select("reply_id", fields_of("_reply").alias("result"))
+    return checked.select("reply_id", F.when(F.size("errors") == 0, fields_of("_reply")).alias("result"))
 
 
 def model_batch_score(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,13 +116,14 @@ def instruments(age: Column, has_children: Column, owns_property: Column, has_bu
 
 def rationale(age: Column, married: Column, has_children: Column, owns_property: Column,
               has_business: Column, level: Column) -> Column:
-    """Two sentences naming the facts behind the urgency and the plan."""
+    """Two sentences naming the facts that decided the urgency, and the plan."""
+    medium = level == URGENCY_LEVELS[1]
     reasons = F.concat_ws(
         ", ",
         F.when(_yes(age >= 65), F.lit("the client is 65 or older")),
         F.when(_yes(has_business), F.lit("the client owns a business")),
-        F.when(_yes(age.between(45, 64)), F.lit("the client is between 45 and 64")),
-        F.when(_yes(married & owns_property), F.lit("the client is married and owns property")),
+        F.when(medium & _yes(age.between(45, 64)), F.lit("the client is between 45 and 64")),
+        F.when(medium & _yes(married & owns_property), F.lit("the client is married and owns property")),
     )
     first = F.concat(
         F.lit("Urgency is "),
@@ -288,24 +289,23 @@ def profile_versions_json(raw: DataFrame) -> DataFrame:
     return cleaned.select("row_number", profile_json().alias("profile_json"))
 
 
-# The fixed instructions sent with every profile.  The allowed instrument names
-# and urgency levels must match the reply contract exactly.
+# The fixed instructions sent with every profile.  The urgency tests are those of
+# `urgency` above, and the names must match the reply contract exactly.
 SYSTEM_MESSAGE = "\n".join(
     [
-        "You advise on estate planning. Read the client profile and recommend the estate-planning",
-        "instruments that fit it, with an urgency level.",
+        "The next message holds one profile of an estate-planning client as JSON; null means unknown.",
         "",
-        "Recommend only instruments from this list, spelled exactly as written:",
-        *[f"- {name}" for name in INSTRUMENTS],
+        "Set urgency_flag to the first of these levels whose test the profile passes:",
+        "1. High: age >= 65, or has_business is true.",
+        "2. Medium: age is from 45 to 64, or marital_status is Married while owns_property is true.",
+        "3. Low: every other profile.",
         "",
-        "Urgency levels:",
-        "- High: age 65 or over, owns a business, has minor children, or several complex assets.",
-        "- Medium: age 45 to 64, married and owning property, or moderate complexity.",
-        "- Low: under 45, single, few assets, a simple profile.",
+        "Fill recommended_instruments with names from this list, copied letter for letter:",
+        *[f"- {name}" for name in INSTRUMENTS],
         "",
-        "Answer with one JSON object and nothing else, with the keys client_name (string),",
-        "recommended_instruments (array of strings), rationale (one to three sentences) and",
-        "urgency_flag (High, Medium or Low).",
+        "Reply with a bare JSON object of four keys: client_name (the profile's name, a string),",
+        "recommended_instruments (an array of strings), rationale (a short explanation, a string) and",
+        "urgency_flag (a string).",
     ]
 )
 USER_PREFIX = "Client profile:\n"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.plans import accounts, deals, intake, kpis, replies, sales
 from ledgerline.schemas import INTAKE_RAW
 from ledgerline.session import work_dir
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, table_stream_path
 
 
 def _deals(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,7 +326,7 @@ def deals_stream_win_rate(spark: SparkSession, folder: str) -> DataFrame:
 
     table, checkpoint = _stream_dirs(spark, "deal-win-rate")
     query = deal_streams.start_win_rate_stream(
-        deal_streams.read_deal_stream(spark, folder, file_glob="deals.parquet"),
+        deal_streams.read_deal_stream(spark, table_stream_path(folder, "deals")),
         table,
         checkpoint,
         trigger={"availableNow": True},
@@ -340,7 +340,7 @@ def intake_new_rows_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     sink, checkpoint = _stream_dirs(spark, "intake-new-rows")
     query = streams.start_new_rows(
-        streams.read_intake_stream(spark, folder, file_glob="intake_raw.parquet"),
+        streams.read_intake_stream(spark, table_stream_path(folder, "intake_raw")),
         sink,
         checkpoint,
         trigger={"availableNow": True},
@@ -354,7 +354,7 @@ def intake_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     changelog, checkpoint = _stream_dirs(spark, "intake-versions")
     query = streams.start_version_dedup(
-        streams.read_intake_stream(spark, folder, file_glob="intake_raw.parquet"),
+        streams.read_intake_stream(spark, table_stream_path(folder, "intake_raw")),
         changelog,
         checkpoint,
         trigger={"availableNow": True},
@@ -368,7 +368,7 @@ def intake_hourly_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
     partials, checkpoint = _stream_dirs(spark, "intake-hourly")
     query = streams.start_hourly_arrivals(
-        streams.read_intake_stream(spark, folder, file_glob="intake_raw.parquet"),
+        streams.read_intake_stream(spark, table_stream_path(folder, "intake_raw")),
         partials,
         checkpoint,
         trigger={"availableNow": True},
@@ -382,7 +382,7 @@ def intake_triage_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     results, checkpoint = _stream_dirs(spark, "intake-triage")
     query = streams.start_triage_stream(
-        streams.read_intake_stream(spark, folder, file_glob="intake_raw.parquet"),
+        streams.read_intake_stream(spark, table_stream_path(folder, "intake_raw")),
         results,
         checkpoint,
         trigger={"availableNow": True},

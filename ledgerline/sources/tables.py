@@ -18,6 +18,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_stream_path(folder: str, name: str) -> str:
+    """The same location as a pattern, which a file stream reads whether it is a file or a folder."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(
     spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None
 ) -> DataFrame:

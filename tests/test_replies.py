@@ -206,7 +206,7 @@ _REPLY = st.fixed_dictionaries(
 def _reply_text(draw):
     obj = {k: v for k, v in draw(_REPLY).items() if v is not _MISSING}
     text = json.dumps(obj, indent=draw(st.sampled_from([None, 2])), ensure_ascii=draw(st.booleans()))
-    twist = draw(st.sampled_from(["none", "none", "none", "cut", "dup", "junk", "space"]))
+    twist = draw(st.sampled_from(["none", "none", "none", "cut", "dup", "junk", "forged", "space"]))
     if twist == "cut" and len(text) > 2:
         text = text[: draw(st.integers(1, len(text) - 1))]
     elif twist == "dup" and obj:
@@ -214,6 +214,8 @@ def _reply_text(draw):
         text = text[:-1] + ("," if len(obj) else "") + json.dumps(key) + ":1}"
     elif twist == "junk":
         text = text + draw(st.sampled_from([" x", "]", ",0", "}", "\n```"]))
+    elif twist == "forged":  # would close an enclosing array by itself
+        text = text + draw(st.sampled_from([",0]", ",0] and more"]))
     elif twist == "space":
         text = "\n  " + text + " \t\n"
     return text

@@ -141,3 +141,12 @@ def test_fresh_checkpoint_keeps_earlier_results(spark, sf001, scratch):
     got = streams.read_triage_results(spark, results)
     want = jobs.intake_triage_batch(spark, sf001)
     assert _rows(got.drop("rationale")) == _rows(want.drop("rationale"))
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, scratch):
+    for name in ("deals", "intake_raw"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(4).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.deals_stream_win_rate, jobs.intake_dedup_stream):
+        as_file, as_folder = job(spark, sf001), job(spark, scratch)
+        assert as_file.count() > 0
+        assert as_folder.exceptAll(as_file).isEmpty() and as_file.exceptAll(as_folder).isEmpty()

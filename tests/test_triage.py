@@ -24,25 +24,49 @@ def _raw(spark, rows):
     return spark.createDataFrame(full, INTAKE_RAW)
 
 
-# Four sample profiles (names made up for the test) with their expected urgency and
-# instrument numbers (1-based, vocabulary order).
-GOLDEN = [
-    ((2, "Client A", "68", "Married", "true", "true", "true"), "High", {1, 2, 4, 5, 6, 7, 8, 9}),
-    ((3, "Client B", "32", "Single", "false", "false", "false"), "Low", {1, 5, 6, 7, 8}),
-    ((4, "Client C", "45", "Divorced", "true", "true", "false"), "Medium", {2, 4, 5, 6, 7, 8, 10}),
-    ((5, "Client D", "55", "Married", "true", "false", "true"), "High", {2, 4, 5, 6, 7, 8, 9}),
+ALWAYS = {
+    "Healthcare Directive (Living Will)",
+    "Durable Power of Attorney (Financial)",
+    "Healthcare Power of Attorney",
+    "Beneficiary Designations Review",
+}
+# Profiles made up for the test, one for each rule that adds an instrument.
+PROFILES = [
+    ((11, "Retired tenant", "71", "Widowed", "no", "no", "no"), "High", {"Last Will and Testament"}),
+    ((12, "Young shop owner", "29", "Single", "no", "no", "yes"), "High",
+     {"Revocable Living Trust", "Pour-Over Will", "Business Succession Plan"}),
+    ((13, "Home and toddler", "38", "Married", "yes", "yes", "no"), "Medium",
+     {"Revocable Living Trust", "Pour-Over Will", "Guardianship Designation"}),
+    ((14, "Tenant with grown children", "60", "Single", "yes", "no", "no"), "Medium", {"Last Will and Testament"}),
+    ((15, "Student", "21", "Single", "no", "no", "no"), "Low", {"Last Will and Testament"}),
 ]
 
 
-def test_recorded_cases(spark):
-    out = intake.triage_batch(_raw(spark, [g[0] for g in GOLDEN])).orderBy("row_number").collect()
-    for row, (_, level, numbers) in zip(out, GOLDEN):
+def test_triage_of_profiles(spark):
+    out = intake.triage_batch(_raw(spark, [p[0] for p in PROFILES])).orderBy("row_number").collect()
+    for row, (_, level, more) in zip(out, PROFILES, strict=True):
         assert row.urgency_flag == level
-        assert set(row.recommended_instruments) == {INSTRUMENTS[i - 1] for i in numbers}
+        assert set(row.recommended_instruments) == ALWAYS | more
         assert row.client_name == row.name
         assert 1 <= len(re.findall(r"[.!?](\s|$)", row.rationale)) <= 3
 
 
+def test_rationale_names_only_the_deciding_rule(spark):
+    row = intake.triage_batch(_raw(spark, [(16, "Owner", "50", "Married", "no", "yes", "yes")])).first()
+    assert row.urgency_flag == "High"
+    assert "owns a business" in row.rationale and "between 45 and 64" not in row.rationale
+
+
+def test_prompts_name_every_choice_and_end_with_the_profile(spark):
+    raw = _raw(spark, [p[0] for p in PROFILES])
+    rows = intake.prompts(intake.profile_versions_json(raw)).collect()
+    assert len(rows) == len(PROFILES) and len({r.system_message for r in rows}) == 1
+    for name in [*INSTRUMENTS, "High", "Medium", "Low", "client_name", "recommended_instruments", "rationale", "urgency_flag"]:
+        assert name in rows[0].system_message
+    prefix = {r.user_message.removesuffix(r.profile_json) for r in rows}
+    assert len(prefix) == 1 and all(r.user_message.endswith(r.profile_json) for r in rows)
+
+
 @pytest.mark.parametrize(
     "age,level", [("44", "Low"), ("45", "Medium"), ("64", "Medium"), ("65", "High"), (None, "Low")]
 )
