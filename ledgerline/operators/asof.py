@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.operators.lookups import broadcast_if_small
 from ledgerline.session import checkpoint_root
 
 
@@ -87,28 +88,28 @@ def latest_at_or_before(
     # inputs are computed once and a lost executor costs no recomputation.
     checkpoint_root(events.sparkSession)
     fine = max(width // HOT_SPLIT, 1)
-    coarse = cand_side.unionByName(event_side).withColumn(
-        "_pos", position
-    ).withColumn("_coarse", F.floor(F.col("_pos") / F.lit(width))).checkpoint()
-    # Slices are numbered in fine units so that a hot slice can be cut finer
-    # while every slice id still grows with time.  Hot slices number at most
-    # rows / hot_slice_rows, which bounds their broadcast.
+    coarse = (
+        cand_side.unionByName(event_side)
+        .withColumn("_pos", position)
+        .withColumn("_offset", F.expr(f"pmod(_pos, {width}L)"))
+        .withColumn("_coarse", F.expr(f"(_pos - _offset) div {width}L"))
+        .checkpoint()
+    )
+    # A slice id is the coarse slice followed by the part within it, so ids
+    # grow with time whether or not a slice is cut finer.  Hot slices number
+    # at most rows / hot_slice_rows; they are broadcast if they prove few.
     hot = (
         coarse.groupBy("_key", "_coarse")
         .count()
         .where(F.col("count") > hot_slice_rows)
         .select("_key", "_coarse", F.lit(True).alias("_hot"))
     )
-    ratio = width // fine
+    parts = -(-width // fine)
+    part = F.when(F.col("_hot"), F.expr(f"_offset div {fine}L")).otherwise(F.lit(0))
     unioned = (
-        coarse.join(F.broadcast(hot), ["_key", "_coarse"], "left")
-        .withColumn(
-            "_slice",
-            F.when(F.col("_hot"), F.floor(F.col("_pos") / F.lit(fine))).otherwise(
-                F.col("_coarse") * F.lit(ratio)
-            ),
-        )
-        .drop("_hot", "_pos", "_coarse")
+        coarse.join(broadcast_if_small(hot), ["_key", "_coarse"], "left")
+        .withColumn("_slice", F.col("_coarse") * F.lit(parts) + part)
+        .drop("_hot", "_pos", "_offset", "_coarse")
     )
 
     # Candidates sort before events of the same instant ("not after"), and

@@ -52,3 +52,21 @@ def test_burst_within_one_slice_is_cut_finer(spark):
     )
     result = {r.event_id: r.match_cand_id for r in got.collect()}
     assert result == _brute(events, cands)
+
+
+def test_finer_cut_of_uneven_slices_keeps_time_order(spark):
+    rng = random.Random(13)
+    # Crowded and quiet slices of one key take turns, and the width is no multiple of the finer one.
+    for origin in (10**15 + 7, -(10**6)):
+        def moment():
+            return origin + 5001 * rng.randrange(0, 12) + (rng.randrange(0, 5001) if rng.random() < 0.5 else 5000)
+
+        cands = [(i, 0, moment() if i % 3 else origin + rng.randrange(0, 5001), 0) for i in range(300)]
+        events = [(i, 0, moment()) for i in range(900)]
+        ev = spark.createDataFrame(events, "event_id long, k long, t long")
+        cd = spark.createDataFrame(cands, "cand_id long, k long, t long, pref int")
+        got = latest_at_or_before(
+            ev, cd, key="k", event_time="t", candidate_time="t", candidate_cols=["cand_id"],
+            prefer=[F.col("pref"), F.col("cand_id")], slice_width=5001, hot_slice_rows=100,
+        )
+        assert {r.event_id: r.match_cand_id for r in got.collect()} == _brute(events, cands)
