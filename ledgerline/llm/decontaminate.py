@@ -83,33 +83,47 @@ def _row_key(id_col: str = "doc_id") -> list[Column]:
     return [F.col(id_col), F.xxhash64("text").alias("text_hash")]
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, broadcast_rows: int = BROADCAST_FINGERPRINTS) -> DataFrame:
-    """Documents that contain benchmark windows.
+def _looked_up(
+    docs: DataFrame, windows: DataFrame, broadcast_rows: int, every_row: bool = False
+) -> DataFrame:
+    """Document windows whose fingerprint the benchmark has: ``start``, ``n`` and the exact ``window``.
 
-    Returns ``doc_id``, ``text_hash``, ``n_hit`` (words inside a window) and
-    ``items`` (sorted ids, as strings, of the items whose windows occur).
+    With ``every_row`` each row of ``docs`` also has one result with ``head``
+    set, which may lack a window, so that ``n_words`` needs no second reading.
     """
-    windows = written(benchmark_windows(benchmark), "benchmark-windows")
-    prints = windows.select("n", "print").distinct()
-    lengths = sorted(r.n for r in windows.select("n").distinct().collect())  # ten at most
+    prints = windows.select("n", "print").distinct().withColumn("known", F.lit(True))
+    lengths = sorted(r.n for r in windows.select("n").distinct().collect()) or [WINDOW]  # ten at most
     parts = max(1, math.ceil(windows.count() / broadcast_rows))
     source = docs.select(*_row_key(), _words("text").alias("words"))
     found = None
-    for part in range(parts if lengths else 0):
+    for part in range(parts):
         wanted = prints if parts == 1 else prints.where(F.pmod("print", F.lit(parts)) == part)
-        hits = (
+        heads = every_row and part == 0
+        first = (F.col("n") == lengths[0]) & (F.coalesce("at", F.lit(0)) == 0) if heads else F.lit(False)
+        rows = (
             _with_fingerprints(source, lengths)
             .select("doc_id", "text_hash", "words", F.explode_outer("prints").alias("p"))
             .select("doc_id", "text_hash", "words", "p.n", F.posexplode_outer("p.hashes").alias("at", "print"))
-            .join(F.broadcast(wanted), ["n", "print"], "left_semi")
+            .join(F.broadcast(wanted), ["n", "print"], "left" if heads else "inner")
+            .withColumn("head", first)
+            .where("known or head")
             .withColumn("start", F.col("at") + 1)
-            .select("doc_id", "text_hash", "start", "n", _window_text("start", "n").alias("window"))
-        )
-        found = hits if found is None else found.union(hits)
-    if found is None:
-        return docs.sparkSession.createDataFrame(
-            [], f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, n_hit long, items array<string>"
+            .select(
+                "doc_id",
+                "text_hash",
+                "head",
+                F.coalesce(F.size("words"), F.lit(0)).cast("long").alias("n_words"),
+                "start",
+                "n",
+                F.when(F.col("known"), _window_text("start", "n")).alias("window"),
+            )
         )
+        found = rows if found is None else found.union(rows)
+    return found
+
+
+def _hits(found: DataFrame, windows: DataFrame) -> DataFrame:
+    """Words covered and items met per document, of the windows that agree word by word."""
     exact = found.join(windows.select("n", "window", "items"), ["n", "window"])
     span = F.struct("start", (F.col("start") + F.col("n")).alias("end"))
     spans = F.array_sort(F.collect_set(span))
@@ -127,19 +141,28 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, broadcast_rows: int =
     )
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, broadcast_rows: int = BROADCAST_FINGERPRINTS) -> DataFrame:
+    """Documents that contain benchmark windows.
+
+    Returns ``doc_id``, ``text_hash``, ``n_hit`` (words inside a window) and
+    ``items`` (sorted ids, as strings, of the items whose windows occur).
+    """
+    windows = written(benchmark_windows(benchmark), "benchmark-windows")
+    return _hits(_looked_up(docs, windows, broadcast_rows), windows)
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame, broadcast_rows: int = BROADCAST_FINGERPRINTS) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` and ``items``.
 
     A null or empty text has no words and no hits; an empty benchmark hits nothing.
     """
-    hits = benchmark_hits(docs, benchmark).select(
+    windows = written(benchmark_windows(benchmark), "benchmark-windows")
+    found = written(_looked_up(docs, windows, broadcast_rows, every_row=True), "benchmark-lookups")
+    hits = _hits(found.where("window is not null"), windows).select(
         F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), "n_hit", "items"
     )
-    counted = docs.select(
-        *_row_key(), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words")
-    )
     same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash"))
-    return counted.join(hits, same, "left").select(
+    return found.where("head").join(hits, same, "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
