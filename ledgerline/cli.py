@@ -4,7 +4,9 @@
     spark-submit --py-files ledgerline.zip -m ledgerline ...
 
 ``JOB`` is any function name of :mod:`ledgerline.plans.jobs`; ``--list``
-prints them.  The output folder is replaced.
+prints them.  The output folder is replaced.  With ``--keep FOLDER`` streams,
+the results table, the evidence log, catch-up and scoring go on from their last
+run with the same folder.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables", nargs="?", help="folder holding NAME.parquet tables")
     parser.add_argument("output", nargs="?", help="folder to write the result to")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--keep", default=None, help="lasting folder from which the job's next run goes on")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -39,11 +42,14 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("JOB, TABLE_FOLDER and OUTPUT_FOLDER are required")
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}; see --list")
+    job = getattr(jobs, args.job)
+    if args.keep and "keep" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps nothing between runs")
 
     from ledgerline.session import build_session
 
     spark = build_session(app_name=f"ledgerline-{args.job}", master=args.master)
-    result = getattr(jobs, args.job)(spark, args.tables)
+    result = job(spark, args.tables, **({"keep": args.keep} if args.keep else {}))
     result.write.mode("overwrite").parquet(args.output)
     return 0
 

@@ -166,11 +166,10 @@ def sort_by_domain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_intake_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    """The poll and the schedule feed merged into one cleaning step, duplicates kept."""
+    """The poll and all other feeds merged into one cleaning step, duplicates kept."""
     raw = read_table(spark, folder, "intake_raw")
-    polled = raw.where(F.col("feed") == intake.FEED_POLL)
-    scheduled = raw.where(F.col("feed") == intake.FEED_SCHEDULE)
-    return intake.clean_intake(polled.unionByName(scheduled, allowMissingColumns=True))
+    polled = F.coalesce(F.col("feed") == intake.FEED_POLL, F.lit(False))
+    return intake.clean_intake(raw.where(polled).unionByName(raw.where(~polled), allowMissingColumns=True))
 
 
 def fn_normalize_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,13 +212,7 @@ def fn_round_half_even(spark: SparkSession, folder: str) -> DataFrame:
 
 def fn_format_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's text labels."""
-    facts = kpis.deal_facts(_deals(spark, folder))
-    return kpis.chart_labels(
-        kpis.days_to_close(facts, read_table(spark, folder, "products")),
-        kpis.monthly_win_rate(facts),
-        kpis.monthly_revenue(facts),
-        kpis.stage_volume(facts),
-    )
+    return kpis.summary_labels(_deals(spark, folder), read_table(spark, folder, "products"))
 
 
 def fn_coerce_boolean(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,11 +117,11 @@ def instruments(age: Column, has_children: Column, owns_property: Column, has_bu
 def rationale(age: Column, married: Column, has_children: Column, owns_property: Column,
               has_business: Column, level: Column) -> Column:
     """Two sentences naming the facts that decided the urgency, and the plan."""
-    medium = level == URGENCY_LEVELS[1]
+    high, medium = level == URGENCY_LEVELS[0], level == URGENCY_LEVELS[1]
     reasons = F.concat_ws(
         ", ",
-        F.when(_yes(age >= 65), F.lit("the client is 65 or older")),
-        F.when(_yes(has_business), F.lit("the client owns a business")),
+        F.when(high & _yes(age >= 65), F.lit("the client is 65 or older")),
+        F.when(high & _yes(has_business), F.lit("the client owns a business")),
         F.when(medium & _yes(age.between(45, 64)), F.lit("the client is between 45 and 64")),
         F.when(medium & _yes(married & owns_property), F.lit("the client is married and owns property")),
     )

@@ -3,23 +3,31 @@
 Each reads the Parquet tables it needs with their declared schemas, runs the
 job and returns the result as a DataFrame.  Jobs that publish tables write
 them under a fresh folder inside the shared checkpoint folder and return what
-they wrote.
+they wrote.  Those that can go on from their last run take ``keep``, a lasting
+folder for their tables and checkpoints.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import accounts, deals, intake, kpis, replies, sales
 from ledgerline.schemas import INTAKE_RAW
 from ledgerline.session import work_dir
-from ledgerline.sources.tables import read_table, table_stream_path
+from ledgerline.sources.tables import read_existing, read_table, table_stream_path
 
 
 def _deals(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "deals")
 
 
+def _place(spark: SparkSession, name: str, keep: str | None) -> str:
+    """Where a job writes: its own folder inside ``keep``, or a fresh one."""
+    return f"{keep.rstrip('/')}/{name}" if keep else work_dir(spark, name)
+
+
 def kpi_stage_volume(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.stage_volume(kpis.deal_facts(_deals(spark, folder)))
 
@@ -49,13 +57,7 @@ def kpi_deal_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_chart_labels(spark: SparkSession, folder: str) -> DataFrame:
-    facts = kpis.deal_facts(_deals(spark, folder))
-    return kpis.chart_labels(
-        kpis.days_to_close(facts, read_table(spark, folder, "products")),
-        kpis.monthly_win_rate(facts),
-        kpis.monthly_revenue(facts),
-        kpis.stage_volume(facts),
-    )
+    return kpis.summary_labels(_deals(spark, folder), read_table(spark, folder, "products"))
 
 
 def revenue_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,8 +226,25 @@ def intake_triage_batch(spark: SparkSession, folder: str) -> DataFrame:
     return intake.triage_batch(_intake(spark, folder))
 
 
-def intake_catch_up(spark: SparkSession, folder: str) -> DataFrame:
-    return intake.catch_up(_intake(spark, folder))
+def intake_catch_up(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
+    """Versions that only the periodic re-read delivered, triaged.
+
+    With ``keep``, versions that earlier runs of this job or of the triage
+    stream stored there are left out, and this run's are stored.
+    """
+    table = _place(spark, "catch-up", keep)
+    triaged = None
+    for stored in (table, f"{keep}/intake-triage/output") if keep else ():
+        rows = read_existing(spark, stored)
+        if rows is not None:
+            keys = rows.select(*intake.VERSION_KEY)
+            triaged = keys if triaged is None else triaged.unionByName(keys)
+    fresh = intake.catch_up(_intake(spark, folder), triaged)
+    if not keep:
+        return fresh
+    target = f"{table}/run={uuid.uuid4().hex}"
+    fresh.write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def intake_edit_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,10 +263,13 @@ def triage_prompt_build(spark: SparkSession, folder: str) -> DataFrame:
     return intake.prompts(intake.profile_versions_json(_intake(spark, folder)))
 
 
-def triage_results_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def triage_results_upsert(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
     from ledgerline.plans.results import upsert_results
 
-    return upsert_results(intake.current_results(_intake(spark, folder)), work_dir(spark, "results"))
+    raw = _intake(spark, folder)
+    return upsert_results(
+        intake.current_results(raw), _place(spark, "results", keep), intake.clean_intake(raw) if keep else None
+    )
 
 
 def urgency_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,9 +312,9 @@ def reply_latency_stats(spark: SparkSession, folder: str) -> DataFrame:
     return replies.latency_stats(_replies(spark, folder))
 
 
-def triage_evidence_log(spark: SparkSession, folder: str) -> DataFrame:
+def triage_evidence_log(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
     return replies.append_evidence(
-        _intake(spark, folder), _replies(spark, folder), work_dir(spark, "evidence") + "/log"
+        _intake(spark, folder), _replies(spark, folder), _place(spark, "evidence", keep) + "/log"
     )
 
 
@@ -316,15 +338,15 @@ def repeat_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return replies.repeat_scoring(_intake(spark, folder), _replies(spark, folder))
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = work_dir(spark, name)
+def _stream_dirs(spark: SparkSession, name: str, keep: str | None) -> tuple[str, str]:
+    base = _place(spark, name, keep)
     return f"{base}/output", f"{base}/checkpoint"
 
 
-def deals_stream_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+def deals_stream_win_rate(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
     from ledgerline.streaming import deals as deal_streams
 
-    table, checkpoint = _stream_dirs(spark, "deal-win-rate")
+    table, checkpoint = _stream_dirs(spark, "deal-win-rate", keep)
     query = deal_streams.start_win_rate_stream(
         deal_streams.read_deal_stream(spark, table_stream_path(folder, "deals")),
         table,
@@ -335,10 +357,10 @@ def deals_stream_win_rate(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def intake_new_rows_stream(spark: SparkSession, folder: str) -> DataFrame:
+def intake_new_rows_stream(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
     from ledgerline.streaming import intake as streams
 
-    sink, checkpoint = _stream_dirs(spark, "intake-new-rows")
+    sink, checkpoint = _stream_dirs(spark, "intake-new-rows", keep)
     query = streams.start_new_rows(
         streams.read_intake_stream(spark, table_stream_path(folder, "intake_raw")),
         sink,
@@ -349,10 +371,10 @@ def intake_new_rows_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(INTAKE_RAW).parquet(sink)
 
 
-def intake_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
+def intake_dedup_stream(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
     from ledgerline.streaming import intake as streams
 
-    changelog, checkpoint = _stream_dirs(spark, "intake-versions")
+    changelog, checkpoint = _stream_dirs(spark, "intake-versions", keep)
     query = streams.start_version_dedup(
         streams.read_intake_stream(spark, table_stream_path(folder, "intake_raw")),
         changelog,
@@ -363,10 +385,10 @@ def intake_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_versions(spark, changelog)
 
 
-def intake_hourly_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def intake_hourly_arrivals(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
     from ledgerline.streaming import intake as streams
 
-    partials, checkpoint = _stream_dirs(spark, "intake-hourly")
+    partials, checkpoint = _stream_dirs(spark, "intake-hourly", keep)
     query = streams.start_hourly_arrivals(
         streams.read_intake_stream(spark, table_stream_path(folder, "intake_raw")),
         partials,
@@ -377,10 +399,10 @@ def intake_hourly_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_hourly_arrivals(spark, partials)
 
 
-def intake_triage_stream(spark: SparkSession, folder: str) -> DataFrame:
+def intake_triage_stream(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
     from ledgerline.streaming import intake as streams
 
-    results, checkpoint = _stream_dirs(spark, "intake-triage")
+    results, checkpoint = _stream_dirs(spark, "intake-triage", keep)
     query = streams.start_triage_stream(
         streams.read_intake_stream(spark, table_stream_path(folder, "intake_raw")),
         results,
@@ -391,18 +413,10 @@ def intake_triage_stream(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_triage_results(spark, results)
 
 
-def model_repair_retry(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every version, then repair each failing reply once; one row per version."""
-    from ledgerline.plans import scoring
-
-    return scoring.triage_with_model(
-        _intake(spark, folder), scoring.offline_scorer, work_dir(spark, "repair")
-    ).select("row_number", "profile_json", "status", "attempts")
-
-
-def intake_triage_scored(spark: SparkSession, folder: str) -> DataFrame:
+def intake_triage_scored(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
+    """Every version triaged by the offline stand-in model; with ``keep`` only new ones are sent to it."""
     from ledgerline.plans import scoring
 
     return scoring.triage_with_model(
-        _intake(spark, folder), scoring.offline_scorer, work_dir(spark, "scored")
+        _intake(spark, folder), scoring.offline_scorer, _place(spark, "scored", keep)
     )

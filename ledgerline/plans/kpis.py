@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import days_between, month_bucket, percent, product_key, round1
 from ledgerline.operators.lookups import broadcast_if_small, reindex_domain
 from ledgerline.schemas import LOST, STAGES, WON
+from ledgerline.session import checkpoint_root
 from ledgerline.sources.sinks import write_table
 
 FACT_DIMS = ["deal_stage", "close_month", "sales_agent", "product_key"]
@@ -240,6 +241,19 @@ def chart_labels(
     return day_labels.unionByName(avg_label).unionByName(revenue_labels).unionByName(stage_labels)
 
 
+def summary_labels(deals: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`chart_labels` from one scan of the deals; their small summary is checkpointed."""
+    checkpoint_root(deals.sparkSession)
+    summary = summarize_deals(deals).checkpoint()
+    months = summary_part(summary, MONTH_SET)
+    return chart_labels(
+        days_to_close(summary_part(summary, PRODUCT_SET), products),
+        monthly_win_rate(months),
+        monthly_revenue(months),
+        stage_volume(summary_part(summary, STAGE_SET)),
+    )
+
+
 def published_metrics(
     stages: DataFrame,
     win_rate: DataFrame,

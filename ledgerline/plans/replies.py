@@ -18,6 +18,7 @@ from ledgerline.functions.json import fields_of, profile_json, with_contract_che
 from ledgerline.operators.asof import latest_at_or_before
 from ledgerline.plans import intake
 from ledgerline.schemas import INSTRUMENTS, REPLY_FIELDS, VERSION_KEY
+from ledgerline.sources.tables import read_existing
 
 STATUS_OK = "ok"
 STATUS_FAILED = "failed"
@@ -29,19 +30,24 @@ def distinct_replies(replies: DataFrame) -> DataFrame:
 
 
 def check_replies(replies: DataFrame) -> DataFrame:
-    """Every distinct reply with ``valid`` and ``errors`` from the output contract."""
-    return with_contract_check(distinct_replies(replies), "raw_response").withColumn(
-        "valid", F.size("errors") == 0
-    )
+    """Every reply row with ``valid`` and ``errors`` from the output contract.
+
+    Repeated rows stay: callers drop them once only the few columns they need
+    are left, so that reply texts are never shuffled.
+    """
+    return with_contract_check(replies, "raw_response").withColumn("valid", F.size("errors") == 0)
 
 
 def contract_check(replies: DataFrame) -> DataFrame:
-    return check_replies(replies).select("reply_id", "request_id", "attempt", "valid", "errors")
+    """Whether each distinct reply meets the output contract, and what breaks it."""
+    return distinct_replies(
+        check_replies(replies).select("reply_id", "request_id", "attempt", "valid", "errors")
+    )
 
 
 def parse_valid(replies: DataFrame) -> DataFrame:
     """Typed fields of the replies that meet the contract; others are absent."""
-    return (
+    return distinct_replies(
         check_replies(replies)
         .where("valid")
         .select("reply_id", fields_of("_reply").alias("r"))
@@ -60,9 +66,12 @@ def vocabulary_check(replies: DataFrame) -> DataFrame:
     )
 
 
-def resolve_requests(checked: DataFrame) -> DataFrame:
+def resolve_requests(checked: DataFrame, answer_fields: list[str] = REPLY_FIELDS) -> DataFrame:
     """Per request, the accepted answer after repairs, or status failed.
 
+    Only ``answer_fields`` of the answer are carried along.  Repeated reply
+    rows change nothing here.
+
     The accepted reply is the valid one with the smallest attempt, then the
     earliest reply, then the smallest reply_id; its parsed fields ride along in
     the same ``min`` so no second pass or join is needed.  row_number and
@@ -76,7 +85,7 @@ def resolve_requests(checked: DataFrame) -> DataFrame:
                 F.col("attempt"),
                 F.col("replied_at"),
                 F.col("reply_id"),
-                *[fields[f].alias(f) for f in REPLY_FIELDS],
+                *[fields[f].alias(f) for f in answer_fields],
             ),
         )
     )
@@ -98,7 +107,7 @@ def resolve_requests(checked: DataFrame) -> DataFrame:
             .alias("status"),
             F.col("_acc.attempt").alias("accepted_attempt"),
             F.col("_acc.reply_id").alias("accepted_reply_id"),
-            *[F.col(f"_acc.{f}").alias(f) for f in REPLY_FIELDS],
+            *[F.col(f"_acc.{f}").alias(f) for f in answer_fields],
             F.col("_head.requested_at").alias("requested_at"),
             F.col("_acc.replied_at").alias("accepted_replied_at"),
         )
@@ -121,9 +130,9 @@ def repair_resolution(replies: DataFrame, out_dir: str | None = None) -> DataFra
     """Resolve every request; failed requests are kept with status failed.
 
     With ``out_dir`` the checked replies are first written there, so each
-    reply is recorded once before any resolution reads it.
+    reply is recorded before any resolution reads it.
     """
-    checked = check_replies(replies)
+    checked = check_replies(replies).drop("raw_response")
     if out_dir is not None:
         checked.write.mode("overwrite").parquet(f"{out_dir}/checked_replies")
         checked = replies.sparkSession.read.parquet(f"{out_dir}/checked_replies")
@@ -133,9 +142,10 @@ def repair_resolution(replies: DataFrame, out_dir: str | None = None) -> DataFra
 def failure_report(replies: DataFrame) -> DataFrame:
     """Share of replies per model and attempt by outcome: valid or the first error."""
     outcome = F.when(F.col("valid"), F.lit("valid")).otherwise(F.element_at("errors", 1))
+    outcomes = check_replies(replies).select("reply_id", "model", "attempt", outcome.alias("outcome"))
     counts = (
-        check_replies(replies)
-        .groupBy("model", "attempt", outcome.alias("outcome"))
+        distinct_replies(outcomes)
+        .groupBy("model", "attempt", "outcome")
         .agg(F.count("*").alias("replies"))
     )
     per_call = Window.partitionBy("model", "attempt")
@@ -151,7 +161,7 @@ def latency_stats(replies: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """
     latency = millis_between("requested_at", "replied_at")
     return (
-        distinct_replies(replies)
+        distinct_replies(replies.select("reply_id", "model", "requested_at", "replied_at"))
         .select("model", utc_day("replied_at").alias("reply_day"), latency.alias("ms"))
         .groupBy("model", "reply_day")
         .agg(
@@ -175,13 +185,17 @@ def _deliveries(raw: DataFrame) -> DataFrame:
     return intake.clean_intake(raw).withColumn("profile_json", profile_json())
 
 
-def scored_deliveries(requests: DataFrame, raw: DataFrame) -> DataFrame:
+def scored_deliveries(
+    requests: DataFrame,
+    raw: DataFrame,
+    delivery_cols: tuple[str, ...] = ("feed", "profile_json", *VERSION_KEY[1:]),
+) -> DataFrame:
     """Attach to each request the delivery it scored, by an as-of match on the sheet row.
 
-    ``requests`` needs row_number and requested_at.  The match adds
-    ``match_delivered_at``, ``match_profile_json``, ``match_feed`` and the
-    cleaned profile fields with the ``match_`` prefix; all null when the row
-    had no delivery before the request.
+    ``requests`` needs row_number and requested_at.  The match adds the
+    delivery's time and ``delivery_cols`` with the ``match_`` prefix; all null
+    when the row had no delivery before the request.  The match stores and
+    sorts what it is given, so pass only columns that are needed later.
     """
     deliveries = _deliveries(raw)
     return latest_at_or_before(
@@ -190,38 +204,39 @@ def scored_deliveries(requests: DataFrame, raw: DataFrame) -> DataFrame:
         key="row_number",
         event_time="requested_at",
         candidate_time="delivered_at",
-        candidate_cols=["feed", "profile_json", *VERSION_KEY[1:]],
+        candidate_cols=list(delivery_cols),
         prefer=[intake.feed_rank(), F.col("profile_json")],
     )
 
 
-def evidence_log(raw: DataFrame, replies: DataFrame) -> DataFrame:
-    """Per reply: the profile it scored, the raw answer and whether it met the contract."""
-    checked = check_replies(replies)
-    first_request = checked.groupBy("request_id").agg(
-        F.min("requested_at").alias("_request_at")
-    )
-    per_reply = checked.join(first_request, "request_id").select(
-        "reply_id",
-        "request_id",
-        "row_number",
-        "attempt",
-        "model",
-        "requested_at",
-        "raw_response",
-        F.col("valid").alias("contract_ok"),
-        F.col("_request_at"),
+def evidence_log(raw: DataFrame, replies: DataFrame, logged: DataFrame | None = None) -> DataFrame:
+    """Per reply: the profile it scored, the raw answer and whether it met the contract.
+
+    Replies whose ``reply_id`` is in ``logged`` are left out before anything is
+    checked or matched; they still count for when their request was first made.
+    Profiles are matched for (sheet row, time of first request) alone.
+    """
+    first_request = replies.groupBy("request_id").agg(F.min("requested_at").alias("_request_at"))
+    if logged is not None:
+        replies = replies.join(logged.select("reply_id"), "reply_id", "left_anti")
+    fresh = distinct_replies(replies).join(first_request, "request_id")
+    calls = (
+        replies.select("request_id", "row_number")
+        .join(first_request, "request_id")
+        .select(F.col("row_number").alias("_row"), F.col("_request_at").alias("_at"))
+        .distinct()
     )
-    matched = latest_at_or_before(
-        per_reply,
-        _deliveries(raw),
-        key="row_number",
-        event_time="_request_at",
+    scored = latest_at_or_before(
+        calls,
+        _deliveries(raw).withColumnRenamed("row_number", "_row"),
+        key="_row",
+        event_time="_at",
         candidate_time="delivered_at",
         candidate_cols=["profile_json"],
         prefer=[intake.feed_rank(), F.col("profile_json")],
     )
-    return matched.select(
+    same_call = (F.col("row_number") == F.col("_row")) & (F.col("_request_at") == F.col("_at"))
+    return with_contract_check(fresh, "raw_response").join(scored, same_call, "left").select(
         "reply_id",
         "request_id",
         "row_number",
@@ -231,7 +246,7 @@ def evidence_log(raw: DataFrame, replies: DataFrame) -> DataFrame:
         F.col("match_delivered_at").alias("delivered_at"),
         F.col("match_profile_json").alias("profile_json"),
         "raw_response",
-        "contract_ok",
+        (F.size("errors") == 0).alias("contract_ok"),
     )
 
 
@@ -252,41 +267,37 @@ EVIDENCE_COLUMNS = [
 def append_evidence(raw: DataFrame, replies: DataFrame, log_path: str) -> DataFrame:
     """Append replies not yet in the log at ``log_path``; earlier files are never rewritten."""
     spark = replies.sparkSession
-    fresh = evidence_log(raw, replies)
-    try:
-        existing = spark.read.parquet(log_path).select("reply_id")
-        fresh = fresh.join(existing, "reply_id", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    fresh.write.mode("append").parquet(log_path)
+    evidence_log(raw, replies, read_existing(spark, log_path)).write.mode("append").parquet(log_path)
     return spark.read.parquet(log_path).select(*EVIDENCE_COLUMNS)
 
 
-def _accepted_with_delivery(raw: DataFrame, replies: DataFrame) -> DataFrame:
-    resolved = resolve_requests(check_replies(replies)).where(F.col("status") == STATUS_OK)
-    return scored_deliveries(resolved, raw).where(F.col("match_delivered_at").isNotNull())
+def _accepted_with_delivery(
+    raw: DataFrame, replies: DataFrame, answer_fields: list[str], delivery_cols: tuple[str, ...]
+) -> DataFrame:
+    resolved = (
+        resolve_requests(check_replies(replies), answer_fields)
+        .where(F.col("status") == STATUS_OK)
+        .select("row_number", "model", "requested_at", "accepted_replied_at", *answer_fields)
+    )
+    return scored_deliveries(resolved, raw, delivery_cols).where(F.col("match_delivered_at").isNotNull())
+
+
+# What the comparison with the rules needs of an answer.
+RULED_FIELDS = ["client_name", "recommended_instruments", "urgency_flag"]
 
 
 def _ruled_answers(raw: DataFrame, replies: DataFrame) -> DataFrame:
     """Accepted answers beside the rule triage of the profile each one scored."""
-    matched = _accepted_with_delivery(raw, replies)
-    profile = matched.select(
-        "*",
-        *[F.col(f"match_{c}").alias(f"_p_{c}") for c in VERSION_KEY[1:]],
-    )
+    matched = _accepted_with_delivery(raw, replies, RULED_FIELDS, tuple(VERSION_KEY[1:]))
     return intake.triage(
-        profile.select(
+        matched.select(
             "model",
-            "urgency_flag",
-            "recommended_instruments",
-            "client_name",
+            F.col("urgency_flag").alias("model_urgency"),
+            F.col("recommended_instruments").alias("model_instruments"),
+            F.col("client_name").alias("model_client_name"),
             "accepted_replied_at",
-            *[F.col(f"_p_{c}").alias(c) for c in VERSION_KEY[1:]],
+            *[F.col(f"match_{c}").alias(c) for c in VERSION_KEY[1:]],
         )
-        .withColumnRenamed("urgency_flag", "model_urgency")
-        .withColumnRenamed("recommended_instruments", "model_instruments")
-        .withColumnRenamed("client_name", "model_client_name")
     )
 
 
@@ -310,7 +321,7 @@ def agreement(raw: DataFrame, replies: DataFrame) -> DataFrame:
 
 def turnaround(raw: DataFrame, replies: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Daily time from a profile's delivery to its accepted answer, per model."""
-    matched = _accepted_with_delivery(raw, replies)
+    matched = _accepted_with_delivery(raw, replies, [], ())
     ms = millis_between("match_delivered_at", "accepted_replied_at")
     return (
         matched.select("model", utc_day("match_delivered_at").alias("day"), ms.alias("ms"))
@@ -334,7 +345,7 @@ def turnaround(raw: DataFrame, replies: DataFrame, accuracy: int = 10_000) -> Da
 def _scored_versions(raw: DataFrame, replies: DataFrame) -> DataFrame:
     """Per request, the version it scored (row_number, profile_json), when there is one."""
     per_request = (
-        distinct_replies(replies)
+        distinct_replies(replies.select("reply_id", "request_id", "row_number", "requested_at"))
         .groupBy("request_id")
         .agg(
             F.min(F.struct("requested_at", "reply_id", "row_number")).alias("_h"),
@@ -351,7 +362,7 @@ def _scored_versions(raw: DataFrame, replies: DataFrame) -> DataFrame:
             "last_requested_at",
         )
     )
-    return scored_deliveries(per_request, raw).where(F.col("match_profile_json").isNotNull())
+    return scored_deliveries(per_request, raw, ("profile_json",)).where(F.col("match_profile_json").isNotNull())
 
 
 def unscored_versions(raw: DataFrame, replies: DataFrame) -> DataFrame:

@@ -10,11 +10,13 @@ in place.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.plans import intake
-from ledgerline.schemas import TRIAGE_RESULT
+from ledgerline.schemas import TRIAGE_RESULT, VERSION_KEY
 from ledgerline.sources.sinks import write_json_lines, write_table
+from ledgerline.sources.tables import read_existing
 
 _GEN = "generation="
 
@@ -43,17 +45,36 @@ def read_results(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(f"{table}/{_GEN}{gens[-1]:06d}")
 
 
-def upsert_results(incoming: DataFrame, table: str) -> DataFrame:
+def upsert_results(incoming: DataFrame, table: str, versions: DataFrame | None = None) -> DataFrame:
     """Merge current results into the table keyed by row_number and return the new state.
 
     A newer version replaces the stored result; merging the same input again
-    writes an identical generation.
+    writes an identical generation.  ``versions`` (the version key of every
+    delivery in this run) is kept beside each generation, so that the
+    ``versions`` column counts the distinct ones of all runs.
     """
     spark = incoming.sparkSession
     gens = _generations(spark, table)
     existing = read_results(spark, table)
     merged = intake.merge_results(existing, incoming)
-    target = f"{table}/{_GEN}{(gens[-1] + 1 if gens else 1):06d}"
+    name = f"{_GEN}{(gens[-1] + 1 if gens else 1):06d}"
+    if versions is not None:
+        seen = versions.select(*VERSION_KEY)
+        if gens:
+            before = read_existing(spark, f"{table}/versions/{_GEN}{gens[-1]:06d}")
+            seen = seen if before is None else seen.unionByName(before)
+        write_table(seen.distinct(), f"{table}/versions/{name}")
+        counts = (
+            spark.read.parquet(f"{table}/versions/{name}")
+            .groupBy(F.col("row_number").alias("_row"))
+            .agg(F.count("*").alias("_versions"))
+        )
+        merged = (
+            merged.join(counts, F.col("row_number").eqNullSafe(F.col("_row")), "left")
+            .withColumn("versions", F.coalesce("_versions", "versions"))
+            .drop("_row", "_versions")
+        )
+    target = f"{table}/{name}"
     write_table(merged, target)
     return spark.read.parquet(target).select(*intake.RESULT_COLUMNS)
 

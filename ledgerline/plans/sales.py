@@ -490,23 +490,24 @@ def engage_cohort_funnel(deals: DataFrame, days: list[int] = FUNNEL_DAYS) -> Dat
 def agent_tenure_win_rate(deals: DataFrame) -> DataFrame:
     """Win rate by agent tenure: calendar months from an agent's first engaged deal.
 
-    Each agent's first engage month is found with one aggregation and joined
-    back (one row per agent, size-checked for broadcast); closed deals are then
-    counted per tenure month across all agents.
+    Deals are counted per agent and engage month in one pass.  An agent's
+    first month is then the least of those few rows, and each row is one
+    agent's share of its tenure month.
     """
-    engaged = deals.where(F.col("sales_agent").isNotNull() & F.col("engage_date").isNotNull())
-    first = engaged.groupBy("sales_agent").agg(
-        F.trunc(F.min("engage_date"), "month").alias("_first_month")
+    monthly = (
+        deals.where(F.col("sales_agent").isNotNull() & F.col("engage_date").isNotNull())
+        .groupBy("sales_agent", F.trunc("engage_date", "month").alias("month"))
+        .agg(F.count_if(is_closed()).alias("closed"), F.count_if(is_won()).alias("wins"))
     )
-    tenure = F.months_between(F.trunc("engage_date", "month"), F.col("_first_month")).cast("int")
+    first_month = F.min("month").over(Window.partitionBy("sales_agent"))
     return (
-        engaged.where(is_closed())
-        .join(broadcast_if_small(first), "sales_agent")
-        .groupBy(tenure.alias("tenure_month"))
+        monthly.withColumn("tenure_month", F.months_between("month", first_month).cast("int"))
+        .where("closed > 0")
+        .groupBy("tenure_month")
         .agg(
-            F.countDistinct("sales_agent").alias("agents"),
-            F.count("*").alias("closed"),
-            F.count_if(is_won()).alias("wins"),
+            F.count("*").alias("agents"),
+            F.sum("closed").cast("long").alias("closed"),
+            F.sum("wins").cast("long").alias("wins"),
         )
         .withColumn("win_rate", round1(percent("wins", "closed")))
     )

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from ledgerline.functions.json import fields_of, with_contract_check
 from ledgerline.plans import intake
 from ledgerline.schemas import INSTRUMENTS, REPLY_FIELDS
+from ledgerline.sources.tables import read_existing
 
 Scorer = Callable[[pd.DataFrame], pd.Series]
 ScorerFactory = Callable[[], Scorer]
@@ -82,31 +83,57 @@ def repair_prompts(failed: DataFrame) -> DataFrame:
     )
 
 
-def _write_read(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+REPLIES = T.StructType(
+    [
+        T.StructField("row_number", T.LongType()),
+        T.StructField("profile_json", T.StringType()),
+        T.StructField("system_message", T.StringType()),
+        T.StructField("user_message", T.StringType()),
+        T.StructField("raw_response", T.StringType()),
+        T.StructField("attempt", T.IntegerType()),
+    ]
+)
+
+
+def _answered(
+    prompts: DataFrame, scorer_factory: ScorerFactory, attempt: int, out_dir: str, batch_size: int | None
+) -> DataFrame:
+    """All replies of one attempt, after asking for those that ``out_dir`` does not hold yet."""
+    spark = prompts.sparkSession
+    path = f"{out_dir.rstrip('/')}/attempt={attempt}"
+    known = read_existing(spark, path, REPLIES)
+    if known is not None:
+        prompts = prompts.join(known.select("profile_json"), "profile_json", "left_anti")
+    score_prompts(prompts, scorer_factory, attempt, batch_size).write.mode("append").parquet(path)
+    return spark.read.schema(REPLIES).parquet(path)
 
 
 def triage_with_model(
     raw: DataFrame, scorer_factory: ScorerFactory, out_dir: str, batch_size: int | None = None
 ) -> DataFrame:
-    """Score every profile version, repair failing replies once and check vocabulary.
+    """:func:`score_versions` of every profile version among raw deliveries."""
+    return score_versions(intake.profile_versions_json(raw), scorer_factory, out_dir, batch_size)
+
+
+def score_versions(
+    versions: DataFrame, scorer_factory: ScorerFactory, out_dir: str, batch_size: int | None = None
+) -> DataFrame:
+    """Score profile versions, repair failing replies once and check vocabulary.
+
+    ``versions`` has row_number and profile_json.  The prompts and raw replies
+    of each attempt are appended to ``out_dir`` as the evidence of what the
+    model was asked and answered.  Every reply is paid for, so a version that
+    was answered there is not sent again, neither by a later run over the same
+    folder nor by the repetition of a failed one.
 
-    Returns one row per version: row_number, profile_json, status, attempts,
-    the accepted fields, and ``unknown_terms`` (names outside the ten allowed).
-    The prompts and raw replies of each attempt stay under ``out_dir`` as the
-    evidence of what the model was asked and answered.
+    Returns one row per version that ``out_dir`` holds: row_number,
+    profile_json, status, attempts, the accepted fields, and
+    ``unknown_terms`` (names outside the ten allowed).
     """
-    prompts = intake.prompts(intake.profile_versions_json(raw))
-    first = _write_read(
-        score_prompts(prompts, scorer_factory, 1, batch_size), f"{out_dir}/attempt=1"
-    )
+    first = _answered(intake.prompts(versions), scorer_factory, 1, out_dir, batch_size)
     checked_first = with_contract_check(first, "raw_response")
     failed = checked_first.where(F.size("errors") > 0)
-    second = _write_read(
-        score_prompts(repair_prompts(failed), scorer_factory, 2, batch_size),
-        f"{out_dir}/attempt=2",
-    )
+    second = _answered(repair_prompts(failed), scorer_factory, 2, out_dir, batch_size)
     checked = checked_first.unionByName(with_contract_check(second, "raw_response"))
 
     valid = F.size("errors") == 0

@@ -7,6 +7,7 @@ column pruning and filter pushdown.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -34,15 +35,32 @@ def read_table(
     return reader.parquet(table_path(folder, name))
 
 
+def read_existing(
+    spark: SparkSession, path: str, schema: T.StructType | None = None
+) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType | None = None,
     date_cols: tuple[str, ...] = (),
     null_values: tuple[str, ...] = (),
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a headed CSV export.
 
+    A large file is read by many tasks, unless ``multi_line`` says that fields
+    may hold line breaks: such a file has to be read from its start by one task.
+
     With ``schema`` the columns get those types; without it types are inferred
     and ``date_cols`` are parsed as dates.  Quotes inside fields are doubled,
     so the escape character is the quote itself.  Only blank cells are null
@@ -51,7 +69,7 @@ def read_csv(
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
     )
     if schema is not None:

@@ -16,14 +16,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions import utc_hour
-from ledgerline.operators.lookups import broadcast_if_small, null_safe_anti_join
-from ledgerline.plans import intake
+from ledgerline.functions.json import profile_json
+from ledgerline.operators.lookups import null_safe_anti_join
+from ledgerline.plans import intake, scoring
+from ledgerline.plans.scoring import ScorerFactory
 from ledgerline.schemas import INTAKE_RAW, VERSION_KEY
 from ledgerline.sources.sinks import (
     read_changelog_latest,
     write_batch_partition,
     write_json_lines,
 )
+from ledgerline.sources.tables import read_existing
 
 EVERY_MINUTE = {"processingTime": "1 minute"}
 RAW_COLUMNS = [f.name for f in INTAKE_RAW.fields]
@@ -222,56 +225,66 @@ _STORED = T.StructType(
 )
 
 
-def _existing_results(spark: SparkSession, results: str, run: str, batch_id: int) -> DataFrame | None:
-    try:
-        stored = spark.read.schema(_STORED).parquet(results)
-        stored.limit(1).count()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    # A replayed batch must not find its own earlier output.
-    return stored.where(~((F.col("run") == run) & (F.col("batch_id") == batch_id)))
-
-
 def start_triage_stream(
     stream: DataFrame,
     results: str,
     checkpoint: str,
     trigger: dict | None = None,
     json_dir: str | None = None,
+    scorer_factory: ScorerFactory | None = None,
 ) -> StreamingQuery:
-    """Triage each new profile version once, skipping versions already in ``results``.
-
-    Each micro-batch cleans its deliveries, keeps its distinct versions, drops
-    those already stored (looking only at stored rows of the batch's sheet
-    rows) and writes the triage to its own folder ``run=R/batch_id=N`` of
-    ``results``, R being the id of the checkpoint's run.  With
-    ``json_dir`` the batch's results are also exported as JSON Lines records
-    of (row_number, output), one folder per micro-batch.
+    """Triage each new profile version once, skipping versions that earlier runs stored in ``results``.
+
+    Streaming deduplication drops the versions this run has seen, so a
+    micro-batch costs the same however many results are stored; it keeps the
+    key of every version as state.  Only results of other runs (other
+    checkpoints), as they stand at the start, are read to be compared with.
+    Each micro-batch writes to its own folder ``run=R/batch_id=N`` of
+    ``results``, R being the id of the checkpoint's run.  With ``json_dir``
+    its results are also exported as JSON Lines records of (row_number,
+    output), one folder per micro-batch.
+
+    The triage is that of the rules, or with ``scorer_factory`` the model's
+    (see :mod:`ledgerline.plans.scoring`).  Its replies stay beside the results
+    in ``results-replies``, where a repeated micro-batch finds them instead of
+    asking again.  A version without a valid answer keeps null triage columns.
     """
-
     run = _run_id(stream.sparkSession, checkpoint)
     run_dir = f"{results.rstrip('/')}/run={run}"
+    earlier = read_existing(stream.sparkSession, results, _STORED)
+    if earlier is not None:
+        earlier = earlier.where(F.col("run") != run)
+        if earlier.isEmpty():
+            earlier = None
+
+    def by_model(fresh: DataFrame, batch_id: int) -> DataFrame:
+        # The micro-batch is evaluated once; scoring reads what it wrote.
+        pending = f"{checkpoint.rstrip('/')}/pending"
+        write_batch_partition(fresh.withColumn("profile_json", profile_json()), batch_id, pending)
+        versions = fresh.sparkSession.read.parquet(f"{pending}/batch_id={batch_id}")
+        scored = scoring.score_versions(
+            versions.select("row_number", "profile_json"),
+            scorer_factory,
+            f"{results.rstrip('/')}-replies/run={run}/batch_id={batch_id}",
+        )
+        return versions.join(scored.drop("row_number"), "profile_json", "left")
 
-    def triage_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = intake.clean_intake(batch).select(*VERSION_KEY).distinct()
-        stored = _existing_results(spark, results, run, batch_id)
-        if stored is not None:
-            rows = broadcast_if_small(fresh.select("row_number").distinct(), bounded_by=batch)
-            seen = stored.join(rows, "row_number", "left_semi").select(*VERSION_KEY)
-            fresh = null_safe_anti_join(fresh, seen, VERSION_KEY)
-        triaged = intake.checked(intake.triage(fresh)).select(*TRIAGE_SCHEMA.fieldNames())
-        write_batch_partition(triaged, batch_id, run_dir)
+    def triage_batch(fresh: DataFrame, batch_id: int) -> None:
+        if earlier is not None:
+            fresh = null_safe_anti_join(fresh, earlier, VERSION_KEY)
+        triaged = by_model(fresh, batch_id) if scorer_factory else intake.checked(intake.triage(fresh))
+        write_batch_partition(triaged.select(*TRIAGE_SCHEMA.fieldNames()), batch_id, run_dir)
         if json_dir is not None:
-            stored_batch = spark.read.parquet(f"{run_dir}/batch_id={batch_id}")
+            stored_batch = fresh.sparkSession.read.parquet(f"{run_dir}/batch_id={batch_id}")
             write_json_lines(
                 intake.export_rows(stored_batch), f"{json_dir.rstrip('/')}/batch_id={batch_id}"
             )
 
     return (
-        stream.writeStream.foreachBatch(triage_batch)
+        intake.clean_intake(stream)
+        .select(*VERSION_KEY)
+        .dropDuplicates(VERSION_KEY)
+        .writeStream.foreachBatch(triage_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or EVERY_MINUTE))
         .start()
