@@ -113,6 +113,23 @@ def test_main_text_leaves_out_everything_else():
     assert html_extract.main_text("") == "" and html_extract.main_text("plain text") == "plain text"
 
 
+PROSE = "<p>One, two, and three words with commas. Another sentence, too.</p>"
+
+
+def test_labels_never_hide_the_article():
+    text = html_extract.main_text(PROSE)
+    story = "\n".join([text] * 4)
+    for page in (
+        f'<div class="content-sidebar-wrap"><main>{PROSE * 4}</main><div class="sidebar">Links</div></div>',
+        f'<form id="search"><div class="menu">Links</div><div>{PROSE * 4}</div></form>',
+        f'<div id="story">{PROSE * 4}</div><div class="post-comments">{PROSE * 9}</div>',
+    ):
+        assert html_extract.main_text(page) == story
+    page = f"""<article><h1 class="entry-header">Title</h1>{PROSE * 4}<section id="search-algorithms"><h2>Search</h2>{PROSE}
+    </section><div class="share-buttons">Share</div><div class="comments">{PROSE}</div></article>"""
+    assert html_extract.main_text(page) == f"Title\n{story}\nSearch\n{text}"
+
+
 def test_licenses_with_changed_words(spark):
     notice = license_scan.TEMPLATES["MIT"].replace("free of charge, ", "").replace("copy, modify", "copy, quickly modify")
     df = spark.createDataFrame([(1, f"Intro words.\n{notice}\nOutro"), (2, None), (3, "free software is fine")], "doc_id int, text string")
