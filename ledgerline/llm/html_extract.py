@@ -3,7 +3,7 @@
 All text blocks under the same path of tags are taken together: how much text
 and how much punctuation a block of that path has on average.  Both ratios are
 smoothed over neighbouring paths and multiplied; paths above the average are
-content.  The element that holds them is the article, and everything in it that
+content.  The element that holds them all is the article, and everything in it that
 isn't marked as something else (menus, adverts, forms, comments) is its text.
 A mark on an element that holds the article or most of the content doesn't count.
 """
@@ -193,19 +193,28 @@ def main_text(page: str) -> str:
         if weight:
             weights[path] = weights.get(path, 0) + weight
 
-    # Go down from the page while one element holds most of the content.
-    article: Path = ()
-    while not article or article[-1][1] not in ("article", "main"):
-        depth = len(article)
-        inside: dict[Path, int] = {}
-        for path, weight in weights.items():
-            if len(path) > depth and path[:depth] == article and path[depth][1] not in TEXT_BLOCKS:
-                inside[path[: depth + 1]] = inside.get(path[: depth + 1], 0) + weight
-        best = max(inside, key=inside.__getitem__, default=None)
-        if best is None or inside[best] < 0.6 * sum(w for p, w in weights.items() if p[:depth] == article):
-            break
-        article = best
-    return "\n".join(text for path, _, text in blocks if path[: len(article)] == article)
+    # Go down from the page while one element holds all of the content, or an article element most of it.
+    elements: dict[Path, int] = {}
+    for path, weight in weights.items():
+        for depth in range(1, len(path) + 1):
+            elements[path[:depth]] = elements.get(path[:depth], 0) + weight
+    total = sum(weights.values())
+    named = [e for e, weight in elements.items() if e[-1][1] in ("article", "main") and weight >= 0.6 * total]
+    if named:
+        article = min(named, key=len)
+        return "\n".join(text for path, _, text in blocks if path[: len(article)] == article)
+    whole = [e for e, weight in elements.items() if weight == total and not any(tag in TEXT_BLOCKS for _, tag in e)]
+    article = max(whole, key=len, default=())
+    depth = len(article)
+    # Menus and the like before the first part with content and after the last aren't the article's.
+    parts = [path[depth][0] for path in weights if len(path) > depth]
+    inside = all(len(path) > depth and path[depth][1] not in TEXT_BLOCKS for path in weights)
+    return "\n".join(
+        text
+        for path, _, text in blocks
+        if path[:depth] == article
+        and (not inside or len(path) == depth or path[depth][1] in TEXT_BLOCKS or min(parts) <= path[depth][0] <= max(parts))
+    )
 
 
 def extract(page: Column) -> Column:

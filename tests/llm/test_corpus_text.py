@@ -130,6 +130,12 @@ def test_labels_never_hide_the_article():
     assert html_extract.main_text(page) == f"Title\n{story}\nSearch\n{text}"
 
 
+def test_an_article_in_several_sections_stays_whole():
+    text = html_extract.main_text(PROSE)
+    page = f"<div>Menu</div><h1>Title</h1><section>{PROSE * 4}</section><section>{PROSE * 2}</section><div>Links</div>"
+    assert html_extract.main_text(page) == "\n".join(["Title"] + [text] * 6)
+
+
 def test_licenses_with_changed_words(spark):
     notice = license_scan.TEMPLATES["MIT"].replace("free of charge, ", "").replace("copy, modify", "copy, quickly modify")
     df = spark.createDataFrame([(1, f"Intro words.\n{notice}\nOutro"), (2, None), (3, "free software is fine")], "doc_id int, text string")
