@@ -6,9 +6,11 @@ text in its inferred encoding shows and ordinary identifiers don't.
 
 * Uniform use of the alphabet (chi-squared), runs above and below its middle,
   and no correlation of neighbours: a token that fails one isn't random.
-* Changes between lower case, upper case, digits and signs: ordinary
-  identifiers change rarely, which gives each token the probability that an
-  ordinary one of its length changes as often.
+* Unlikely neighbours: ordinary identifiers have few, which gives each token the
+  probability that an ordinary one of its length has as many.  In hex and mixed
+  case they are changes between lower case, upper case, digits and signs.  Keys
+  in a single case change less, so there they are pairs of letters that words
+  seldom have, and letters next to digits.
 
 Those probabilities, weighted by length, go through the Benjamini-Hochberg rule
 per document, so a document with many tokens doesn't raise more false alarms.
@@ -30,9 +32,21 @@ KINDS = ["assign", "access", "hex", "random"]
 ALPHABETS = {
     "hex": "0123456789ABCDEF",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
-CHANGE_RATE = 0.15  # how often neighbours differ in class in ordinary identifiers
+# The 200 most frequent letter pairs of program code and of texts in nine European languages, by first letter.  They
+# make up 77 % (Polish) to 93 % of the pairs there.
+COMMON_PAIRS = (
+    "aabcdgiklmnprstuv baeiloru caehikotu daeiou eabcdefgiklmnprstvx faeio gaeinoru haeiot iabcdefgklmnorstv je kaeiot "
+    "laefilostu mabeimop nacdefginostuy obcdglmnprstuw paeiloprtu qu racdegimnorstu sacehikopstu taehiorstuy uabeilmnprst "
+    "vaeio waeio zaei"
+)
+LIKELY = "(?=" + "|".join(f"{p[0]}[{p[1:]}]" for p in COMMON_PAIRS.split()) + "|[0-9]{2}|[+/_-].|.[+/_-])"
+# How often neighbours are unlikely in ordinary identifiers.  Of hex digits alone they are long numbers.
+HEX_CHANGE_RATE = 0.05
+CHANGE_RATE = 0.15
+RARE_PAIR_RATE = 0.2
 REJECT_Z = 3.3  # a randomness test fails beyond this many standard deviations
 FALSE_DISCOVERIES = 0.001
 
@@ -108,15 +122,37 @@ def _with_random_tokens(df: DataFrame, text: str) -> DataFrame:
             "__tokens",
             span,
             encoding=lambda s: F.when(s["match"].rlike("^(?=.*[0-9])(?=.*[A-Fa-f])([0-9a-f]+|[0-9A-F]+)$"), "hex")
-            .when(s["match"].rlike("^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$"), "base32")
-            .when(s["match"].rlike("^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"), "base64"),
+            .when(s["match"].rlike("^(?=.*[A-Z])[A-Z2-7]+$"), "base32")
+            .when(s["match"].rlike("^(?=.*[A-Za-z])([a-z0-9]+|[A-Z0-9]+)$"), "base36")
+            .when(s["match"].rlike("^(?=.*[a-z])(?=.*[A-Z])"), "base64"),
             n=lambda s: F.length(s["match"]).cast("double"),
-            classes=lambda s: F.length(F.regexp_replace(s["match"], "[a-z]+|[A-Z]+|[0-9]+|[+/_-]+", "x")),
         ),
     )
     df = df.withColumn("__tokens", F.filter("__tokens", lambda s: s["encoding"].isNotNull()))
+    fields = [*span, "encoding", "n"]
+    df = df.withColumn(
+        "__tokens",
+        _add(
+            "__tokens",
+            fields,
+            rate=lambda s: F.when(s["encoding"] == "hex", HEX_CHANGE_RATE)
+            .when((s["encoding"] == "base64") & s["match"].rlike("[0-9]"), CHANGE_RATE)
+            .otherwise(RARE_PAIR_RATE),
+        ),
+    )
+    fields += ["rate"]
+    df = df.withColumn(
+        "__tokens",
+        _add(
+            "__tokens",
+            fields,
+            unlikely=lambda s: F.when(
+                s["rate"] == RARE_PAIR_RATE, s["n"] - 1 - F.regexp_count(F.lower(s["match"]), F.lit(LIKELY))
+            ).otherwise(F.length(F.regexp_replace(s["match"], "[a-z]+|[A-Z]+|[0-9]+|[+/_-]+", "x")) - 1),
+        ),
+    )
     alphabet = F.create_map(*[F.lit(x) for pair in ALPHABETS.items() for x in pair])
-    fields = [*span, "encoding", "n", "classes"]
+    fields += ["unlikely"]
     df = df.withColumn(
         "__tokens",
         _add(
@@ -126,7 +162,9 @@ def _with_random_tokens(df: DataFrame, text: str) -> DataFrame:
             # Places in the alphabet, counted from its middle.
             places=lambda s: F.transform(
                 F.regexp_extract_all(
-                    F.when(s["encoding"] == "hex", F.upper(s["match"])).otherwise(F.translate(s["match"], "-_", "+/")),
+                    F.when(s["encoding"] != "base64", F.upper(s["match"])).otherwise(
+                        F.translate(s["match"], "-_", "+/")
+                    ),
                     F.lit("."),
                     F.lit(0),
                 ),
@@ -159,7 +197,7 @@ def _with_random_tokens(df: DataFrame, text: str) -> DataFrame:
             / ((s["k"] * s["k"] - 1) / 12 * F.sqrt(s["n"] - 1)),
             # Weighted by length, a token of SHORTEST characters counting as it is.
             chance=lambda s: _normal_tail(
-                (s["classes"] - 1 - CHANGE_RATE * (s["n"] - 1)) / F.sqrt(CHANGE_RATE * (1 - CHANGE_RATE) * (s["n"] - 1))
+                (s["unlikely"] - s["rate"] * (s["n"] - 1)) / F.sqrt(s["rate"] * (1 - s["rate"]) * (s["n"] - 1))
             )
             * SHORTEST
             / s["n"],

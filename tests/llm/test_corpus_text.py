@@ -74,6 +74,18 @@ def test_secrets_by_pattern_and_by_randomness(spark):
     assert found[0].clean is None and found[2].clean == texts[2]
 
 
+def test_random_keys_are_found_in_every_encoding(spark):
+    rng = random.Random(6)  # all keys here are made up
+    upper, lower, digits = string.ascii_uppercase, string.ascii_lowercase, string.digits
+    alphabets = [digits + "ABCDEF", upper + "234567", lower + "234567", lower + digits, upper + digits, upper + lower + digits]
+    rows = [(i, "see " + "".join(rng.choices(a, k=n))) for i, a in enumerate(alphabets) for n in (20, 32, 64) for _ in range(40)]
+    rows += [(-1, word) for word in ("internationalization2024", "INTERNATIONALIZATION", "getUserProfileInformation")]
+    found = secret_scan.with_secrets(spark.createDataFrame(rows, "alphabet int, text string"))
+    shares = dict(found.groupBy("alphabet").agg(F.avg((F.size("secrets") > 0).cast("int"))).collect())
+    assert shares.pop(-1) == 0
+    assert len(shares) == len(alphabets) and min(shares.values()) > 0.9
+
+
 def _counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     places = {}
