@@ -54,6 +54,15 @@ TEMPLATES = {
         "granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
 }
+# Words that tell a template from its neighbours.  They must stand in a match as they are here, with none between them.
+NAMES = {
+    "MIT-notice": ["under the MIT License"],
+    "Apache-2.0-notice": ["under the Apache License, Version 2.0"],
+    "GPL-3.0-notice": ["under the GNU General Public License, version 3"],
+    "CC-BY-NC-4.0-notice": ["under CC BY-NC 4.0"],
+    "Apache-2.0": ["under the Apache License, Version 2.0"],
+    "GPL-3.0-or-later": ["the GNU General Public License", "version 3 of the License", "any later version"],
+}
 MATCH = "array<struct<template:string,coverage:double,start:int,end:int>>"
 
 
@@ -94,6 +103,7 @@ class LicenseIndex:
 
     def __init__(self, templates: dict[str, str]):
         self.templates = {name: WORD.findall(text.lower()) for name, text in templates.items()}
+        self.names = {name: [WORD.findall(n.lower()) for n in NAMES.get(name, [])] for name in templates}
         self.places: dict[int, list[tuple[str, int]]] = {}
         for name, words in self.templates.items():
             # Every shingle is indexed, so any winnowed hash of a document can find it.
@@ -102,6 +112,10 @@ class LicenseIndex:
                 self.places.setdefault(key, []).append((name, i))
         self.hashes = np.array(sorted(self.places), np.uint64)
 
+    def named(self, name: str, words: list[str]) -> bool:
+        """Whether the words that tell the template from its neighbours are all there."""
+        return all(any(words[i : i + len(n)] == n for i in range(len(words))) for n in self.names[name])
+
     def find(self, text: str, min_coverage: float) -> list[tuple[str, float, int, int]]:
         """Templates in a text: name, share of its words present, start and end in characters."""
         words = WORD.findall(text.lower())
@@ -118,7 +132,7 @@ class LicenseIndex:
             template = self.templates[name]
             for shift in shifts:
                 matched, first, last = align(template, words, shift)
-                if matched >= min_coverage * len(template):
+                if matched >= min_coverage * len(template) and self.named(name, words[first:last]):
                     found.add((first, last, name, matched / len(template)))
         if not found:
             return []

@@ -153,3 +153,21 @@ def test_licenses_with_changed_words(spark):
     df = spark.createDataFrame([(1, f"Intro words.\n{notice}\nOutro"), (2, None), (3, "free software is fine")], "doc_id int, text string")
     (row,) = license_scan.license_matches(df).collect()
     assert (row.doc_id, row.template, row.start) == (1, "MIT", 13) and 0.9 < row.coverage < 1
+
+
+def test_a_notice_of_another_license_is_not_taken_for_its_neighbour():
+    index = license_scan.LicenseIndex(license_scan.TEMPLATES)
+
+    def found(text):
+        return {name for name, *_ in index.find(text, license_scan.MIN_COVERAGE)}
+
+    for name in license_scan.NAMES:
+        assert name in found(license_scan.TEMPLATES[name])
+    gpl = license_scan.TEMPLATES["GPL-3.0-notice"]
+    clause = license_scan.TEMPLATES["GPL-3.0-or-later"]
+    assert "MIT-notice" not in found("Released under the BSD License.")
+    assert "CC-BY-NC-4.0-notice" not in found("Licensed under CC BY 4.0.")
+    for other in (gpl.replace("version 3", "version 2"), gpl.replace("General", "Lesser General"), gpl.replace("General", "Affero General")):
+        assert "GPL-3.0-notice" not in found(other)
+    for other in (clause.replace("version 3", "version 2"), clause.replace("General", "Lesser General")):
+        assert "GPL-3.0-or-later" not in found(other)
