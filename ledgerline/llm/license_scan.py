@@ -3,14 +3,15 @@
 The templates' word shingles are hashed and winnowed into an inverted index.  A
 document's own winnowed hashes pick candidate templates and the place where
 each would start; a banded alignment of the template's words with the words
-there then tells how much of it is present, and where.
+there then tells how much of it is present, and where.  Whole license texts are
+aligned without a band, as copies leave out titles, appendices or sections.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import repeat
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 SHINGLE = 3
 WINDOW = 2
+TEXTS = Path(__file__).parent / "license_texts"
+LONG_SHARE = 0.05  # shingles that a document must share with a whole text before both are aligned
 BAND = 8  # words inserted or left out that an alignment follows
 MIN_COVERAGE = 0.8
 WORD = re.compile(r"[^\W_]+(?:[.'-][^\W_]+)*")
@@ -54,6 +57,37 @@ TEMPLATES = {
         "granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
 }
+TEMPLATES |= {
+    "BSD-notice": "Released under the BSD License.",
+    "BSD-2-Clause-notice": "Licensed under the BSD 2-Clause License.",
+    "BSD-3-Clause-notice": "Licensed under the BSD 3-Clause License.",
+    "MPL-2.0-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "EPL-1.0-notice": "made available under the terms of the Eclipse Public License v1.0",
+    "EPL-2.0-notice": "made available under the terms of the Eclipse Public License 2.0",
+    "GPL-2.0-notice": "This work is licensed under the GNU General Public License, version 2.",
+    "LGPL-2.1-notice": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL-3.0-notice": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "AGPL-3.0-notice": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "GPL-2.0-or-later": TEMPLATES["GPL-3.0-or-later"].replace("version 3", "version 2"),
+    "LGPL-3.0-or-later": TEMPLATES["GPL-3.0-or-later"].replace("General", "Lesser General"),
+    "LGPL-2.1-or-later": TEMPLATES["GPL-3.0-or-later"].replace("General", "Lesser General").replace("version 3", "version 2.1"),
+    "AGPL-3.0-or-later": TEMPLATES["GPL-3.0-or-later"].replace("General", "Affero General"),
+    "CC0-1.0-notice": "Released under CC0 1.0.",
+    "Unlicense-notice": "This is free and unencumbered software released into the public domain.",
+}
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+for _short, _long in CREATIVE_COMMONS.items():
+    TEMPLATES[f"CC-{_short}-4.0-notice"] = f"Licensed under CC {_short} 4.0."
+    TEMPLATES[f"CC-{_short}-4.0-long-notice"] = f"licensed under a Creative Commons {_long} 4.0 International License"
+TEMPLATES |= {f"{path.stem}-text": path.read_text("utf-8") for path in sorted(TEXTS.glob("*.txt"))}
+
 # Words that tell a template from its neighbours.  They must stand in a match as they are here, with none between them.
 NAMES = {
     "MIT-notice": ["under the MIT License"],
@@ -62,7 +96,28 @@ NAMES = {
     "CC-BY-NC-4.0-notice": ["under CC BY-NC 4.0"],
     "Apache-2.0": ["under the Apache License, Version 2.0"],
     "GPL-3.0-or-later": ["the GNU General Public License", "version 3 of the License", "any later version"],
+    "BSD-notice": ["under the BSD License"],
+    "BSD-2-Clause-notice": ["BSD 2-Clause License"],
+    "BSD-3-Clause-notice": ["BSD 3-Clause License"],
+    "MPL-2.0-notice": ["the Mozilla Public License, v. 2.0"],
+    "EPL-1.0-notice": ["the Eclipse Public License v1.0"],
+    "EPL-2.0-notice": ["the Eclipse Public License 2.0"],
+    "GPL-2.0-notice": ["under the GNU General Public License, version 2"],
+    "LGPL-2.1-notice": ["under the GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0-notice": ["under the GNU Lesser General Public License, version 3"],
+    "AGPL-3.0-notice": ["under the GNU Affero General Public License, version 3"],
+    "GPL-2.0-or-later": ["the GNU General Public License", "version 2 of the License", "any later version"],
+    "LGPL-3.0-or-later": ["the GNU Lesser General Public License", "version 3 of the License", "any later version"],
+    "LGPL-2.1-or-later": ["the GNU Lesser General Public License", "version 2.1 of the License", "any later version"],
+    "AGPL-3.0-or-later": ["the GNU Affero General Public License", "version 3 of the License", "any later version"],
+    "CC0-1.0-notice": ["under CC0 1.0"],
+    "BSD-3-Clause-text": ["Neither the name of"],
+    "GPL-3.0-text": ["refers to version 3 of the GNU General Public License"],
+    "LGPL-2.1-text": ["GNU Lesser General Public License"],
+    "CC-BY-SA-4.0-text": ["Attribution-ShareAlike 4.0 International"],
 }
+NAMES |= {f"CC-{short}-4.0-notice": [f"under CC {short} 4.0"] for short in CREATIVE_COMMONS}
+NAMES |= {f"CC-{short}-4.0-long-notice": [f"Creative Commons {long} 4.0"] for short, long in CREATIVE_COMMONS.items()}
 MATCH = "array<struct<template:string,coverage:double,start:int,end:int>>"
 
 
@@ -98,6 +153,35 @@ def align(template: list[str], words: list[str], shift: int) -> tuple[int, int,
     return max(above, key=lambda cell: cell[0])
 
 
+def _common(template: list[str], words: list[str]) -> tuple[int, int]:
+    """Length of the longest common subsequence, and how many words are needed for it.
+
+    One bit per word of the template; a zero is a matched one.
+    """
+    bits: dict[str, int] = {}
+    for i, word in enumerate(template):
+        bits[word] = bits.get(word, 0) | 1 << i
+    full = (1 << len(template)) - 1
+    open_bits, best, end = full, 0, 0
+    for at, word in enumerate(words):
+        hit = open_bits & bits.get(word, 0)
+        if hit:
+            open_bits = ((open_bits + hit) | (open_bits - hit)) & full
+            matched = len(template) - open_bits.bit_count()
+            if matched > best:
+                best, end = matched, at + 1
+    return best, end
+
+
+def align_whole(template: list[str], words: list[str], start: int, end: int) -> tuple[int, int, int]:
+    """As ``align``, for all words from ``start`` to ``end``."""
+    start = max(start, 0)
+    matched, size = _common(template, words[start:end])
+    last = start + size
+    _, size = _common(template[::-1], words[start:last][::-1])
+    return matched, last - size, last
+
+
 class LicenseIndex:
     """Inverted index from winnowed hashes to templates and places in them."""
 
@@ -122,8 +206,12 @@ class LicenseIndex:
         hashes, positions = _winnowed(words)
         known = np.isin(hashes, self.hashes)
         starts: dict[str, list[int]] = {}
+        whole: dict[str, list[int]] = {}
         for value, position in zip(hashes[known].tolist(), positions[known].tolist()):
             for name, place in self.places[value]:
+                if name.endswith("-text"):
+                    whole.setdefault(name, []).append(position - place)
+                    continue
                 near = starts.setdefault(name, [])
                 if not near or position - place - near[-1] > BAND:
                     near.append(position - place)
@@ -134,6 +222,24 @@ class LicenseIndex:
                 matched, first, last = align(template, words, shift)
                 if matched >= min_coverage * len(template) and self.named(name, words[first:last]):
                     found.add((first, last, name, matched / len(template)))
+        texts = set()
+        for name, shifts in whole.items():
+            template = self.templates[name]
+            slack = max(BAND, len(template) // 8)
+            shifts.sort()
+            while len(shifts) >= max(2, LONG_SHARE * len(template)):
+                # The shift that most shingles agree on is a copy; those nearby are its repeated phrases.
+                ends = np.searchsorted(shifts, np.array(shifts) + slack, "right") - np.arange(len(shifts))
+                if ends.max() < LONG_SHARE * len(template):
+                    break
+                shift = shifts[int(ends.argmax())]
+                matched, first, last = align_whole(template, words, shift - slack, shift + len(template) + 2 * slack)
+                if matched >= min_coverage * len(template) and self.named(name, words[first:last]):
+                    texts.add((first, last, name, matched / len(template)))
+                shifts = [s for s in shifts if abs(s - shift) > len(template) // 2]
+        # A whole text stands for the clauses and shorter texts in it.
+        texts = {t for t in texts if not any(o[0] <= t[0] and t[1] <= o[1] and o[:2] != t[:2] for o in texts)}
+        found = {f for f in found if not any(t[0] <= f[0] and f[1] <= t[1] for t in texts)} | texts
         if not found:
             return []
         spans = [m.span() for m in WORD.finditer(text)]

@@ -171,3 +171,13 @@ def test_a_notice_of_another_license_is_not_taken_for_its_neighbour():
         assert "GPL-3.0-notice" not in found(other)
     for other in (clause.replace("version 3", "version 2"), clause.replace("General", "Lesser General")):
         assert "GPL-3.0-or-later" not in found(other)
+
+
+def test_whole_texts_and_notices_are_found_as_themselves():
+    index = license_scan.LicenseIndex(license_scan.TEMPLATES)
+    for name, text in license_scan.TEMPLATES.items():
+        found = index.find(f"Some words before. {text} Some words after.", license_scan.MIN_COVERAGE)
+        assert name in [f[0] for f in found], name
+        if name.endswith("-text"):
+            assert [f[0] for f in found] == [name]
+            assert found[0][3] - found[0][2] > 0.95 * len(text.strip())
