@@ -204,7 +204,7 @@ class LicenseIndex:
         """Templates in a text: name, share of its words present, start and end in characters."""
         words = WORD.findall(text.lower())
         hashes, positions = _winnowed(words)
-        known = np.isin(hashes, self.hashes)
+        known = np.searchsorted(self.hashes, hashes, "right") > np.searchsorted(self.hashes, hashes)
         starts: dict[str, list[int]] = {}
         whole: dict[str, list[int]] = {}
         for value, position in zip(hashes[known].tolist(), positions[known].tolist()):
@@ -215,6 +215,12 @@ class LicenseIndex:
                 near = starts.setdefault(name, [])
                 if not near or position - place - near[-1] > BAND:
                     near.append(position - place)
+        # Without its telling words somewhere in the document a template needs no alignment.
+        joined = f" {' '.join(words)} " if starts or whole else ""
+        starts, whole = (
+            {name: at for name, at in group.items() if all(f" {' '.join(n)} " in joined for n in self.names[name])}
+            for group in (starts, whole)
+        )
         found = set()
         for name, shifts in starts.items():
             template = self.templates[name]
