@@ -8,18 +8,21 @@ number of updates.  The trees of many words are the rows of one array and are me
 by side.
 
 Repeated words are encoded once per worker: a bounded table remembers them.
+Texts are taken a few megabytes at a time, so a worker's memory depends neither
+on the number of texts in an Arrow batch nor on how many it has seen.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +31,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 NO_PAIR = np.iinfo(np.int64).max
-# Bounds of what a worker holds: encoded words, their length, matches waiting, tree leaves.
-REMEMBERED_WORDS = 800_000
+# Bounds of what a worker holds: encoded words (about 250 bytes each) and their length,
+# matches waiting, tree leaves, characters of a slice of a text and of texts taken together.
+REMEMBERED_WORDS = 200_000
 LONGEST_REMEMBERED = 64
-HELD_PIECES = 400_000
-TREE_CELLS = 1 << 19
-SLICE_CHARS = 1 << 20
+HELD_PIECES = 200_000
+TREE_CELLS = 1 << 17
+SLICE_CHARS = 1 << 19
+GATHERED_CHARS = 1 << 21
 
 
 def default_ranks_path() -> str:
@@ -84,10 +89,6 @@ class Vocabulary:
         }
         self.pairs = np.array(sorted(merges))
         self.merged = np.array([merges[p] for p in self.pairs.tolist()])
-        tokens = [b""] * self.size
-        for token, rank in self.ranks.items():
-            tokens[rank] = token
-        self.tokens = pa.array(tokens, pa.large_binary())
         self.known: dict[str, bytes] = {}
 
     def cells(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
@@ -194,42 +195,98 @@ class Vocabulary:
         return [b"".join(parts) for parts in encoded]
 
 
-@lru_cache(maxsize=2)
+class TokenBytes:
+    """The bytes of every token of one rank file."""
+
+    def __init__(self, rank_file: bytes):
+        ranked = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_file.splitlines())}
+        self.tokens = pa.array([ranked.get(rank, b"") for rank in range(max(ranked) + 1)], pa.large_binary())
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes that each list of token ids stands for; a null list has none."""
+        lists = lists.fill_null([]) if lists.null_count else lists
+        tokens = self.tokens.take(lists.flatten())
+        starts = np.frombuffer(tokens.buffers()[1], np.int64)[: len(tokens) + 1] if len(tokens) else np.zeros(1, np.int64)
+        counts = np.cumsum([0, *lists.value_lengths().to_pylist()])
+        data = tokens.buffers()[2] if len(tokens) else pa.py_buffer(b"")
+        offsets = starts[counts].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets.tobytes()), data])
+
+
+# One of each per worker: they are built from the same broadcast file for every task.
+@lru_cache(maxsize=1)
 def _vocabulary(rank_file: bytes) -> Vocabulary:
     return Vocabulary(rank_file)
 
 
-def _shared_vocabulary(ranks_path: str) -> Callable[[], Vocabulary]:
-    """A loader that works inside tasks; the rank file, about a megabyte, is read here and broadcast."""
+@lru_cache(maxsize=1)
+def _token_bytes(rank_file: bytes) -> TokenBytes:
+    return TokenBytes(rank_file)
+
+
+def _shared_ranks(ranks_path: str) -> Broadcast:
+    """The rank file, about a megabyte, for all tasks."""
     with open(ranks_path, "rb") as file:
-        shared = SparkSession.active().sparkContext.broadcast(file.read())
-    return lambda: _vocabulary(shared.value)
+        return SparkSession.active().sparkContext.broadcast(file.read())
+
+
+def _gathered(batches: Iterator[pa.Array]) -> Iterator[list[str]]:
+    """Texts of all batches in lists of a bounded total length; a longer text is alone in its list."""
+    for texts in batches:
+        held, chars = [], 0
+        for text in texts:
+            text = text.as_py() or ""
+            if held and chars + len(text) > GATHERED_CHARS:
+                yield held
+                held, chars = [], 0
+            held.append(text)
+            chars += len(text)
+        if held:
+            yield held
+
+
+def _id_lists(encoded: list[bytes]) -> pa.ListArray:
+    offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
 
 
 def encode(text: Column, ranks_path: str) -> Column:
     """Token ids (``array<int>``) of every whole text; a null or empty text has none."""
-    vocabulary = _shared_vocabulary(ranks_path)
+    ranks = _shared_ranks(ranks_path)
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        v = vocabulary()
-        for texts in batches:
-            encoded = v.encode(t.as_py() or "" for t in texts)
-            offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+        for texts in _gathered(batches):
+            yield _id_lists(_vocabulary(ranks.value).encode(texts))
 
     return token_ids(text)
 
 
+def encode_and_decode(text: Column, ranks_path: str) -> Column:
+    """``ids`` of every whole text and ``decoded``, the bytes those ids stand for.
+
+    Both come from one pass through Python, which takes half the workers of
+    :func:`decode` after :func:`encode`.
+    """
+    ranks = _shared_ranks(ranks_path)
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _gathered(batches):
+            ids = _id_lists(_vocabulary(ranks.value).encode(texts))
+            yield pa.StructArray.from_arrays([ids, _token_bytes(ranks.value).decode(ids)], ["ids", "decoded"])
+
+    return round_trip(text)
+
+
 def count_tokens(text: Column, ranks_path: str) -> Column:
     """Number of tokens of every whole text, without sending the ids back."""
-    vocabulary = _shared_vocabulary(ranks_path)
+    ranks = _shared_ranks(ranks_path)
 
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        v = vocabulary()
-        for texts in batches:
-            yield pa.array([len(ids) // 4 for ids in v.encode(t.as_py() or "" for t in texts)], pa.int64())
+        for texts in _gathered(batches):
+            yield pa.array([len(ids) // 4 for ids in _vocabulary(ranks.value).encode(texts)], pa.int64())
 
     return token_count(text)
 
@@ -240,18 +297,11 @@ def decode(ids: Column, ranks_path: str) -> Column:
     Tokens may end inside a character, so the result is binary; whole texts
     decode to valid UTF-8.
     """
-    vocabulary = _shared_vocabulary(ranks_path)
+    ranks = _shared_ranks(ranks_path)
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        v = vocabulary()
         for lists in batches:
-            lists = lists.fill_null([]) if lists.null_count else lists
-            tokens = v.tokens.take(lists.flatten())
-            starts = np.frombuffer(tokens.buffers()[1], np.int64)[: len(tokens) + 1] if len(tokens) else np.zeros(1, np.int64)
-            counts = np.cumsum([0, *lists.value_lengths().to_pylist()])
-            data = tokens.buffers()[2] if len(tokens) else pa.py_buffer(b"")
-            offsets = starts[counts].astype(np.int32)
-            yield pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets.tobytes()), data])
+            yield _token_bytes(ranks.value).decode(lists)
 
     return decoded(ids)

@@ -29,15 +29,12 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
-    ranks_path = ranks_path or byte_bpe.default_ranks_path()
-    encoded = _table(spark, folder, "documents").select(
-        "doc_id", byte_bpe.encode(F.col("text"), ranks_path).alias("ids")
-    )
-    return encoded.select(
+    tokens = byte_bpe.encode_and_decode(F.col("text"), ranks_path or byte_bpe.default_ranks_path())
+    return _table(spark, folder, "documents").select("doc_id", tokens.alias("tokens")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), ranks_path), 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("tokens.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -12,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, html_extract, license_scan, quality_rules, secret_scan, token_counts
+from ledgerline.llm import byte_bpe, html_extract, license_scan, quality_rules, queries, secret_scan, token_counts
 
 TEXTS = [
     None, "", " ", "a", "Don't you'll  see\n\n  it's\t", "naïve Straße 東京タワー🙂", "x" * 3000, "1234 5678\r\n" * 50,
@@ -38,6 +39,25 @@ def test_encoding_equals_the_reference_tokenizer_and_decodes_back(spark, ranks):
         assert bytes(row.back).decode() == (row.text or "")
 
 
+def test_document_digests_equal_the_reference_tokenizer(spark, ranks, scratch):
+    with open(ranks, "rb") as file:
+        vocabulary = byte_bpe.Vocabulary(file.read())
+    reference = tiktoken.Encoding(
+        "test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
+    texts = TEXTS + ["slow tokens " * 9000, "y" * 20_000] + TEXTS
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.coalesce(1).write.parquet(f"{scratch}/documents.parquet")
+    rows = queries.encode_documents(spark, scratch, ranks).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        text = texts[row.doc_id] or ""
+        ids = reference.encode_ordinary(text)
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
 def test_splitting_in_slices_changes_nothing():
     text = "Don't  stop 'll\n\n  now " * 40
     whole = next(byte_bpe.split_pieces(text))
