@@ -18,8 +18,10 @@ from ledgerline.llm import (
     simhash,
     token_counts,
     url_filter,
+    warc,
 )
 from ledgerline.llm.storage import written
+from ledgerline.session import work_dir
 from ledgerline.sources.tables import table_path
 
 
@@ -115,3 +117,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     pages = _table(spark, folder, "pages").select("page_id", "url", html_extract.extract(F.col("html")).alias("text"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all pages as WARC packages, equal ones once, and list what the packages hold."""
+    pages = _table(spark, folder, "pages").select(
+        F.col("page_id").alias("id"), F.col("url").alias("uri"), F.col("html").cast("binary").alias("payload")
+    )
+    records = warc.read_packages(warc.write_packages(pages, work_dir(spark, "page-archives")))
+    return records.select(
+        warc.plain_id(F.col("record_id")).cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.plain_id(F.col("refers_to")).cast("long").alias("refers_to"),
+        "uri",
+    )
