@@ -25,6 +25,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import chain
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -143,7 +144,7 @@ def write_packages(records: DataFrame, folder: str, date: datetime | None = None
         for first in rows:
             name = f"{uuid.uuid4().hex}.wacz"
             with files.open_output_stream(f"{base}/{name}") as out:
-                n = _write_package(out, _chained(first, rows), stamp)
+                n = _write_package(out, chain([first], rows), stamp)
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "n_records": [n]})
 
     marked = mark_copies(records).select("id", "uri", "payload", "payload_digest", "refers_to")
@@ -155,11 +156,6 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
     return (dict(zip(names, (value.as_py() for value in row))) for row in zip(*batch.columns))
 
 
-def _chained(first: dict, rest: Iterator[dict]) -> Iterator[dict]:
-    yield first
-    yield from rest
-
-
 # Reading
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import itertools
 import random
 import zipfile
 
@@ -58,7 +59,7 @@ def test_ranges_of_an_indexed_package_hold_every_record(monkeypatch):
     ids, ranges = [], 0
     for first in rows:
         out = io.BytesIO()
-        warc._write_package(out, warc._chained(first, rows), "2020-01-01T00:00:00Z")
+        warc._write_package(out, itertools.chain([first], rows), "2020-01-01T00:00:00Z")
         for start, end, _ in warc.record_ranges(out, len(out.getvalue())):
             ranges += 1
             part = gzip.GzipFile(fileobj=io.BytesIO(out.getvalue()[start:end]))
