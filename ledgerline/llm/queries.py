@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     byte_bpe,
+    collocations,
     decontaminate,
     html_extract,
     license_scan,
@@ -133,3 +134,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         warc.plain_id(F.col("refers_to")).cast("long").alias("refers_to"),
         "uri",
     )
+
+
+def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of every language of the documents."""
+    return collocations.collocations(_table(spark, folder, "documents").select("text", "lang"))
