@@ -29,8 +29,8 @@ from ledgerline.llm.storage import written
 from ledgerline.operators.lookups import broadcast_if_small
 
 # Bytes of text that a task counts at once, and that one merging group gets the stripes of.
-PORTION_BYTES = 8 << 20
-GROUP_BYTES = 16 << 20
+PORTION_BYTES = 4 << 20
+GROUP_BYTES = 8 << 20
 # Frequent pairs sent to all tasks; if there are more, the second pass counts every phrase.
 MAX_PAIRS = 1_000_000
 
