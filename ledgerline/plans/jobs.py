@@ -9,11 +9,12 @@ folder for their tables and checkpoints.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import accounts, deals, intake, kpis, replies, sales
+from ledgerline.plans import accounts, deals, forecast, intake, kpis, odds, replies, sales
 from ledgerline.schemas import INTAKE_RAW
 from ledgerline.session import work_dir
 from ledgerline.sources.tables import read_existing, read_table, table_stream_path
@@ -158,6 +159,28 @@ def open_deal_value(spark: SparkSession, folder: str) -> DataFrame:
     return sales.open_deal_value(*_read(spark, folder, "deals", "sales_teams", "products"))
 
 
+def open_deal_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.open_deal_forecast(*_read(spark, folder, "deals", "products"))
+
+
+def deal_win_odds(
+    spark: SparkSession, folder: str, keep: str | None = None, cutoff: dt.date = odds.CUTOFF
+) -> DataFrame:
+    """With ``keep``, the model stored there for this cutoff scores the deals without learning again."""
+    tables = _read(spark, folder, "deals", "sales_teams", "products", "accounts")
+    return odds.win_odds(*tables, _place(spark, "win-odds", keep), cutoff)
+
+
+def deal_win_odds_errors(
+    spark: SparkSession, folder: str, keep: str | None = None, cutoff: dt.date = odds.CUTOFF
+) -> DataFrame:
+    """How far the win odds were off on the held-out deals, beside the plain win rate, per run."""
+    tables = _read(spark, folder, "deals", "sales_teams", "products", "accounts")
+    out_dir = _place(spark, "win-odds", keep)
+    odds.win_odds(*tables, out_dir, cutoff)
+    return spark.read.parquet(f"{out_dir}/errors/*")
+
+
 def days_to_close_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sales.days_to_close_quantiles(*_read(spark, folder, "deals", "products"))
 

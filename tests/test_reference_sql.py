@@ -12,7 +12,7 @@ import math
 import duckdb
 import pytest
 
-from ledgerline.plans import accounts, blocks, deals, jobs, kpis, sales
+from ledgerline.plans import accounts, blocks, deals, forecast, jobs, kpis, sales
 
 TABLES = ["deals", "sales_teams", "products", "accounts", "intake_raw", "model_replies"]
 
@@ -63,6 +63,7 @@ CASES = {
     "engage_cohort_funnel": sales.ENGAGE_COHORT_FUNNEL_SQL,
     "open_deal_aging": sales.OPEN_DEAL_AGING_SQL,
     "open_deal_value": sales.OPEN_DEAL_VALUE_SQL,
+    "open_deal_forecast": forecast.OPEN_DEAL_FORECAST_SQL,
     "price_realization": sales.PRICE_REALIZATION_SQL,
     "price_cycle_correlation": sales.PRICE_CYCLE_CORRELATION_SQL,
     "product_monthly_volume": sales.PRODUCT_MONTHLY_VOLUME_SQL,
