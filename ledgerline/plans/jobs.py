@@ -12,13 +12,18 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from typing import TYPE_CHECKING
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import accounts, deals, forecast, intake, kpis, odds, replies, sales
+from ledgerline.plans import accounts, deals, forecast, intake, kpis, odds, replies, runs, sales
 from ledgerline.schemas import INTAKE_RAW
 from ledgerline.session import work_dir
 from ledgerline.sources.tables import read_existing, read_table, table_stream_path
 
+if TYPE_CHECKING:
+    from ledgerline.plans.scoring import ScorerFactory
+
 
 def _deals(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "deals")
@@ -270,6 +275,12 @@ def intake_catch_up(spark: SparkSession, folder: str, keep: str | None = None) -
     return spark.read.parquet(target)
 
 
+def intake_monthly_runs(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
+    """With ``keep``, months that ran before are not run again."""
+    base = _place(spark, "monthly-triage", keep)
+    return runs.run_months(_intake(spark, folder), f"{base}/results", f"{base}/log")
+
+
 def intake_edit_history(spark: SparkSession, folder: str) -> DataFrame:
     return intake.edit_history(_intake(spark, folder))
 
@@ -443,3 +454,26 @@ def intake_triage_scored(spark: SparkSession, folder: str, keep: str | None = No
     return scoring.triage_with_model(
         _intake(spark, folder), scoring.offline_scorer, _place(spark, "scored", keep)
     )
+
+
+def intake_scored_stream(
+    spark: SparkSession, folder: str, keep: str | None = None, scorer_factory: ScorerFactory | None = None
+) -> DataFrame:
+    """Profile versions answered by a model as they arrive; by default the offline stand-in.
+
+    With ``keep``, versions that were answered before are not sent to the model again.
+    """
+    from ledgerline.plans import scoring
+    from ledgerline.streaming import intake as streams
+    from ledgerline.streaming import scored
+
+    answers, checkpoint = _stream_dirs(spark, "intake-answers", keep)
+    query = scored.start_scored_stream(
+        streams.read_intake_stream(spark, table_stream_path(folder, "intake_raw")),
+        answers,
+        checkpoint,
+        scorer_factory or scoring.offline_scorer,
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    return scored.read_scored(spark, answers)
