@@ -2,7 +2,7 @@
 
 from ledgerline.functions.cleaning import to_flag, to_int_prefix, trim_space
 from ledgerline.functions.dates import days_between, month_bucket, utc_day, utc_hour
-from ledgerline.functions.keys import fold_key, product_key
+from ledgerline.functions.keys import fold_key, name_key, product_key
 from ledgerline.functions.numeric import percent, round1
 
 __all__ = [
@@ -14,6 +14,7 @@ __all__ = [
     "utc_day",
     "utc_hour",
     "fold_key",
+    "name_key",
     "product_key",
     "percent",
     "round1",

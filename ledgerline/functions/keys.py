@@ -19,3 +19,13 @@ def product_key(c: Column | str) -> Column:
 def fold_key(c: Column | str) -> Column:
     """Trim leading and trailing white space and lower-case, for near-match lookups."""
     return F.lower(trim_space(c))
+
+
+def name_key(c: Column | str) -> Column:
+    """A person's name without case, extra spacing and order: ``Last, First`` equals ``First Last``.
+
+    Only a single comma counts as such an order; accents, apostrophes and hyphens stay.
+    """
+    name = F.col(c) if isinstance(c, str) else c
+    turned = F.regexp_replace(name, "^([^,]*),([^,]*)$", "$2 $1")
+    return F.lower(trim_space(F.regexp_replace(turned, r"(?U)\s+", " ")))

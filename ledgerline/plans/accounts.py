@@ -7,7 +7,9 @@ sees at most one row per account.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import fold_key, percent, round1
@@ -72,6 +74,59 @@ def sector_win_rate(deals: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def account_churn(deals: DataFrame, as_of: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Years in which an account had won deals while it had none in the year after.
+
+    Only years whose next year ended before ``as_of`` count.  Accounts are told
+    apart without case and outer spaces.  ``last_won_value`` is the value of
+    all deals won on the year's last such day; ``returned`` tells whether the
+    account won deals in a later year.
+    """
+    won = (
+        deals.where(is_won() & (F.col("close_date") < F.lit(as_of)))
+        .select("opportunity_id", fold_key("account").alias("account_key"), "close_date", "close_value")
+        .where(F.col("account_key") != "")
+        .distinct()
+    )
+    # Days first, so that an account with very many deals is summed by many tasks.
+    days = won.groupBy("account_key", "close_date").agg(F.count("*").alias("_n"), F.sum("close_value").alias("_value"))
+    years = days.groupBy("account_key", F.year("close_date").alias("year")).agg(
+        F.sum("_n").alias("won_deals"), F.max(F.struct("close_date", "_value")).alias("_last")
+    )
+    next_year = F.lead("year").over(Window.partitionBy("account_key").orderBy("year"))
+    return (
+        years.withColumn("_next", next_year)
+        .where(F.col("_next").isNull() | (F.col("_next") > F.col("year") + 1))
+        .where(F.make_date(F.col("year") + 2, F.lit(1), F.lit(1)) <= F.lit(as_of))
+        .select(
+            "account_key",
+            "year",
+            "won_deals",
+            F.col("_last.close_date").alias("last_won_date"),
+            F.col("_last._value").cast("decimal(28,2)").alias("last_won_value"),
+            F.col("_next").isNotNull().alias("returned"),
+        )
+    )
+
+
+ACCOUNT_CHURN_SQL = """
+WITH won AS (
+    SELECT DISTINCT opportunity_id, lower(trim(account)) AS account_key, close_date, close_value,
+           year(close_date)::INTEGER AS year
+    FROM deals
+    WHERE deal_stage = 'Won' AND close_date < DATE '2026-01-01' AND trim(account) <> ''
+),
+years AS (SELECT account_key, year, count(*) AS won_deals, max(close_date) AS last_won_date FROM won GROUP BY ALL)
+SELECT y.account_key, y.year, won_deals, last_won_date,
+       (SELECT sum(close_value) FROM won w
+        WHERE w.account_key = y.account_key AND w.close_date = y.last_won_date)::DECIMAL(28,2) AS last_won_value,
+       EXISTS (SELECT 1 FROM years z WHERE z.account_key = y.account_key AND z.year > y.year) AS returned
+FROM years y
+WHERE y.year <= 2024
+  AND NOT EXISTS (SELECT 1 FROM years z WHERE z.account_key = y.account_key AND z.year = y.year + 1)
+"""
+
+
 def parent_rollup(accounts: DataFrame) -> DataFrame:
     """Each account's ultimate parent company, chain depth and whether the chain dangles."""
     resolved = resolve_ultimate_parent(accounts, "account", "subsidiary_of")

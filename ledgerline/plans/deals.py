@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import days_between, month_bucket, percent, product_key, round1
+from ledgerline.functions import days_between, fold_key, month_bucket, percent, product_key, round1
 from ledgerline.operators.lookups import broadcast_if_small
 from ledgerline.schemas import DEALS, STAGES, WON
+from ledgerline.sources.sinks import write_table
+from ledgerline.sources.tables import table_path
 
 DEAL_COLUMNS = [f.name for f in DEALS.fields]
 
@@ -124,6 +128,50 @@ def load_validated(
     return deals.sparkSession.read.parquet(out_dir).select(*DEAL_COLUMNS, "issues")
 
 
+def _listed_spelling(df: DataFrame, column: str, names: DataFrame, key: Callable[[str], Column]) -> DataFrame:
+    """Give ``column`` the listed spelling where only its key is listed; other values stay.
+
+    ``names`` has the listed names in a column of the same name.  Of several
+    with one key, the smallest by code point is taken.
+    """
+    listed = names.groupBy(key(column).alias("_key")).agg(F.sort_array(F.collect_set(column)).alias("_names"))
+    joined = df.withColumn("_key", key(column)).join(broadcast_if_small(listed, bounded_by=names), "_key", "left")
+    known = F.coalesce(F.array_contains("_names", F.col(column)), F.lit(True))
+    mended = F.when(known, F.col(column)).otherwise(F.col("_names")[0])
+    return joined.withColumns({column: mended, f"_{column}_repaired": ~known}).drop("_key", "_names")
+
+
+def repair_deals(deals: DataFrame, teams: DataFrame, products: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Distinct deals with misspelt stages, agents, products and accounts given their listed names.
+
+    ``repaired`` names the changed columns.  A value that is listed as it
+    stands never changes, so repairing the result again changes nothing.
+    """
+    stages = deals.sparkSession.createDataFrame([(s,) for s in STAGES], "deal_stage string")
+    lists = {
+        "deal_stage": (stages, fold_key),
+        "sales_agent": (teams, fold_key),
+        "product": (products, product_key),
+        "account": (accounts, fold_key),
+    }
+    mended = deals.select(*DEAL_COLUMNS).distinct()
+    for column, (names, key) in lists.items():
+        mended = _listed_spelling(mended, column, names.select(column), key)
+    changed = F.array_compact(F.array(*[F.when(F.col(f"_{c}_repaired"), F.lit(c)) for c in lists]))
+    return mended.select(*DEAL_COLUMNS, changed.alias("repaired"))
+
+
+def write_repaired(
+    deals: DataFrame, teams: DataFrame, products: DataFrame, accounts: DataFrame, out_dir: str
+) -> DataFrame:
+    """Write the repaired deals, with the lookups beside them, as a folder that every deal job can read."""
+    tables = {"sales_teams": teams, "products": products, "accounts": accounts}
+    write_table(repair_deals(deals, teams, products, accounts), table_path(out_dir, "deals"))
+    for name, lookup in tables.items():
+        write_table(lookup, table_path(out_dir, name))
+    return deals.sparkSession.read.parquet(table_path(out_dir, "deals"))
+
+
 def quality_report(deals: DataFrame, teams: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct deals breaking each rule, and repeated export rows, with shares.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions import to_flag, to_int_prefix, trim_space
+from ledgerline.functions import name_key, to_flag, to_int_prefix, trim_space
 from ledgerline.functions.json import profile_json
 from ledgerline.operators.lookups import null_safe_anti_join
 from ledgerline.schemas import INSTRUMENTS, PROFILE_FIELDS, URGENCY_LEVELS, VERSION_KEY
@@ -243,6 +243,23 @@ def edit_history(raw: DataFrame) -> DataFrame:
     return per_row.where(F.col("versions") >= 2)
 
 
+def duplicate_clients(raw: DataFrame) -> DataFrame:
+    """Clients whose current name stands on several sheet rows, however it was typed.
+
+    ``ages`` has the clients' ages in the order of ``row_numbers``, null where
+    unknown, so that a reader can tell namesakes apart.
+    """
+    named = current_versions(clean_intake(raw)).select(name_key("name").alias("name_key"), "row_number", "age")
+    rows = F.array_sort(F.collect_list(F.struct("row_number", "age"))).alias("_rows")
+    return (
+        named.where(F.col("name_key") != "")
+        .groupBy("name_key")
+        .agg(F.count("*").alias("clients"), rows)
+        .where(F.col("clients") > 1)
+        .select("name_key", "clients", F.col("_rows.row_number").alias("row_numbers"), F.col("_rows.age").alias("ages"))
+    )
+
+
 # Expected forms of the raw intake fields, as regular expressions over trimmed text.
 NAME_FORM = r"^[\p{L} '\-.]*$"
 AGE_FORM = r"^[0-9]{1,3}$"

@@ -96,6 +96,12 @@ def deals_load_validated(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def deals_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """The repaired table; its folder takes the place of the export in every deal job."""
+    tables = _read(spark, folder, "deals", "sales_teams", "products", "accounts")
+    return deals.write_repaired(*tables, work_dir(spark, "deals-repaired"))
+
+
 def deal_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return deals.quality_report(*_read(spark, folder, "deals", "sales_teams", "products"))
 
@@ -226,6 +232,10 @@ def sector_days_to_close(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.sector_days_to_close(*_read(spark, folder, "deals", "accounts"))
 
 
+def account_churn(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    return accounts.account_churn(_deals(spark, folder), as_of)
+
+
 def account_parent_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.parent_rollup(read_table(spark, folder, "accounts"))
 
@@ -285,6 +295,10 @@ def intake_edit_history(spark: SparkSession, folder: str) -> DataFrame:
     return intake.edit_history(_intake(spark, folder))
 
 
+def duplicate_clients(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.duplicate_clients(_intake(spark, folder))
+
+
 def intake_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return intake.quality_report(_intake(spark, folder))
 
@@ -372,6 +386,12 @@ def repeat_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return replies.repeat_scoring(_intake(spark, folder), _replies(spark, folder))
 
 
+def repeat_scoring_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.repeat_scoring_cost(
+        _intake(spark, folder), _replies(spark, folder), read_table(spark, folder, "reply_usage")
+    )
+
+
 def _stream_dirs(spark: SparkSession, name: str, keep: str | None) -> tuple[str, str]:
     base = _place(spark, name, keep)
     return f"{base}/output", f"{base}/checkpoint"

@@ -393,6 +393,34 @@ def repeat_scoring(raw: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def repeat_scoring_cost(raw: DataFrame, replies: DataFrame, usage: DataFrame) -> DataFrame:
+    """Requests that scored a version which already had an accepted answer, with what each one wasted.
+
+    Tokens and costs are those billed for the request's replies; ``unbilled``
+    counts its replies without a known cost.
+    """
+    requests = resolve_requests(check_replies(replies), []).select(
+        "request_id", "row_number", "model", "requested_at", "status"
+    )
+    scored = scored_deliveries(requests, raw, ("profile_json",)).where(F.col("match_profile_json").isNotNull())
+    # The first accepted request of each version is a small aggregate, whatever the number of repeats.
+    version = ["row_number", "match_profile_json"]
+    place = F.struct("requested_at", "request_id")
+    first = scored.where(F.col("status") == STATUS_OK).groupBy(*version).agg(F.min(place).alias("_first"))
+    wasted = scored.join(first, version).where(place > F.col("_first"))
+
+    calls = replies.select("request_id", "reply_id").distinct()
+    billed = calls.join(usage.distinct().withColumn("_billed", F.col("cost").isNotNull()), "reply_id", "left")
+    costs = billed.groupBy("request_id").agg(
+        F.count_distinct("reply_id").alias("replies"),
+        F.sum("prompt_tokens").alias("prompt_tokens"),
+        F.sum("completion_tokens").alias("completion_tokens"),
+        F.sum("cost").cast("decimal(28,8)").alias("cost"),
+        F.count_if(~F.coalesce("_billed", F.lit(False))).alias("unbilled"),
+    )
+    return wasted.select("request_id", "row_number", "model", "requested_at").join(costs, "request_id")
+
+
 def urgency_drift(raw: DataFrame, replies: DataFrame) -> DataFrame:
     """Per model and week (Monday, UTC) of the accepted answer: answers whose urgency
     differs from the rule triage of the same profile, and their share."""

@@ -73,6 +73,15 @@ MODEL_REPLIES = T.StructType(
     ]
 )
 
+REPLY_USAGE = T.StructType(
+    [
+        T.StructField("reply_id", T.LongType()),
+        T.StructField("prompt_tokens", T.LongType()),
+        T.StructField("completion_tokens", T.LongType()),
+        T.StructField("cost", T.DecimalType(18, 8)),
+    ]
+)
+
 TABLES = {
     "deals": DEALS,
     "sales_teams": SALES_TEAMS,
@@ -80,6 +89,7 @@ TABLES = {
     "accounts": ACCOUNTS,
     "intake_raw": INTAKE_RAW,
     "model_replies": MODEL_REPLIES,
+    "reply_usage": REPLY_USAGE,
 }
 
 # Deal stages in dashboard order; stage_order is the 1-based position.

@@ -73,6 +73,7 @@ CASES = {
     "account_won_revenue": accounts.ACCOUNT_WON_REVENUE_SQL,
     "sector_win_rate": accounts.SECTOR_WIN_RATE_SQL,
     "sector_days_to_close": accounts.SECTOR_DAYS_TO_CLOSE_SQL,
+    "account_churn": accounts.ACCOUNT_CHURN_SQL,
     "account_parent_rollup": accounts.PARENT_ROLLUP_SQL,
     "account_group_revenue": accounts.GROUP_REVENUE_SQL,
 }
