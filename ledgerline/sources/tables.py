@@ -8,10 +8,13 @@ column pruning and filter pushdown.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.operators.lookups import broadcast_if_small
 from ledgerline.schemas import TABLES
+from ledgerline.session import work_dir
 
 
 def table_path(folder: str, name: str) -> str:
@@ -77,8 +80,6 @@ def read_csv(
     else:
         reader = reader.option("inferSchema", True)
     df = reader.csv(path)
-    from pyspark.sql import functions as F
-
     for token in null_values:
         df = df.select(
             *[
@@ -93,26 +94,43 @@ def read_csv(
     return df
 
 
-def read_sheet_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_sheet_export(
+    spark: SparkSession, path: str, columns: list[str], one_sheet: bool = False, multi_line: bool = True
+) -> DataFrame:
     """Read exported sheet files (headed CSV) as text, numbering rows as the sheet does.
 
     Every column is read as text, so cleaning decides the types.  The header
-    is sheet row 1, so the first data row is 2.  A multi-line CSV file is read
-    by one task in file order, so the position within the file is the row.
-    """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
+    is sheet row 1, so the first data row is 2.  Each file is a sheet, or with
+    ``one_sheet`` all files are parts of one, in the order of their names.  A
+    file whose cells may hold line breaks (``multi_line``) is read by one task.
 
+    The rows are written once with the place where each was read.  Counts per
+    part of a file then give every part's first row number, so rows are
+    numbered where they are and never put in order together.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    rows = (
+    staged = work_dir(spark, "sheet-rows")
+    (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .schema(schema)
         .csv(path)
-        .select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos"))
+        .select(
+            "*",
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_pos"),
+        )
+        .write.parquet(staged)
+    )
+    rows = spark.read.parquet(staged)
+    parts = rows.groupBy("_file", "_block").agg(F.min("_pos").alias("_first"), F.count("*").alias("_rows"))
+    sheet = Window.partitionBy(F.lit(0) if one_sheet else F.col("_file"))
+    before = sheet.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        "_file", "_block", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_offset")
     )
-    in_file = Window.partitionBy("_file").orderBy("_pos")
-    return rows.select(
-        (F.row_number().over(in_file) + 1).cast("long").alias("row_number"), *columns
+    return rows.join(broadcast_if_small(offsets), ["_file", "_block"]).select(
+        (F.col("_pos") + F.col("_offset") + 2).alias("row_number"), *columns
     )

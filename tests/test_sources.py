@@ -67,3 +67,25 @@ def test_sheet_export_numbers_rows_per_file(spark, scratch):
             fh.write("name,age\n" + "\n".join(rows) + "\n")
     got = sorted((r.name, r.row_number, r.age) for r in read_sheet_export(spark, scratch, ["name", "age"]).collect())
     assert got == [("Ann", 2, "45"), ("Bo", 3, "3,2"), ("Cy", 4, "70"), ("Di", 2, "30")]
+
+
+def test_parts_of_a_sheet_are_numbered_through(spark, scratch):
+    from ledgerline.sources.tables import read_sheet_export
+
+    # Invented rows in parts of uneven size, one of them empty.
+    sizes = [3, 0, 400, 1, 90]
+    names = [f"client {i}" for i in range(sum(sizes))]
+    left = iter(names)
+    for part, size in enumerate(sizes):
+        with open(f"{scratch}/part-{part:05d}.csv", "w") as fh:
+            fh.write("name,age\n" + "".join(f"{next(left)},{i}\n" for i in range(size)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        # Small splits, so that one file is read by several tasks.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        for multi_line in (True, False):
+            rows = read_sheet_export(spark, scratch, ["name", "age"], one_sheet=True, multi_line=multi_line).collect()
+            assert [r.name for r in sorted(rows, key=lambda r: r.row_number)] == names
+            assert sorted(r.row_number for r in rows) == list(range(2, len(names) + 2))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
