@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 TOKENS = re.compile(
     r"""<!--.*?(?:-->|$)
-    |<(?P<raw>script|style|noscript|template|svg|textarea|iframe)\b.*?(?:</(?P=raw)\s*>|$)
+    |<svg(?=[\s/])(?:"[^"]*"|'[^']*'|[^'">])*/>
+    |<(?P<raw>script|style|noscript|template|svg|textarea|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|$)
     |<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*)(?:>|$)
     |<[!?/].*?(?:>|$)
     |(?P<text>[^<]+|<)""",

@@ -86,7 +86,7 @@ CREATIVE_COMMONS = {
 for _short, _long in CREATIVE_COMMONS.items():
     TEMPLATES[f"CC-{_short}-4.0-notice"] = f"Licensed under CC {_short} 4.0."
     TEMPLATES[f"CC-{_short}-4.0-long-notice"] = f"licensed under a Creative Commons {_long} 4.0 International License"
-TEMPLATES |= {f"{path.stem}-text": path.read_text("utf-8") for path in sorted(TEXTS.glob("*.txt"))}
+WHOLE_TEXTS = {f"{path.stem}-text": path.read_text("utf-8") for path in sorted(TEXTS.glob("*.txt"))}
 
 # Words that tell a template from its neighbours.  They must stand in a match as they are here, with none between them.
 NAMES = {
@@ -121,6 +121,11 @@ NAMES |= {f"CC-{short}-4.0-long-notice": [f"Creative Commons {long} 4.0"] for sh
 MATCH = "array<struct<template:string,coverage:double,start:int,end:int>>"
 
 
+def _words(text: str) -> list[str]:
+    """Lower-case words of a text, one for each match of ``WORD``."""
+    return [word.lower() for word in WORD.findall(text)]
+
+
 def _winnowed(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of shingles that are the least of a window of neighbours, with their positions."""
     shingles = map(" ".join, zip(*(words[i:] for i in range(SHINGLE))))
@@ -185,15 +190,15 @@ def align_whole(template: list[str], words: list[str], start: int, end: int) ->
 class LicenseIndex:
     """Inverted index from winnowed hashes to templates and places in them."""
 
-    def __init__(self, templates: dict[str, str]):
-        self.templates = {name: WORD.findall(text.lower()) for name, text in templates.items()}
-        self.names = {name: [WORD.findall(n.lower()) for n in NAMES.get(name, [])] for name in templates}
+    def __init__(self, notices: dict[str, str], whole_texts: dict[str, str] | None = None):
+        self.whole_texts = set(whole_texts or ())
+        self.templates = {name: _words(text) for name, text in (notices | (whole_texts or {})).items()}
+        self.names = {name: [_words(n) for n in NAMES.get(name, [])] for name in self.templates}
         self.places: dict[int, list[tuple[str, int]]] = {}
         for name, words in self.templates.items():
-            # Every shingle is indexed, so any winnowed hash of a document can find it.
-            for i in range(len(words) - SHINGLE + 1):
-                key = xxhash.xxh64_intdigest(" ".join(words[i : i + SHINGLE]))
-                self.places.setdefault(key, []).append((name, i))
+            # Whatever four words in a row a document shares with a template, both keep a hash of three of them.
+            for key, place in zip(*(x.tolist() for x in _winnowed(words))):
+                self.places.setdefault(key, []).append((name, place))
         self.hashes = np.array(sorted(self.places), np.uint64)
 
     def named(self, name: str, words: list[str]) -> bool:
@@ -202,14 +207,14 @@ class LicenseIndex:
 
     def find(self, text: str, min_coverage: float) -> list[tuple[str, float, int, int]]:
         """Templates in a text: name, share of its words present, start and end in characters."""
-        words = WORD.findall(text.lower())
+        words = _words(text)
         hashes, positions = _winnowed(words)
         known = np.searchsorted(self.hashes, hashes, "right") > np.searchsorted(self.hashes, hashes)
         starts: dict[str, list[int]] = {}
         whole: dict[str, list[int]] = {}
         for value, position in zip(hashes[known].tolist(), positions[known].tolist()):
             for name, place in self.places[value]:
-                if name.endswith("-text"):
+                if name in self.whole_texts:
                     whole.setdefault(name, []).append(position - place)
                     continue
                 near = starts.setdefault(name, [])
@@ -253,19 +258,26 @@ class LicenseIndex:
 
 
 def license_matches(
-    docs: DataFrame, templates: dict[str, str] | None = None, min_coverage: float = MIN_COVERAGE
+    docs: DataFrame,
+    notices: dict[str, str] | None = None,
+    whole_texts: dict[str, str] | None = None,
+    min_coverage: float = MIN_COVERAGE,
 ) -> DataFrame:
     """One row per license text in a document: ``doc_id``, ``template``, ``coverage``, ``start``, ``end``.
 
     Positions are in characters, ``end`` exclusive; ``coverage`` is the share
     of the template's words that are there in order.  Texts that are null, empty or
     without licenses give no row; repeated rows of ``docs`` give theirs each.
+    Templates are ``notices``, found with a few words changed, and
+    ``whole_texts``, found without some of their sections too; by default those
+    that this module knows.
     """
-    wanted = templates or TEMPLATES
+    if notices is None and whole_texts is None:
+        notices, whole_texts = TEMPLATES, WHOLE_TEXTS
 
     @F.arrow_udf(MATCH)
     def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = LicenseIndex(wanted)
+        index = LicenseIndex(notices or {}, whole_texts)
         names = ["template", "coverage", "start", "end"]
         kind = pa.list_(
             pa.struct([("template", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())])

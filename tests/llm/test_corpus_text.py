@@ -176,13 +176,14 @@ def test_licenses_with_changed_words(spark):
 
 
 def test_a_notice_of_another_license_is_not_taken_for_its_neighbour():
-    index = license_scan.LicenseIndex(license_scan.TEMPLATES)
+    index = license_scan.LicenseIndex(license_scan.TEMPLATES, license_scan.WHOLE_TEXTS)
+    templates = license_scan.TEMPLATES | license_scan.WHOLE_TEXTS
 
     def found(text):
         return {name for name, *_ in index.find(text, license_scan.MIN_COVERAGE)}
 
     for name in license_scan.NAMES:
-        assert name in found(license_scan.TEMPLATES[name])
+        assert name in found(templates[name])
     gpl = license_scan.TEMPLATES["GPL-3.0-notice"]
     clause = license_scan.TEMPLATES["GPL-3.0-or-later"]
     assert "MIT-notice" not in found("Released under the BSD License.")
@@ -194,10 +195,40 @@ def test_a_notice_of_another_license_is_not_taken_for_its_neighbour():
 
 
 def test_whole_texts_and_notices_are_found_as_themselves():
-    index = license_scan.LicenseIndex(license_scan.TEMPLATES)
-    for name, text in license_scan.TEMPLATES.items():
+    index = license_scan.LicenseIndex(license_scan.TEMPLATES, license_scan.WHOLE_TEXTS)
+    for name, text in (license_scan.TEMPLATES | license_scan.WHOLE_TEXTS).items():
         found = index.find(f"Some words before. {text} Some words after.", license_scan.MIN_COVERAGE)
         assert name in [f[0] for f in found], name
         if name.endswith("-text"):
             assert [f[0] for f in found] == [name]
             assert found[0][3] - found[0][2] > 0.95 * len(text.strip())
+
+
+def test_license_places_hold_in_any_script():
+    rng = random.Random(8)
+    index = license_scan.LicenseIndex(license_scan.TEMPLATES)
+    # Letters that change their length or split a word when they are lower-cased, marks and signs.
+    odd = ["İstanbul", "İ", "ŉ", "ẞtraße", "ΑΣ", "e\u0301", "🙂", "東京", "a_b", "x.", "\u0130\u0130-I", "\n", "--"]
+    for name, notice in license_scan.TEMPLATES.items():
+        for _ in range(5):
+            before, after = (" ".join(rng.choices(odd, k=rng.randrange(12))) for _ in range(2))
+            text = f"{before} . {notice} . {after}"
+            spans = {n: text[start:end] for n, _, start, end in index.find(text, license_scan.MIN_COVERAGE)}
+            words = license_scan.WORD.findall(notice)
+            assert license_scan.WORD.findall(spans[name]) == words, (name, text)
+
+
+def test_text_after_drawings_is_kept():
+    for drawing in ('<svg width="1"/>', "<svg/>", "<svg-icon></svg-icon>", '<svg a="/"><text>No</text></svg>', "<scripted>",
+                    '<svg viewBox="0 0 9 9" ><path d="M1 1"/></svg>'):
+        assert html_extract.main_text(f"<article>{PROSE}{drawing}<p>More, text.</p></article>").endswith("\nMore, text.")
+
+
+def test_ratios_choose_the_content_of_plain_pages(monkeypatch):
+    # Nothing names the menu and the links but their short, unpunctuated blocks.
+    links = "".join(f"<li><a href='/{i}'>Topic {i}</a></li>" for i in range(12))
+    page = f"<div><ul>{links}</ul></div><div><h2>Title</h2>{PROSE * 4}</div><div><ul>{links}</ul></div>"
+    text = html_extract.main_text(PROSE)
+    assert html_extract.main_text(page) == "\n".join(["Title"] + [text] * 4)
+    monkeypatch.setattr(html_extract, "content_weights", lambda blocks, reach=1: [len(b[2]) for b in blocks])
+    assert "Topic 3" in html_extract.main_text(page)
