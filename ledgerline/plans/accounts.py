@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import fold_key, percent, round1
+from ledgerline.functions import fold_key, percent, product_key, round1
 from ledgerline.operators.hierarchy import resolve_ultimate_parent
 from ledgerline.operators.lookups import broadcast_if_small
 from ledgerline.plans.kpis import is_closed, is_won
@@ -127,6 +127,76 @@ WHERE y.year <= 2024
 """
 
 
+def next_products(deals: DataFrame, products: DataFrame) -> DataFrame:
+    """Catalogue products that each customer hasn't bought, best offers first.
+
+    An offer scores by how many customers bought it together with each product
+    that the customer has; ``because_of`` is the one whose buyers bought the
+    offer most often.  A customer's purchases are a list no longer than the
+    catalogue, so only the counts per pair of products are shared.
+    """
+    catalogue = broadcast_if_small(products.select(product_key("product").alias("_pkey"), F.col("product").alias("product_name")))
+    baskets = (
+        deals.where(is_won())
+        .select(fold_key("account").alias("account_key"), product_key("product").alias("_pkey"))
+        .where(F.col("account_key") != "")
+        .distinct()
+        .join(catalogue, "_pkey")
+        .groupBy("account_key")
+        .agg(F.collect_set("product_name").alias("basket"))
+    )
+    pairs = (
+        baskets.select(F.explode("basket").alias("product_name"), "basket")
+        .select("product_name", F.explode("basket").alias("q"))
+        .groupBy("product_name", "q")
+        .agg(F.count("*").alias("both"))
+    )
+    buyers = pairs.where(F.col("product_name") == F.col("q")).select("q", F.col("both").alias("buyers"))
+    partners = pairs.join(buyers, "q").groupBy("product_name").agg(
+        F.collect_list(F.struct((-F.col("both") / F.col("buyers")).alias("rarity"), "q", "both")).alias("partners")
+    )
+    names = products.agg(F.collect_set("product")).scalar()
+    mine = F.filter("partners", lambda p: F.array_contains("basket", p["q"]))
+    offers = (
+        baskets.select("account_key", "basket", F.explode(F.array_except(names, F.col("basket"))).alias("product_name"))
+        .join(broadcast_if_small(partners, bounded_by=products), "product_name", "left")
+        .select("account_key", "product_name", F.coalesce(mine, F.array()).alias("mine"))
+    )
+    best = Window.partitionBy("account_key").orderBy(F.desc("score"), "product_name")
+    return offers.select(
+        "account_key",
+        "product_name",
+        F.aggregate("mine", F.lit(0).cast("long"), lambda total, p: total + p["both"]).alias("score"),
+        F.array_min("mine").getField("q").alias("because_of"),
+    ).withColumn("offer_rank", F.row_number().over(best))
+
+
+NEXT_PRODUCTS_SQL = """
+WITH bought AS (
+    SELECT DISTINCT lower(trim(d.account)) AS account_key, p.product
+    FROM deals d JOIN products p ON lower(replace(p.product, ' ', '')) = lower(replace(d.product, ' ', ''))
+    WHERE d.deal_stage = 'Won' AND trim(d.account) <> ''
+),
+pairs AS (
+    SELECT a.product AS p, b.product AS q, count(*) AS n FROM bought a JOIN bought b USING (account_key) GROUP BY ALL
+),
+scored AS (
+    SELECT c.account_key, p.product AS product_name, coalesce(sum(x.n), 0)::BIGINT AS score,
+           first(x.q ORDER BY x.n / t.n::DOUBLE DESC, x.q) FILTER (x.n > 0) AS because_of
+    FROM (SELECT DISTINCT account_key FROM bought) c
+    CROSS JOIN products p
+    LEFT JOIN bought own ON own.account_key = c.account_key AND own.product = p.product
+    JOIN bought b ON b.account_key = c.account_key
+    LEFT JOIN pairs x ON x.p = p.product AND x.q = b.product
+    LEFT JOIN pairs t ON t.p = b.product AND t.q = b.product
+    WHERE own.product IS NULL
+    GROUP BY ALL
+)
+SELECT *, row_number() OVER (PARTITION BY account_key ORDER BY score DESC, product_name)::INTEGER AS offer_rank
+FROM scored
+"""
+
+
 def parent_rollup(accounts: DataFrame) -> DataFrame:
     """Each account's ultimate parent company, chain depth and whether the chain dangles."""
     resolved = resolve_ultimate_parent(accounts, "account", "subsidiary_of")

@@ -16,7 +16,7 @@ from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import accounts, deals, forecast, intake, kpis, odds, replies, runs, sales
+from ledgerline.plans import accounts, deals, forecast, intake, kpis, odds, replies, runs, sales, workload
 from ledgerline.schemas import INTAKE_RAW
 from ledgerline.session import work_dir
 from ledgerline.sources.tables import read_existing, read_table, table_stream_path
@@ -134,6 +134,10 @@ def region_monthly_win_rate(spark: SparkSession, folder: str) -> DataFrame:
     return sales.region_monthly_win_rate(*_read(spark, folder, "deals", "sales_teams"))
 
 
+def region_workload_history(spark: SparkSession, folder: str) -> DataFrame:
+    return workload.region_workload(*_read(spark, folder, "deals", "sales_teams"))
+
+
 def won_revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return sales.won_revenue_by_region(*_read(spark, folder, "deals", "sales_teams"))
 
@@ -236,6 +240,10 @@ def account_churn(spark: SparkSession, folder: str, as_of: dt.date = dt.date(202
     return accounts.account_churn(_deals(spark, folder), as_of)
 
 
+def account_next_products(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.next_products(*_read(spark, folder, "deals", "products"))
+
+
 def account_parent_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.parent_rollup(read_table(spark, folder, "accounts"))
 

@@ -12,7 +12,7 @@ import math
 import duckdb
 import pytest
 
-from ledgerline.plans import accounts, blocks, deals, forecast, jobs, kpis, sales
+from ledgerline.plans import accounts, blocks, deals, forecast, jobs, kpis, sales, workload
 
 TABLES = ["deals", "sales_teams", "products", "accounts", "intake_raw", "model_replies"]
 
@@ -74,6 +74,8 @@ CASES = {
     "sector_win_rate": accounts.SECTOR_WIN_RATE_SQL,
     "sector_days_to_close": accounts.SECTOR_DAYS_TO_CLOSE_SQL,
     "account_churn": accounts.ACCOUNT_CHURN_SQL,
+    "account_next_products": accounts.NEXT_PRODUCTS_SQL,
+    "region_workload_history": workload.REGION_WORKLOAD_SQL,
     "account_parent_rollup": accounts.PARENT_ROLLUP_SQL,
     "account_group_revenue": accounts.GROUP_REVENUE_SQL,
 }
