@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.plans import accounts, deals, forecast, intake, kpis, odds, replies, runs, sales, workload
 from ledgerline.schemas import INTAKE_RAW
 from ledgerline.session import work_dir
-from ledgerline.sources.tables import read_existing, read_table, table_stream_path
+from ledgerline.sources.tables import read_existing, read_table, table_path, table_stream_path
 
 if TYPE_CHECKING:
     from ledgerline.plans.scoring import ScorerFactory
@@ -505,3 +505,22 @@ def intake_scored_stream(
     )
     query.awaitTermination()
     return scored.read_scored(spark, answers)
+
+
+def triage_lawyer_approval(
+    spark: SparkSession, folder: str, reviews: str | None = None, keep: str | None = None
+) -> DataFrame:
+    """Triages released by the reviews that land in the folder ``reviews``, by default among the tables; the others wait."""
+    from ledgerline.streaming import approval
+
+    intake_triage_stream(spark, folder, keep=(base := _place(spark, "approval", keep)))
+    drafts, final = f"{base}/intake-triage/output", f"{base}/final"
+    query = approval.start_approval(
+        approval.read_draft_stream(spark, drafts),
+        approval.read_review_stream(spark, reviews or table_path(folder, "reviews")),
+        final,
+        f"{base}/checkpoint",
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    return approval.read_with_status(spark, drafts, final)
