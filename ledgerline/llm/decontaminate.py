@@ -8,7 +8,7 @@ shared passage.  Hits are then extended to their windows' words and compared
 exactly.
 
 Only the benchmark's fingerprints are broadcast, in parts of a fixed size if
-they are many; documents are never shuffled with their text.
+they are many; finding hits never shuffles documents with their text.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import written
+from ledgerline.operators.lookups import broadcast_if_small
 
 WINDOW = 10
 GRAM = 5
@@ -148,7 +149,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, broadcast_rows: int =
     ``items`` (sorted ids, as strings, of the items whose windows occur).
     """
     windows = written(benchmark_windows(benchmark), "benchmark-windows")
-    return _hits(_looked_up(docs, windows, broadcast_rows), windows)
+    # Written first: else the optimizer compares texts before it looks fingerprints up, and builds them for every window.
+    return _hits(written(_looked_up(docs, windows, broadcast_rows), "benchmark-lookups"), windows)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, broadcast_rows: int = BROADCAST_FINGERPRINTS) -> DataFrame:
@@ -171,9 +173,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, broadcast_rows: int = B
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows that contain a benchmark window; all columns stay."""
+    """``docs`` without the rows that contain a benchmark window; all columns stay.
+
+    Null and empty texts contain none, and repeated rows stay or go together.
+    Documents are shuffled only if those to drop are too many to broadcast.
+    """
     hits = benchmark_hits(docs, benchmark).select(
         F.col("doc_id").alias("__hit_id"), F.col("text_hash").alias("__hit_hash")
     )
     same = F.col("doc_id").eqNullSafe(F.col("__hit_id")) & (F.xxhash64("text") == F.col("__hit_hash"))
-    return docs.join(hits, same, "left_anti")
+    return docs.join(broadcast_if_small(written(hits, "contaminated")), same, "left_anti")
