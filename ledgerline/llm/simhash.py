@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.storage import written
+from ledgerline.operators.lookups import broadcast_if_small
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 17
@@ -41,6 +42,8 @@ PAIRS_AT_ONCE = 1 << 20
 FAN_OUT = 8
 # How often crowded buckets are divided: after three times, members agree on 43 of 64 bits.
 DIVISIONS = 3
+# Tasks that the members of one large group are dealt to when they get its smallest document.
+ROOT_SALTS = 16
 
 
 def simhash(text: str, shingle_words: int) -> int:
@@ -242,9 +245,13 @@ def near_duplicates(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
     roots = written(connected_components(fingerprint_links(distinct, distance)), "groups")
     linked = roots.join(distinct, roots["node"] == distinct["fingerprint"])
     firsts = linked.groupBy("root").agg(F.min("first_doc").alias("component_id"))
+    # A group's root stands once per salt, so that the members of a large group meet it in many tasks.
+    firsts = firsts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(ROOT_SALTS - 1))))
+    salt = F.pmod(F.xxhash64("fingerprint"), F.lit(ROOT_SALTS)).cast("int")
     groups = (
         distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
-        .join(firsts, "root", "left")
+        .withColumn("salt", salt)
+        .join(firsts, ["root", "salt"], "left")
         .select("fingerprint", F.when(F.col("root").isNull(), F.col("first_doc")).otherwise(F.col("component_id")).alias("component_id"))
     )
     return fingerprints.join(groups, "fingerprint").select(*fingerprints.columns, "component_id")
@@ -267,5 +274,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
     # Among equal ids the row number decides; a null id comes last.
     order = F.struct(F.col("doc.doc_id").isNull().alias("missing"), F.col("doc.doc_id").alias("id"), "doc_row")
     rows = numbered.select(order.alias("doc_id"), "fingerprint")
-    kept = near_duplicates(rows, distance).select(F.col("component_id.doc_row").alias("doc_row")).distinct()
-    return numbered.join(kept, "doc_row", "left_semi").select("doc.*")
+    dropped = near_duplicates(rows, distance).where(F.col("component_id.doc_row") != F.col("doc_id.doc_row"))
+    dropped = written(dropped.select(F.col("doc_id.doc_row").alias("doc_row")), "dropped")
+    # Documents are shuffled only if those to drop are too many to broadcast.
+    return numbered.join(broadcast_if_small(dropped), "doc_row", "left_anti").select("doc.*")
