@@ -33,7 +33,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts; all documents stay."""
     scanned = secret_scan.with_secrets(docs.select(F.struct("*").alias("__doc"), "text"))
-    clean = scanned.select("__doc", secret_scan.redact("text", "secrets").alias("__clean"))
+    clean = secret_scan.redact(scanned, "__clean")
     renewed = {"text": F.col("__clean"), "n_chars": F.length("__clean").cast("long")}
     return clean.select(*[renewed.get(c, F.col(f"__doc.`{c}`")).alias(c) for c in docs.columns])
 

@@ -18,6 +18,8 @@ per document, so a document with many tokens doesn't raise more false alarms.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,11 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{16,}"
 SHORTEST = 20
-TOKEN = rf"[A-Za-z0-9+/_-]{{{SHORTEST},}}"
+# Stands for the characters of known secrets while tokens are looked for; a token next to one is part of it.
+HIDDEN = "\uffff"
+TOKEN = rf"(?<![A-Za-z0-9+/_\x{{FFFF}}-])[A-Za-z0-9+/_-]{{{SHORTEST},}}+(?!\x{{FFFF}})"
+# Elements combined at once, and characters of a piece of text.
+BLOCK, PIECE = 64, 512
 KINDS = ["assign", "access", "hex", "random"]
 
 # Each alphabet in the order of its values.
@@ -51,44 +57,87 @@ REJECT_Z = 3.3  # a randomness test fails beyond this many standard deviations
 FALSE_DISCOVERIES = 0.001
 
 
-def _spans(text: str, pattern: str, kind: str, long_enough: Column | None = None) -> Column:
-    """Leftmost non-overlapping matches as (start, kind number, kind, end, match), in code points.
+def _before(values: str, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each element of an integer array column, all elements before it combined, starting from 0.
 
-    The texts between matches and the matches themselves give the positions.
-    ``long_enough`` is an array saying which matches to keep.
+    Blocks are combined first, and then the elements within each: time grows
+    with the array's length, while appending to one growing array takes its square.
     """
-    regex = F.lit(pattern)
-    matches = F.regexp_extract_all(text, regex, F.lit(0))
-    keep = long_enough if long_enough is not None else F.transform(matches, lambda m: F.lit(True))
-    parts = F.arrays_zip(
-        F.transform(F.split(text, pattern), lambda p: F.length(p)).alias("gap"), matches.alias("match"), keep.alias("keep")
-    )
-    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,match:string>>")
-    found = F.aggregate(
-        parts,
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda done, p: F.struct(
-            (done["at"] + p["gap"] + F.coalesce(F.length(p["match"]), F.lit(0))).alias("at"),
-            F.when(
-                p["keep"],
-                F.concat(
-                    done["spans"],
-                    F.array(
-                        F.struct(
-                            (done["at"] + p["gap"]).alias("start"),
-                            F.lit(KINDS.index(kind)).alias("rank"),
-                            F.lit(kind).alias("kind"),
-                            (done["at"] + p["gap"] + F.length(p["match"])).alias("end"),
-                            p["match"].alias("match"),
-                        )
-                    ),
-                ),
-            )
-            .otherwise(done["spans"])
-            .alias("spans"),
-        ),
-    ).getField("spans")
-    return F.when(F.col(text).rlike(pattern), found).otherwise(none)
+    size, none = F.size(values), F.array().cast("array<int>")
+
+    def append(first: Column, elements: Column) -> Column:
+        state = F.struct(first.alias("all"), none.alias("before"))
+        return F.aggregate(
+            elements,
+            state,
+            lambda s, x: F.struct(combine(s["all"], x).alias("all"), F.concat(s["before"], F.array(s["all"])).alias("before")),
+        ).getField("before")
+
+    starts = F.sequence(F.lit(1), F.greatest(size, F.lit(1)), F.lit(BLOCK))
+    sums = F.transform(starts, lambda at: F.aggregate(F.slice(values, at, BLOCK), F.lit(0), combine))
+    parts = F.zip_with(starts, append(F.lit(0), sums), lambda at, first: append(first, F.slice(values, at, BLOCK)))
+    return F.when(size == 0, none).otherwise(F.flatten(parts))
+
+
+def _with_spans(df: DataFrame, into: str, text: str, pattern: str, kind: str, group: int = 0, shortest: int = 0) -> DataFrame:
+    """Add the leftmost non-overlapping matches as (start, kind number, kind, end, match), in code points.
+
+    The lengths of the matches and of the texts between them give the places.
+    Matches whose ``group`` is shorter than ``shortest`` are left out.  Each
+    step is a column of its own, so that none is computed twice.
+    """
+    found = F.size("__matches") > 0
+    df = df.withColumn("__matches", F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    df = df.withColumn("__values", F.when(found, F.regexp_extract_all(text, F.lit(pattern), F.lit(group))))
+    df = df.withColumn("__gaps", F.when(found, F.transform(F.split(text, pattern), lambda part: F.length(part))))
+    df = df.withColumn("__steps", F.when(found, F.transform("__matches", lambda m, i: F.get("__gaps", i) + F.length(m))))
+    df = df.withColumn("__before", F.when(found, _before("__steps", lambda x, y: x + y)))
+
+    def span(match: Column, i: Column) -> Column:
+        start = F.get("__before", i) + F.get("__gaps", i)
+        return F.when(
+            F.length(F.get("__values", i)) >= shortest,
+            F.struct(
+                start.alias("start"),
+                F.lit(KINDS.index(kind)).alias("rank"),
+                F.lit(kind).alias("kind"),
+                (start + F.length(match)).alias("end"),
+                match.alias("match"),
+            ),
+        )
+
+    spans = F.array_compact(F.transform("__matches", span))
+    return df.withColumn(into, spans).drop("__matches", "__values", "__gaps", "__steps", "__before")
+
+
+def _with_replaced(
+    df: DataFrame, into: str, text: str, spans: str, filler: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Add the text with each span replaced; spans are sorted and may overlap.
+
+    ``filler`` gives what stands for a span, from whether it is apart from all
+    before it and how many characters it has that none of them has.
+    The text is cut into pieces of equal length first, so that taking a part
+    doesn't start from its beginning.
+    """
+    some = F.size(spans) > 0
+    df = df.withColumn("__pieces", F.when(some, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))))
+    df = df.withColumn("__ends", F.when(some, F.transform(spans, lambda s: s["end"])))
+    df = df.withColumn("__covered", F.when(some, _before("__ends", lambda x, y: F.greatest(x, y))))
+
+    def part(start: Column, end: Column) -> Column:
+        first = F.floor(start / PIECE).cast("int")
+        pieces = F.slice("__pieces", first + 1, F.floor((end - 1) / PIECE).cast("int") - first + 1)
+        return F.when(end > start, F.substring(F.array_join(pieces, ""), start - first * PIECE + 1, end - start)).otherwise("")
+
+    def renewed(span: Column, i: Column) -> Column:
+        covered = F.get("__covered", i)
+        size = F.greatest(span["end"] - F.greatest(span["start"], covered), F.lit(0))
+        return F.concat(part(covered, span["start"]), filler(span["start"] >= covered, size))
+
+    rest = part(F.array_max("__ends"), F.length(text))
+    replaced = F.concat(F.array_join(F.transform(spans, renewed), ""), rest)
+    return df.withColumn(into, F.when(some, replaced).otherwise(F.col(text))).drop("__pieces", "__ends", "__covered")
 
 
 def _normal_tail(z: Column) -> Column:
@@ -115,7 +164,7 @@ def _with_random_tokens(df: DataFrame, text: str) -> DataFrame:
     The steps are columns of their own, so that none is computed twice.
     """
     span = ["start", "rank", "kind", "end", "match"]
-    df = df.withColumn("__tokens", _spans(text, TOKEN, "random"))
+    df = _with_spans(df, "__tokens", text, TOKEN, "random")
     df = df.withColumn(
         "__tokens",
         _add(
@@ -227,41 +276,19 @@ def with_secrets(df: DataFrame, text: str = "text") -> DataFrame:
     none.  A column named ``secrets`` is replaced.
     """
     df = df.withColumn("__text", F.coalesce(text, F.lit("")))
-    values = F.regexp_extract_all("__text", F.lit(ASSIGN), F.lit(2))
-    access = F.regexp_extract_all("__text", F.lit(ACCESS), F.lit(0))
-    df = df.withColumn(
-        "__known",
-        F.concat(
-            _spans("__text", ASSIGN, "assign", F.transform(values, lambda v: F.length(v) >= 12)),
-            _spans("__text", ACCESS, "access", F.transform(access, lambda v: F.length(v) >= 18)),
-            _spans("__text", HEX, "hex"),
-        ),
-    )
-    others = F.filter(
-        "__tokens",
-        lambda s: ~F.exists("__known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])),
-    )
+    df = _with_spans(df, "__assign", "__text", ASSIGN, "assign", group=2, shortest=12)
+    df = _with_spans(df, "__access", "__text", ACCESS, "access", shortest=18)
+    df = _with_spans(df, "__hex", "__text", HEX, "hex")
+    df = df.withColumn("__known", F.array_sort(F.concat("__assign", "__access", "__hex")))
+    # Tokens are looked for in what the known secrets leave, so none needs to be compared with them.
+    df = _with_replaced(df, "__left", "__text", "__known", lambda apart, n: F.repeat(F.lit(HIDDEN), n))
     return (
-        _with_random_tokens(df, "__text")
-        .withColumn("secrets", F.array_sort(F.concat("__known", others)))
-        .drop("__text", "__known", "__tokens")
+        _with_random_tokens(df, "__left")
+        .withColumn("secrets", F.array_sort(F.concat("__known", "__tokens")))
+        .drop("__text", "__assign", "__access", "__hex", "__known", "__left", "__tokens")
     )
 
 
-def redact(text: str, spans: str, mark: str = "[redacted]") -> Column:
-    """The text with every span, or run of overlapping spans, replaced by ``mark``."""
-    done = F.aggregate(
-        spans,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        lambda d, s: F.struct(
-            F.greatest(d["at"], s["end"]).alias("at"),
-            F.when(
-                s["start"] >= d["at"],
-                F.concat(d["text"], F.substring(text, d["at"] + 1, s["start"] - d["at"]), F.lit(mark)),
-            )
-            .otherwise(d["text"])
-            .alias("text"),
-        ),
-        lambda d: F.concat(d["text"], F.substring(text, d["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(spans) > 0, done).otherwise(F.col(text))
+def redact(df: DataFrame, into: str, text: str = "text", spans: str = "secrets", mark: str = "[redacted]") -> DataFrame:
+    """Add the text with every span, or run of overlapping spans, replaced by ``mark``; a null text stays null."""
+    return _with_replaced(df, into, text, spans, lambda apart, n: F.when(apart, mark).otherwise(""))

@@ -85,7 +85,7 @@ def test_secrets_by_pattern_and_by_randomness(spark):
         "AKIA" + "A1" * 8, "0123456789abcdef 0123456789abcde", "token=mytoken: abcdefghijklmnop",
     ]
     df = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "id int, text string, secrets string")
-    found = secret_scan.with_secrets(df).withColumn("clean", secret_scan.redact("text", "secrets")).orderBy("id").collect()
+    found = secret_scan.redact(secret_scan.with_secrets(df), "clean").orderBy("id").collect()
     got = [[(s.kind, s.start, s.end) for s in r.secrets] for r in found]
     assert got == [
         [], [], [], [("assign", 2, 27)], [], [("random", 4, 44)], [("access", 0, 20)], [("hex", 0, 16)], [],
@@ -94,6 +94,32 @@ def test_secrets_by_pattern_and_by_randomness(spark):
     assert found[0].clean is None and found[2].clean == texts[2]
 
 
+def _known_secrets(text):
+    spans = [(m.start(), 0, "assign", m.end()) for m in re.finditer(
+        r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text) if len(m[1]) >= 12]
+    spans += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
+    spans += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]{16,}", text)]
+    return sorted(spans)
+
+
+def test_known_secrets_equal_plain_search(spark):
+    rng = random.Random(9)  # all credentials here are made up
+    bits = ["api_key=", "API_KEY", "token", ": ", "=", "'", "AKIA", "A1B2C3D4", "0123456789abcdef", "beef", "é🙂", "\n", " ", "word", "-._"]
+    texts = ["".join(rng.choices(bits, k=rng.choice([5, 30, 400]))) for _ in range(150)]
+    texts += ["\n".join(f"{rng.getrandbits(128):032x}  file" for _ in range(700))]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    for row in secret_scan.redact(secret_scan.with_secrets(df), "clean").collect():
+        text = texts[row.id]
+        assert [(s.start, s["rank"], s.kind, s.end) for s in row.secrets if s.kind != "random"] == _known_secrets(text)
+        clean, at = "", 0
+        for s in row.secrets:
+            assert text[s.start : s.end] == s.match
+            if s.start >= at:
+                clean += text[at : s.start] + "[redacted]"
+            at = max(at, s.end)
+        assert row.clean == clean + text[at:]
+
+
 def test_random_keys_are_found_in_every_encoding(spark):
     rng = random.Random(6)  # all keys here are made up
     upper, lower, digits = string.ascii_uppercase, string.ascii_lowercase, string.digits
