@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -39,6 +40,8 @@ HELD_PIECES = 200_000
 TREE_CELLS = 1 << 17
 SLICE_CHARS = 1 << 19
 GATHERED_CHARS = 1 << 21
+# Words of this many bytes are merged one at a time.
+LONG_WORD = 1024
 
 
 def default_ranks_path() -> str:
@@ -81,7 +84,7 @@ class Vocabulary:
         }
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)])
         self.size = max(self.ranks.values()) + 1
-        merges = {
+        self.merges = merges = {
             self.ranks[token[:i]] * self.size + self.ranks[token[i:]]: rank
             for token, rank in self.ranks.items()
             for i in range(1, len(token))
@@ -144,6 +147,46 @@ class Vocabulary:
         ends = (np.cumsum(kept.sum(axis=1)) * 4).tolist()
         return [flat[a:b] for a, b in zip([0, *ends[:-1]], ends)]
 
+    def merge_long(self, word: bytes) -> bytes:
+        """As :meth:`merge`, for one long word: in plain numbers, as arrays of one row would cost more than they save."""
+        ids = array("q", self.single[np.frombuffer(word, np.uint8)].tolist())
+        size, n = self.size, len(ids)
+        width = 1 << (n - 1).bit_length()
+        after, before = array("q", range(1, n + 1)), array("q", range(-1, n - 1))
+
+        def cell(at: int, right: int) -> int:
+            rank = self.merges.get(ids[at] * size + ids[right]) if right < n else None
+            return NO_PAIR if rank is None else rank * width + at
+
+        tree = array("q", [NO_PAIR]) * (2 * width)
+        for at in range(n - 1):
+            tree[width + at] = cell(at, at + 1)
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        def renew(at: int, value: int) -> None:
+            node = width + at
+            while tree[node] != value:
+                tree[node] = value
+                if node == 1:
+                    return
+                value = min(value, tree[node ^ 1])
+                node >>= 1
+
+        while tree[1] != NO_PAIR:
+            rank, at = divmod(tree[1], width)
+            gone = after[at]
+            right, left = after[gone], before[at]
+            ids[at], ids[gone], after[at] = rank, -1, right
+            if right < n:
+                before[right] = at
+            renew(gone, NO_PAIR)
+            renew(at, cell(at, right))
+            if left >= 0:
+                renew(left, cell(left, at))
+        merged = np.frombuffer(ids, np.int64)
+        return merged[merged >= 0].astype(np.int32).tobytes()
+
     def learn(self, pieces: set[str]) -> None:
         """Make sure that ``known`` holds the ids of all these matches."""
         new = pieces.difference(self.known)
@@ -155,6 +198,8 @@ class Vocabulary:
             rank = self.ranks.get(word)
             if rank is not None:
                 self.known[piece] = np.int32(rank).tobytes()
+            elif len(word) >= LONG_WORD:
+                self.known[piece] = self.merge_long(word)
             else:
                 by_width.setdefault((len(word) - 1).bit_length(), []).append((piece, word))
         for bits, group in by_width.items():

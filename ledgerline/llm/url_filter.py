@@ -11,6 +11,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.storage import written
+
 # (verdict, host, path): a rule fits its host and all subdomains below the path.
 RULES = [
     ("allow", "com", "/"),
@@ -53,21 +55,21 @@ def _with_features(urls: DataFrame) -> DataFrame:
 
 
 def classify(urls: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Add ``predicted`` (allow or block) to rows with ``host`` and ``path``.
+    """Add ``__predicted`` (allow or block) to rows with ``host`` and ``path``.
 
     ``labelled`` has ``host``, ``path`` and ``verdict``.  With labels of one
     kind only, everything gets that one; with none, everything is allowed.
     """
     kinds = [r.verdict for r in labelled.select("verdict").distinct().collect()]
     if len(kinds) < 2:
-        return urls.withColumn("predicted", F.lit(kinds[0] if kinds else "allow"))
+        return urls.withColumn("__predicted", F.lit(kinds[0] if kinds else "allow"))
     training = _with_features(labelled).withColumn("__label", (F.col("verdict") == "block").cast("double"))
     model = LogisticRegression(
         featuresCol="__features", labelCol="__label", predictionCol="__block", probabilityCol="", rawPredictionCol="",
         regParam=0.001, maxIter=30,
     ).fit(training)
     scored = model.transform(_with_features(urls))
-    return scored.withColumn("predicted", F.when(F.col("__block") == 1, "block").otherwise("allow")).drop(
+    return scored.withColumn("__predicted", F.when(F.col("__block") == 1, "block").otherwise("allow")).drop(
         "__grams", "__features", "__block"
     )
 
@@ -76,6 +78,9 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, labelled_
     """Add ``host``, ``path``, ``rule`` and ``verdict``: the rule's, else the classifier's.
 
     The classifier learns from at most ``labelled_rows`` distinct URLs that rules cover.
+    A null URL, or one without ``://``, has an empty host and path and is judged
+    as such; repeated rows stay; columns of the four names are replaced, others kept.
+    An empty table gives an empty one.
     """
     parts = with_parts(pages).withColumn("__found", matching_rule(rules))
     labelled = (
@@ -85,7 +90,8 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, labelled_
         .orderBy(F.xxhash64("host", "path"))
         .limit(labelled_rows)
     )
-    judged = classify(parts, labelled)
+    # Written, as every pass of the fit reads them.
+    judged = classify(parts, written(labelled, "labelled-urls"))
     return judged.withColumns(
-        {"rule": F.col("__found.rule"), "verdict": F.coalesce("__found.verdict", "predicted")}
-    ).drop("__found", "predicted")
+        {"rule": F.col("__found.rule"), "verdict": F.coalesce("__found.verdict", "__predicted")}
+    ).drop("__found", "__predicted")

@@ -58,6 +58,16 @@ def test_document_digests_equal_the_reference_tokenizer(spark, ranks, scratch):
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_long_words_are_merged_alike(ranks):
+    with open(ranks, "rb") as file:
+        vocabulary = byte_bpe.Vocabulary(file.read())
+    rng = random.Random(13)
+    for letters in ("ab", "etaoinshr", "aé東"):
+        for n in (1, 2, 3, 50, 700):
+            word = "".join(rng.choices(letters, k=n)).encode()
+            assert vocabulary.merge_long(word) == vocabulary.merge([word])[0]
+
+
 def test_splitting_in_slices_changes_nothing():
     text = "Don't  stop 'll\n\n  now " * 40
     whole = next(byte_bpe.split_pieces(text))
