@@ -124,3 +124,37 @@ def test_replies_are_linked_by_their_quotes(spark):
         (1, 0, 0, -1, "Hello there\nHow are you?"), (1, 0, 1, 0, "Fine"), (1, 0, 2, 1, "Great"), (1, 0, 3, 0, "other"),
         (2, 0, 0, -1, ""), (2, 1, 1, -1, ""),
     ]
+
+
+def test_quotes_wrapped_anew_find_their_author(spark):
+    # Mail made up for the test: each answer wraps what it quotes at another width.
+    letter = "Dear all, the meeting has moved to Tuesday at nine. Please bring the figures of last month! Thanks"
+    other = "We could also meet on Friday, if more of you have time then. What do you think?"
+    rows = [(1, 0, "a", letter.replace("moved", "moved\n")), (1, 1, "b", other)]
+    for turn, text in ((2, letter), (3, other), (4, letter)):
+        words = text.split()
+        wrapped = "\n".join("> " + " ".join(words[i : i + turn + 2]) for i in range(0, len(words), turn + 2))
+        rows.append((1, turn, "c", f"{wrapped}\nAnswer {turn}"))
+    out = reply_order(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert {r.turn: r.reply_to for r in out} == {0: None, 1: None, 2: 0, 3: 1, 4: 0}
+    assert {r.turn: r.text for r in out}[4] == "Answer 4"
+
+
+def test_branching_threads_read_in_reply_order(spark):
+    from ledgerline.llm.chat_quotes import reply_places
+
+    rng = random.Random(11)
+    answers = {(conv, turn): rng.randrange(max(0, turn - 6), turn) for conv in range(4) for turn in range(1, 60) if rng.random() < 0.9}
+    answers |= {(9, turn): turn - 1 for turn in range(1, 40)}
+    df = spark.createDataFrame([(c, t, to) for (c, t), to in answers.items()], "conv_id long, turn int, reply_to int")
+    want = {}
+
+    def walk(conv, root, turn):
+        want[conv, turn] = (root, sum(c == conv and r == root for (c, _), (r, _) in want.items()) + 1)
+        for child in sorted(t for (c, t), to in answers.items() if c == conv and to == turn):
+            walk(conv, root, child)
+
+    for conv, turn in {(c, to) for (c, _), to in answers.items()} - set(answers):
+        walk(conv, turn, turn)
+    assert {(r.conv_id, r.turn): (r.thread, r.place) for r in reply_places(df).collect()} == want
+    assert reply_places(df.limit(0)).count() == 0
