@@ -2,8 +2,8 @@
 
 An export shows each deal's present stage only.  Loading it compares that with
 the deal's open period in the stored history: another stage ends the period
-and opens a new one.  Open periods are written anew by every load, one row per
-deal; ended ones are added and never touched again.
+and opens a new one.  Every load compares once and writes the open periods,
+one row per deal, together with those that it ended.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ from ledgerline.sources.sinks import write_table
 from ledgerline.sources.tables import read_existing
 
 PERIOD = "opportunity_id string, deal_stage string, valid_from date, valid_to date"
+# Histories of earlier versions have the ended periods in a folder of their own, and no ``valid_to`` among the open ones.
+STORED = f"{PERIOD}, export_day date"
 
 
 def _loaded(spark: SparkSession, history: str) -> list[dt.date]:
-    """Days of the exports in the history, which are complete once their open periods are written."""
-    periods = read_existing(spark, f"{history}/open")
+    """Days of the exports in the history."""
+    periods = read_existing(spark, f"{history}/open", STORED)
     return [] if periods is None else sorted(r[0] for r in periods.select("export_day").distinct().collect())
 
 
@@ -37,9 +39,11 @@ def load_export(deals: DataFrame, day: dt.date, history: str) -> None:
     if loaded and day < loaded[-1]:
         raise ValueError(f"the export of {loaded[-1]} is in the history already; {day} is too late")
     earlier = [d for d in loaded if d < day]
-    now = deals.select("opportunity_id", F.struct("deal_stage").alias("now")).distinct()
+    # Dealt by deal, copies are dropped and deals compared in the same place.
+    now = deals.select("opportunity_id", "deal_stage").repartition("opportunity_id").distinct()
+    now = now.select("opportunity_id", F.struct("deal_stage").alias("now"))
     if earlier:
-        before = spark.read.parquet(f"{history}/open/export_day={earlier[-1]}")
+        before = _open_periods(spark, history, earlier[-1]).drop("valid_to")
         both = before.join(now, "opportunity_id", "full")
     else:
         both = now.select("opportunity_id", F.lit(None).cast("string").alias("deal_stage"),
@@ -47,15 +51,19 @@ def load_export(deals: DataFrame, day: dt.date, history: str) -> None:
     new = F.col("valid_from").isNull()
     moved = ~new & F.col("now").isNotNull() & ~F.col("now.deal_stage").eqNullSafe(F.col("deal_stage"))
     today = F.lit(day)
-    ended = both.where(moved).select("opportunity_id", "deal_stage", "valid_from", today.alias("valid_to"))
-    write_table(ended, f"{history}/ended/export_day={day}")
     changed = new | moved
-    open_now = both.select(
-        "opportunity_id",
+    open_now = F.struct(
         F.when(changed, F.col("now.deal_stage")).otherwise(F.col("deal_stage")).alias("deal_stage"),
         F.when(changed, today).otherwise(F.col("valid_from")).alias("valid_from"),
+        F.lit(None).cast("date").alias("valid_to"),
     )
-    write_table(open_now, f"{history}/open/export_day={day}")
+    ended = F.struct("deal_stage", "valid_from", today.alias("valid_to"))
+    periods = both.select("opportunity_id", F.inline(F.when(moved, F.array(open_now, ended)).otherwise(F.array(open_now))))
+    write_table(periods, f"{history}/open/export_day={day}")
+
+
+def _open_periods(spark: SparkSession, history: str, day: dt.date) -> DataFrame:
+    return spark.read.schema(PERIOD).parquet(f"{history}/open/export_day={day}").where("valid_to is null")
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
@@ -63,7 +71,11 @@ def read_history(spark: SparkSession, history: str) -> DataFrame:
     loaded = _loaded(spark, history)
     if not loaded:
         return spark.createDataFrame([], PERIOD)
-    latest = spark.read.parquet(f"{history}/open/export_day={loaded[-1]}").withColumn("valid_to", F.lit(None).cast("date"))
-    # A load that broke off may have left ended periods without the open ones.
-    ended = spark.read.parquet(f"{history}/ended").where(F.col("export_day") <= F.lit(loaded[-1])).drop("export_day")
-    return latest.unionByName(ended)
+    periods = _open_periods(spark, history, loaded[-1])
+    for folder in ("open", "ended"):
+        stored = read_existing(spark, f"{history}/{folder}", STORED)
+        if stored is not None:
+            # A load that broke off may have left ended periods of a day that isn't loaded.
+            ended = stored.where(F.col("valid_to").isNotNull() & (F.col("export_day") <= F.lit(loaded[-1])))
+            periods = periods.unionByName(ended.drop("export_day"))
+    return periods

@@ -39,7 +39,7 @@ def read_table(
 
 
 def read_existing(
-    spark: SparkSession, path: str, schema: T.StructType | None = None
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None
 ) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     reader = spark.read if schema is None else spark.read.schema(schema)

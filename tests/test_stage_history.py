@@ -41,3 +41,32 @@ def test_history_equals_plain_python(spark, scratch):
         _load(spark, exports[-1][1], days[-1], scratch)  # the latest again
     with pytest.raises(ValueError):
         _load(spark, exports[0][1], days[0], scratch)
+
+
+def test_an_export_is_read_once_by_a_load(spark, scratch):
+    log = f"{scratch}/log"
+
+    def noted(batches):
+        for batch in batches:
+            with open(log, "a") as file:
+                file.write("x" * len(batch))
+            yield batch
+
+    deals = spark.createDataFrame([(f"D{n}", "Won") for n in range(50)], "opportunity_id string, deal_stage string")
+    for month in (1, 2):
+        stage_history.load_export(deals.mapInPandas(noted, deals.schema), dt.date(2024, month, 1), f"{scratch}/history")
+    assert len(open(log).read()) == 2 * 50
+
+
+def test_a_history_with_ended_periods_in_their_own_folder_goes_on(spark, scratch):
+    first, second, third = (dt.date(2024, month, 1) for month in (1, 2, 3))
+    for folder, day, row, columns in (
+        ("open", first, ("D1", "Engaging", first), "valid_from date"),
+        ("open", second, ("D1", "Won", second), "valid_from date"),
+        ("ended", second, ("D1", "Engaging", first, second), "valid_from date, valid_to date"),
+    ):
+        rows = spark.createDataFrame([row], f"opportunity_id string, deal_stage string, {columns}")
+        rows.write.parquet(f"{scratch}/{folder}/export_day={day}")
+    _load(spark, {"D1": "Lost"}, third, scratch)
+    got = sorted(map(tuple, stage_history.read_history(spark, scratch).collect()), key=str)
+    assert got == [("D1", "Engaging", first, second), ("D1", "Lost", third, None), ("D1", "Won", second, third)]
