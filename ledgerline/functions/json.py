@@ -6,6 +6,8 @@ JSON text (the number 5 is not a string) and the check stays in the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,11 @@ def _object_of(wrapped: Column, text: Column) -> Column:
     return F.when(F.coalesce(whole, F.lit(False)), first)
 
 
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _field(obj: Column, name: str) -> Column:
     return F.try_variant_get(obj, f"$.{name}", "variant")
 
@@ -116,17 +123,17 @@ def contract_errors(text: Column | str) -> Column:
 def with_contract_check(df: DataFrame, text: str, errors: str = "errors") -> DataFrame:
     """Add ``errors`` (see :func:`contract_errors`) and the parsed ``_reply`` object.
 
-    Each stage is its own projection, so the text is parsed once per row and
-    each field is extracted once; Catalyst keeps expensive expressions from
-    being inlined into every use.
+    The text is parsed once for each use of the result, also in a filter,
+    which Spark moves below the projection together with all it refers to.
     """
-    staged = df.withColumn("_wrapped", _wrapped(F.col(text)))
-    staged = staged.withColumn("_reply", _object_of(F.col("_wrapped"), F.col(text))).drop("_wrapped")
-    staged = staged.withColumns({f"_f_{f}": _field(F.col("_reply"), f) for f in REPLY_FIELDS})
-    fields = {f: F.col(f"_f_{f}") for f in REPLY_FIELDS}
-    return staged.withColumn(errors, _errors_of(F.col("_reply"), fields)).drop(
-        *[f"_f_{f}" for f in REPLY_FIELDS]
-    )
+
+    def check(reply: Column) -> Column:
+        found = _errors_of(reply, {f: _field(reply, f) for f in REPLY_FIELDS})
+        return F.struct(found.alias("errors"), reply.alias("reply"))
+
+    reply = _with_value(_wrapped(F.col(text)), lambda wrapped: _object_of(wrapped, F.col(text)))
+    checked = df.withColumn("_check", _with_value(reply, check))
+    return checked.withColumns({"_reply": F.col("_check.reply"), errors: F.col("_check.errors")}).drop("_check")
 
 
 def fields_of(obj: Column | str) -> Column:

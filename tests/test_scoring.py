@@ -78,3 +78,14 @@ def test_batch_size_caps_prompts_per_call(spark, sf0001):
     prompts = intake.prompts(intake.profile_versions_json(read_table(spark, sf0001, "intake_raw")))
     scored = scoring.score_prompts(prompts, factory, 1, batch_size=7)
     assert scored.count() == prompts.count()
+
+
+def test_a_filter_on_errors_parses_each_reply_once(spark):
+    from ledgerline.functions.json import with_contract_check
+
+    # A made-up reply; the filter moves below the check and takes along what it refers to.
+    replies = spark.createDataFrame([("{}",)], "raw_response string")
+    failed = with_contract_check(replies, "raw_response").where("size(errors) > 0").select("raw_response")
+    plan = failed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") + plan.count("parse_json") == 1
+    assert failed.count() == 1
