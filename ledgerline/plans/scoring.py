@@ -16,6 +16,7 @@ import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,16 +57,18 @@ def score_prompts(
         ]
     )
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = scorer_factory()
-        for pdf in batches:
-            step = batch_size or max(len(pdf), 1)
-            for start in range(0, len(pdf), step):
-                chunk = pdf.iloc[start : start + step]
-                replies = scorer(chunk[["system_message", "user_message"]].reset_index(drop=True))
-                yield chunk.assign(raw_response=list(replies), attempt=attempt)
-
-    return prompts.mapInPandas(run, schema)
+        for batch in batches:
+            step = batch_size or max(len(batch), 1)
+            for start in range(0, len(batch), step):
+                # The scorer's frame is the only copy: all columns go on as they came.
+                chunk = batch.slice(start, step)
+                replies = scorer(chunk.select(["system_message", "user_message"]).to_pandas())
+                added = [pa.array(list(replies), pa.string(), from_pandas=True), pa.array([attempt] * len(chunk), pa.int32())]
+                yield pa.RecordBatch.from_arrays([*chunk.columns, *added], schema.names)
+
+    return prompts.mapInArrow(run, schema)
 
 
 def repair_prompts(failed: DataFrame) -> DataFrame:

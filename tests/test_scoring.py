@@ -89,3 +89,14 @@ def test_a_filter_on_errors_parses_each_reply_once(spark):
     plan = failed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") + plan.count("parse_json") == 1
     assert failed.count() == 1
+
+
+def test_the_scorer_gets_the_messages_and_columns_pass_unchanged(spark):
+    def factory():
+        return lambda prompts: pd.Series([None if u == "b" else s + u for s, u in zip(prompts.system_message, prompts.user_message)])
+
+    large = 2**53 + 1  # not exact as a double
+    rows = [(large, "x", "s", "a"), (None, None, "s", "b"), (3, "z", None, "b")]
+    prompts = spark.createDataFrame(rows, "row_number long, profile_json string, system_message string, user_message string")
+    got = {tuple(r) for r in scoring.score_prompts(prompts.coalesce(1), factory, 2).collect()}
+    assert got == {(large, "x", "s", "a", "sa", 2), (None, None, "s", "b", None, 2), (3, "z", None, "b", None, 2)}
